@@ -16,10 +16,10 @@ def named(**expressions: str) -> list[Column]:
 
 
 def literal(value: str | int) -> str:
-    """Write a Python string or integer as a SQL literal."""
+    """Write a Python string or integer as a SQL literal, safe from Spark's ``${...}`` substitution too."""
     if isinstance(value, int):
         return str(value)
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{")
     return f"'{escaped}'"
 
 

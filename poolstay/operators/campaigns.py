@@ -82,12 +82,14 @@ def new_campaigns(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 def _campaign_list(body: str) -> Column:
     """Parse a response body, or give null if it is not a valid JSON array.
 
-    Bare numbers are quoted first, because the parser would rewrite them (``1.10`` as ``1.1``). The
-    body is then parsed as a field of an envelope: at the top level the parser would accept a lone
-    object for an array and ignore whatever follows the closing bracket.
+    ``from_json`` alone is too lenient. It rewrites bare numbers (``1.10`` as ``1.1``), so they are
+    quoted first. It takes a lone object for an array, so the body is parsed as a field of an
+    envelope. And it skips over some syntax errors, so the body must also count as exactly one
+    value when it is put in a list.
     """
     not_padded, not_a_key = r"(?<![\d-])(?!-?0\d)", r"(?!\s*:)"
     quoted = F.regexp_replace(body, f"{_JSON_STRING}|{not_padded}{_JSON_NUMBER}{not_a_key}", '"$1$2"')
-    envelope = F.concat(F.lit('{"items":'), quoted, F.lit(',"read_to_end":true}'))
+    envelope = F.format_string('{"items": %s, "read_to_end": true}', quoted)
     parsed = F.from_json(envelope, f"items {CAMPAIGN_RESPONSE}, read_to_end boolean", _STRICT_JSON)
-    return F.when(parsed["read_to_end"], parsed["items"])
+    is_one_value = F.json_array_length(F.format_string("[%s]", quoted)) == 1
+    return F.when(is_one_value & parsed["read_to_end"], parsed["items"])

@@ -17,14 +17,16 @@ Span = tuple[str, str]
 STRETCH_SECONDS = 32 * DAY
 
 
-def point_join(rows: DataFrame, second: str, periods: DataFrame, period: Span, keys: Sequence[str]) -> DataFrame:
+def point_join(
+    rows: DataFrame, second: str, periods: DataFrame, period: Span, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Pair each row with the periods of its group that contain its ``second``.
 
     The join key includes a 32-day stretch of the calendar, so a row meets only the periods near it.
     """
     placed = rows.select("*", *named(_stretch=_stretch(second)))
     inside = f"{second} >= {period[0]} AND {second} <= {period[1]}"
-    return lookup(placed, _by_stretch(periods, *period), [*keys, "_stretch"], where=inside).drop("_stretch")
+    return lookup(placed, _by_stretch(periods, *period), [*keys, "_stretch"], how, inside).drop("_stretch")
 
 
 def overlap_join(rows: DataFrame, span: Span, periods: DataFrame, period: Span, keys: Sequence[str]) -> DataFrame:

@@ -7,11 +7,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolstay.plans import incentives, loads, logs, market, marts, positions, quality, staging, streams, survival, wallets
+from poolstay.plans import (
+    incentives,
+    loads,
+    logs,
+    market,
+    marts,
+    models,
+    positions,
+    quality,
+    staging,
+    streams,
+    survival,
+    wallets,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (logs, loads, staging, positions, marts, survival, incentives, market, wallets, quality, streams)
+_TOPICS = (logs, loads, staging, positions, marts, survival, incentives, market, wallets, models, quality, streams)
 
 
 def all_queries() -> dict[str, Query]:

@@ -49,6 +49,10 @@ class Table:
         """Tell whether any write, even of no rows, has been completed."""
         return bool(self._writes())
 
+    def has(self, tag: str) -> bool:
+        """Tell whether a write with this tag has been completed."""
+        return any(write.tag == tag for write in self._writes())
+
     def read(self) -> DataFrame:
         """The table's rows as of now."""
         return self._load(self._live())

@@ -18,6 +18,7 @@ STAGING = "staging"
 MARTS = "marts"
 ANALYSIS = "analysis"
 STATE = "state"
+LAYERS = (RAW, STAGING, MARTS, ANALYSIS, STATE)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from poolstay.domain import POOL
 from poolstay.functions import named
-from poolstay.jobs.marts import refresh_lp_mart
+from poolstay.jobs.marts import position_state, refresh_lp_mart
 from poolstay.operators.intervals import label_runs
 from poolstay.operators.joins import lookup
 from poolstay.operators.lifetimes import position_totals
@@ -40,6 +40,9 @@ def stream_lp_positions(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """
 
     def process(changed_positions: DataFrame, tag: str) -> None:
+        if position_state(warehouse).has(tag):
+            # A replayed batch is not stored again, but Spark commits its own state only once it is computed.
+            changed_positions.write.format("noop").mode("append").save()
         refresh_lp_mart(warehouse, changed_positions, stage_campaigns(exports.read("raw_campaigns")), tag)
 
     catch_up(position_totals(_ledger(exports)), warehouse, "lp_positions", process, mode="update")

@@ -69,7 +69,7 @@ def short_stayer_mixture(
         *named(points="sort_array(collect_list(struct(value, weight, status)))"),
     )
     estimates = ("short_share", "short_mean_days", "long_mean_days", "log_likelihood")
-    fit = F.arrow_udf(_mixture_solver(short_days, long_days), "array<double>", F.ArrowUDFType.SCALAR)
+    fit = F.arrow_udf(_mixture_solver(short_days, long_days), "array<double>")
     fitted = samples.withColumn("fit", fit("points"))
     return fitted.select(
         *by, "n_subjects", "n_exits", *named(**{name: f"fit[{index}]" for index, name in enumerate(estimates)})
