@@ -117,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
         warehouse,
     ).add_argument("--url", help="only the opportunity behind this URL")
     add("build", "rebuild both marts", lambda run: marts.build_warehouse(run.warehouse), warehouse)
-    add("check", "run the data checks; exits with 1 if any fails", lambda run: marts.run_checks(run.warehouse), warehouse)
+    add("check", "run the data checks; exit with 1 on failure", lambda run: marts.run_checks(run.warehouse), warehouse)
     add(
         "report",
         "write the survival analysis of the LP mart",

@@ -5,6 +5,8 @@ of three decimals worth ``high * 10^52 + mid * 10^26 + low``. Limbs are added in
 wide sum is three ordinary sums that Spark combines map-side, and carries are settled only when the
 result is read. The spare digits of a limb leave room for 400 billion terms in one sum.
 
+Most amounts fit ``low`` alone. Their upper limbs are null, which costs nothing to add or to read.
+
 These functions repeat their argument, so pass them a column rather than a long expression.
 """
 
@@ -20,51 +22,56 @@ LIMBS_TYPE = "struct<high: decimal(38,0), mid: decimal(38,0), low: decimal(38,0)
 
 
 def to_limbs(text: str) -> str:
-    """Cut canonical text into limbs. All three share the sign, so the struct sorts numerically."""
+    """Cut canonical text into limbs that all share its sign."""
     digits = f"replace({text}, '-')"
     sign = f"if(startswith({text}, '-'), '-0', '0')"
 
-    def limb(piece: str) -> str:
-        return f"CAST(concat({sign}, {piece}) AS DECIMAL(38, 0))"
+    def limb(fits_below: int, if_it_fits: str, piece: str) -> str:
+        chosen = f"if(octet_length({text}) <= {fits_below}, {if_it_fits}, concat({sign}, {piece}))"
+        return f"CAST({chosen} AS DECIMAL(38, 0))"
 
-    high = limb(f"substr({digits}, 1, length({digits}) - {2 * _DIGITS})")
-    mid = limb(f"substr({digits}, -{2 * _DIGITS}, {_DIGITS})")
-    low = limb(f"substr({digits}, -{_DIGITS})")
     return _pack(
-        f"if(octet_length({text}) <= {2 * _DIGITS}, 0, {high})",
-        f"if(octet_length({text}) <= {_DIGITS}, 0, {mid})",
-        f"if(octet_length({text}) <= {_DIGITS}, CAST({text} AS DECIMAL(38, 0)), {low})",
+        limb(2 * _DIGITS, "NULL", f"substr({digits}, 1, length({digits}) - {2 * _DIGITS})"),
+        limb(_DIGITS, "NULL", f"substr({digits}, -{2 * _DIGITS}, {_DIGITS})"),
+        limb(_DIGITS, text, f"substr({digits}, -{_DIGITS})"),
     )
 
 
 def total(limbs: str, over: str = "") -> str:
     """Sum limbs, as an aggregate or, given an ``OVER`` clause, as a window function. Nulls are skipped."""
-    return _pack(*(f"sum({limb}) {over}" for limb in _unpack(limbs)))
+    return _pack(*(f"sum({limb}) {over}" for limb in _fields(limbs)))
 
 
 def negate(limbs: str) -> str:
-    """Change the sign of a value held as limbs."""
-    return _pack(*_negated(limbs))
+    """Change the sign. Subtracting from zero is exact, whereas unary minus may round a decimal to 34 digits."""
+    return _pack(*(f"0 - {limb}" for limb in _fields(limbs)))
 
 
 def subtract(left: str, right: str) -> str:
-    """Subtract two values held as limbs; null counts as zero."""
-    return _pack(*(f"coalesce({a}, 0) - coalesce({b}, 0)" for a, b in zip(_unpack(left), _unpack(right))))
+    """Subtract two values held as limbs. One null counts as zero; two give null."""
+    return _pack(*(f"coalesce({a} - {b}, {a}, 0 - {b})" for a, b in zip(_fields(left), _fields(right))))
+
+
+def term_order(limbs: str) -> str:
+    """A struct that sorts single terms, as :func:`to_limbs` gives them, numerically."""
+    return _pack(*_values(limbs))
 
 
 def settle(limbs: str) -> str:
     """Settle the carries of a sum. Settled values compare numerically as structs."""
-    high, mid, low = _unpack(limbs)
-    settled = f"{mid} = 0 AND {low} >= 0 AND {low} < {_BASE}"
-    return f"CASE WHEN {settled} THEN {limbs} WHEN {low} IS NOT NULL THEN {_pack(*_carry(high, mid, low))} END"
+    _, mid, low = _fields(limbs)
+    return f"""CASE
+        WHEN {mid} IS NULL AND {low} >= 0 AND {low} < {_BASE} THEN {_pack("0", "0", low)}
+        WHEN {low} IS NOT NULL THEN {_pack(*_carry(*_values(limbs)))}
+    END"""
 
 
 def to_double(limbs: str) -> str:
     """Convert to a double. Limbs cancel exactly before rounding, so the sign is always right."""
-    high, mid, low = _unpack(limbs)
-    upper = f"({high} * {_BASE} + {mid})"
+    high, mid, low = _fields(limbs)
+    upper = f"coalesce({high} * {_BASE} + {mid}, {mid})"
     return f"""CASE
-        WHEN {high} = 0 AND {mid} = 0 THEN double({low})
+        WHEN {mid} IS NULL THEN double({low})
         WHEN abs({high}) > {_FOLDABLE} THEN {high} * 1e{2 * _DIGITS} + {mid} * 1e{_DIGITS}
         WHEN abs({upper}) > {_FOLDABLE} THEN {upper} * 1e{_DIGITS} + {low}
         ELSE double({upper} * {_BASE} + {low})
@@ -73,32 +80,34 @@ def to_double(limbs: str) -> str:
 
 def is_positive(limbs: str) -> str:
     """Tell exactly whether a value exceeds zero; false for null."""
-    return f"coalesce({to_double(limbs)} > 0, false)"
+    _, mid, low = _fields(limbs)
+    return f"coalesce(if({mid} IS NULL, {low} > 0, {to_double(limbs)} > 0), false)"
 
 
 def to_text(limbs: str) -> str:
     """Write limbs as canonical decimal text."""
-    high, mid, low = _unpack(limbs)
+    high, mid, low = _values(limbs)
     carried = _carry(high, mid, low)
-    negated = _carry(*_negated(limbs))
+    negated = _carry(f"(0 - {high})", f"(0 - {mid})", f"(0 - {low})")
     return f"""CASE
+        WHEN ({limbs}).mid IS NULL THEN string({low})
         WHEN {high} = 0 AND abs({mid}) <= {_FOLDABLE} THEN string({mid} * {_BASE} + {low})
         WHEN {carried[0]} < 0 THEN concat('-', {_digits(*negated)})
         ELSE {_digits(*carried)}
     END"""
 
 
-def _unpack(limbs: str) -> list[str]:
+def _fields(limbs: str) -> list[str]:
     return [f"({limbs}).{name}" for name in _LIMBS]
 
 
-def _pack(high: str, mid: str, low: str) -> str:
-    return f"named_struct('high', {high}, 'mid', {mid}, 'low', {low})"
+def _values(limbs: str) -> tuple[str, str, str]:
+    high, mid, low = _fields(limbs)
+    return f"coalesce({high}, 0)", f"coalesce({mid}, 0)", low
 
 
-def _negated(limbs: str) -> list[str]:
-    """Subtracting from zero is exact, whereas unary minus may round a decimal to 34 digits."""
-    return [f"(0 - {limb})" for limb in _unpack(limbs)]
+def _pack(high: str, mid: str, low: str) -> str:
+    return f"named_struct('high', {high}, 'mid', {mid}, 'low', {low})"
 
 
 def _carry(high: str, mid: str, low: str) -> tuple[str, str, str]:

@@ -8,7 +8,7 @@ from functools import partial
 from poolstay.domain import POOL
 from poolstay.events import STAGED_EVENTS
 from poolstay.jobs.ingest import land
-from poolstay.operators.cursors import fetch_ranges
+from poolstay.operators.cursors import FETCH, fetchable_pools, up_to_cursor
 from poolstay.operators.joins import lookup
 from poolstay.session import together
 from poolstay.sources.exports import Exports
@@ -43,5 +43,6 @@ def import_fetched_logs(exports: Exports, warehouse: Warehouse) -> None:
 
     No later run fetches these again, yet some may still be waiting to be decoded.
     """
-    ranges = fetch_ranges(exports.read("tracked_pools"), exports.read("chain_heads"), exports.read("block_cursors"))
-    land(exports, warehouse, lambda logs: lookup(logs, ranges, POOL, "left_semi", where="block_height <= old_cursor"))
+    pools = fetchable_pools(exports.read("tracked_pools"), exports.read("chain_heads"))
+    cursors = lookup(exports.read("block_cursors"), pools, POOL, "left_semi")
+    land(exports, warehouse, partial(up_to_cursor, cursors=cursors, job=FETCH))

@@ -59,7 +59,8 @@ def build_warehouse(warehouse: Warehouse, raw: RawTables | None = None) -> DataF
     lps = warehouse.lp_positions.replace(lifetimes.lp_positions(views["stage_lp_events"], views["stage_campaigns"]))
     kpis = warehouse.campaign_retention.replace(retention.campaign_retention(lps))
     tables = {
-        name: warehouse.publish(MARTS, name, rows) for name, rows in (("lp_positions", lps), ("campaign_retention", kpis))
+        "lp_positions": warehouse.publish(MARTS, "lp_positions", lps),
+        "campaign_retention": warehouse.publish(MARTS, "campaign_retention", kpis),
     }
     return stack(
         rows.agg(*named(n_rows="count(*)")).select(
@@ -117,7 +118,8 @@ def refresh_lp_mart(warehouse: Warehouse, changed_positions: DataFrame, campaign
     pools = state.upsert(changed_positions, tag).select(*POOL)
     fresh = lifetimes.lp_positions_from_totals(checkpoint(state.matching(pools)), campaigns)
     row = f"struct({', '.join(fresh.columns)})"
-    changed = fresh.join(mart.matching(pools).select(*LP, *named(old=row)), list(LP), "left").where(f"NOT old <=> {row}")
+    stored = mart.matching(pools).select(*LP, *named(old=row))
+    changed = fresh.join(stored, list(LP), "left").where(f"NOT old <=> {row}")
     changes = warehouse.table(MARTS, "lp_position_changes").append(
         changed.select(
             *fresh.columns,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,7 +24,7 @@ _TICK_SPACINGS = (200, 60, 10)
 
 # The effect of a range's width levels off at both ends, so it enters as a piecewise linear curve.
 PROVIDER_FEATURES = (
-    *(f"ln(least(range_steps, {knot}))" for knot in (8, 32, 128, 1024)),
+    *(f"ln(least(greatest(range_steps, {low}), {high}))" for low, high in pairwise((1, 8, 32, 128, 1024))),
     "ln(tick_spacing)",
     "log1p(liquidity)",
     "via_router",

@@ -20,6 +20,7 @@ TRAITS = {
 }
 
 _SEED = 7
+_WALLETS_PER_PARTITION = 50_000
 _ROUNDING_NOISE = 1e-12
 
 
@@ -38,10 +39,9 @@ def wallet_segments(lps: DataFrame, count: int = 5) -> DataFrame:
             )
         )
     )
-    # The starting centres are drawn by position within partitions, so reruns need the same layout.
-    partitions = int(lps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wallets = checkpoint(wallets.repartition(partitions, "owner").sortWithinPartitions("owner"))
-    moments = wallets.selectExpr(*(f"struct(avg({scaled}), stddev_pop({scaled}))" for scaled in TRAITS.values())).first()
+    wallets = checkpoint(wallets)
+    statistics = (f"struct(avg({scaled}), stddev_pop({scaled}))" for scaled in TRAITS.values())
+    size, *moments = wallets.selectExpr("count(*)", *statistics).first()
     varying = [
         f"({scaled} - {mean:.17e}) / {spread:.17e}"
         for scaled, (mean, spread) in zip(TRAITS.values(), moments)
@@ -50,7 +50,9 @@ def wallet_segments(lps: DataFrame, count: int = 5) -> DataFrame:
     if not varying:
         return wallets.select("*", *named(segment="0"))
     points = with_features(wallets, varying)
-    model = KMeans(k=count, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
+    # The starting centres are drawn by position within partitions, so the layout must follow from the data alone.
+    arranged = points.repartition(size // _WALLETS_PER_PARTITION + 1, "owner").sortWithinPartitions("owner")
+    model = KMeans(k=count, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="segment").fit(arranged)
     return model.transform(points).drop("features")
 
 

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolstay.functions import named
 from poolstay.operators.joins import lookup
 from poolstay.sources.schemas import CAMPAIGN_RESPONSE
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_JSON_NUMBER = r"(-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
+# The next bare number of a JSON text, after all that precedes it with strings skipped whole.
+_NEXT_JSON_NUMBER = r"""(?x)
+    \G ( (?: [^"\d-]++ | " (?: [^"\\]++ | \\. )*+ " )*+ )
+    ( -? (?: 0 | [1-9]\d*+ ) (?: \.\d++ )?+ (?: [eE][+-]?\d++ )?+ ) (?! \s*: )
+"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -22,9 +25,8 @@ def flatten_campaigns(responses: DataFrame) -> DataFrame:
     A body that is not a JSON array of objects gives no rows. Of the daily rewards only the first
     entry is read.
     """
-    parsed = responses.select("response_id", "fetched_at", "opportunity_id", _campaign_list("body").alias("items"))
-    only_objects = "if(exists(items, item -> item IS NULL), NULL, items)"
-    listed = parsed.selectExpr("*", f"posexplode({only_objects}) AS (pos, item)")
+    is_list = "is_one_value AND envelope.read_to_end AND forall(envelope.items, item -> item IS NOT NULL)"
+    listed = _parse_bodies(responses).selectExpr("*", f"posexplode(if({is_list}, envelope.items, NULL)) AS (pos, item)")
     reward = "get(item.dailyRewardsBreakdown, 0)"
     return listed.selectExpr(
         "response_id",
@@ -79,17 +81,18 @@ def new_campaigns(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(stored.select("campaign_id").distinct(), "campaign_id", "left_anti")
 
 
-def _campaign_list(body: str) -> Column:
-    """Parse a response body, or give null if it is not a valid JSON array.
+def _parse_bodies(responses: DataFrame) -> DataFrame:
+    """Add each body's parsed ``envelope`` and whether it ``is_one_value`` of valid JSON.
 
     ``from_json`` alone is too lenient. It rewrites bare numbers (``1.10`` as ``1.1``), so they are
     quoted first. It takes a lone object for an array, so the body is parsed as a field of an
     envelope. And it skips over some syntax errors, so the body must also count as exactly one
     value when it is put in a list.
     """
-    not_padded, not_a_key = r"(?<![\d-])(?!-?0\d)", r"(?!\s*:)"
-    quoted = F.regexp_replace(body, f"{_JSON_STRING}|{not_padded}{_JSON_NUMBER}{not_a_key}", '"$1$2"')
-    envelope = F.format_string('{"items": %s, "read_to_end": true}', quoted)
-    parsed = F.from_json(envelope, f"items {CAMPAIGN_RESPONSE}, read_to_end boolean", _STRICT_JSON)
-    is_one_value = F.json_array_length(F.format_string("[%s]", quoted)) == 1
-    return F.when(is_one_value & parsed["read_to_end"], parsed["items"])
+    quoted = responses.withColumn("body", F.regexp_replace("body", _NEXT_JSON_NUMBER, '$1"$2"'))
+    envelope = F.concat(F.lit('{"items":'), "body", F.lit(',"read_to_end":true}'))
+    return quoted.select(
+        "*",
+        F.from_json(envelope, f"items {CAMPAIGN_RESPONSE}, read_to_end boolean", _STRICT_JSON).alias("envelope"),
+        *named(is_one_value="json_array_length(concat('[', body, ']')) = 1"),
+    )

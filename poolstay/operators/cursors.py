@@ -35,6 +35,11 @@ def distinct_pools(tracked_pools: DataFrame) -> DataFrame:
     return tracked_pools.selectExpr("chain_name", "lower(pool_address) AS pool_address").distinct()
 
 
+def fetchable_pools(tracked_pools: DataFrame, chain_heads: DataFrame) -> DataFrame:
+    """Each tracked pool whose chain has a known height."""
+    return lookup(distinct_pools(tracked_pools), chain_heads, ["chain_name"], "left_semi")
+
+
 def with_cursor(rows: DataFrame, cursors: DataFrame, job: str, name: str = "old_cursor") -> DataFrame:
     """Add the last block that ``job`` has finished for each row's pool, or -1 if it never ran there."""
     of_job = cursors.where(f"job_name = {literal(job)}").select(*POOL, *named(**{name: "last_block"}))

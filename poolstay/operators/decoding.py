@@ -35,7 +35,10 @@ def screen_logs(logs: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     defects = " ".join(
         f"""WHEN topic0 = '{layout.signature}' THEN
-            CASE WHEN NOT {_has_topics(layout)} THEN '{BAD_TOPIC}' WHEN NOT {_has_payload(layout)} THEN '{BAD_DATA}' END"""
+            CASE
+                WHEN NOT {_has_topics(layout)} THEN '{BAD_TOPIC}'
+                WHEN NOT {_has_payload(layout)} THEN '{BAD_DATA}'
+            END"""
         for layout in STORED_EVENTS
     )
     reason = f"CASE WHEN block_timestamp IS NULL THEN '{NO_BLOCK_TIME}' {defects} END"

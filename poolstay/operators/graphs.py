@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from poolstay.functions import named
 from poolstay.operators.joins import lookup, stack
-from poolstay.session import checkpoint
+from poolstay.session import checkpoint, measured
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             renamed = lookup(links, leaders.withColumnRenamed("node", end), [end])
             links = renamed.drop(end).withColumnRenamed("leader", end)
-        links = checkpoint(_simplify(links))
+        links = measured(_simplify(links))
         merges.append(leaders)
 
     labels = merges.pop() if merges else links.toDF("node", "leader")
@@ -43,12 +43,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     in one plan. Iteration ends when a step moves no score by more than ``tolerance`` of itself.
     """
     totals = edges.groupBy("source").agg(*named(outgoing="sum(weight)"))
-    flows = lookup(edges, totals, ["source"]).select("source", "target", *named(share=f"{damping}D * weight / outgoing"))
+    share = f"{damping}D * weight / outgoing"
+    flows = lookup(edges, totals, ["source"]).select("source", "target", *named(share=share))
     # A link from each node to itself keeps it in every step and carries its previous score along.
     stays = lookup(nodes.select(*named(source="node", target="node")), totals, ["source"], "left").select(
         "source", "target", *named(share="0D", lost=f"if(outgoing IS NULL, 1, 1 - {damping}D)")
     )
-    links = checkpoint(stack([flows, stays]))
+    links = measured(stack([flows, stays]))
 
     scores = checkpoint(nodes.select(*named(source="node", score="1D")))
     while True:

@@ -41,7 +41,9 @@ def incentive_periods(campaigns: DataFrame, resolved_pools: DataFrame) -> DataFr
 def own_campaign_cohorts(lps: DataFrame, periods: DataFrame) -> DataFrame:
     """Label each LP by the periods of their own pool, beside the label that the global window gives."""
     entries = lps.where("first_mint_timestamp IS NOT NULL").select(*LP, "first_mint_timestamp", "lp_cohort")
-    starts = periods.select(*POOL, *named(first_mint_timestamp="period_start", latest="struct(period_start, period_end)"))
+    starts = periods.select(
+        *POOL, *named(first_mint_timestamp="period_start", latest="struct(period_start, period_end)")
+    )
     last_ends = periods.groupBy(*POOL).agg(*named(last_end="max(period_end)"))
     placed = lookup(as_of(entries, starts, POOL, ["first_mint_timestamp"], "latest"), last_ends, POOL, "left")
     label = f"""CASE
@@ -67,7 +69,8 @@ def mercenary_exits(lps: DataFrame, periods: DataFrame) -> DataFrame:
         n_left_7d=left_within(7),
         n_left_30d=left_within(30),
     )
-    return counts.drop("n_campaigns", "budget_usd").select("*", *named(mercenary_share="try_divide(n_left_7d, n_at_end)"))
+    shares = counts.select("*", *named(mercenary_share="try_divide(n_left_7d, n_at_end)"))
+    return shares.drop("n_campaigns", "budget_usd")
 
 
 def cost_per_retained_lp(lps: DataFrame, periods: DataFrame, days: int = 30) -> DataFrame:
@@ -104,7 +107,8 @@ def reward_shares(events: DataFrame, periods: DataFrame) -> DataFrame:
     paid = periods.select(*PERIOD, *named(last_second="try_subtract(period_end, 1)"))
     overlaps = overlap_join(held, ("held_from", "held_to"), paid, ("period_start", "last_second"), POOL)
     seconds = "least(held_to, last_second) - greatest(held_from, period_start) + 1"
-    owners = checkpoint(overlaps.groupBy(*PERIOD, "owner").agg(*named(liquidity_seconds=f"sum(liquidity * ({seconds}))")))
+    weights = named(liquidity_seconds=f"sum(liquidity * ({seconds}))")
+    owners = checkpoint(overlaps.groupBy(*PERIOD, "owner").agg(*weights))
     totals = owners.groupBy(*PERIOD).agg(*named(period_total="sum(liquidity_seconds)")).join(periods, list(PERIOD))
     share = "liquidity_seconds / period_total"
     return lookup(owners, totals, PERIOD).select(
@@ -126,7 +130,8 @@ def retention_diff_in_diff(lps: DataFrame, periods: DataFrame, days: int = 30) -
         )
     )
     gap, is_baseline = "treated_rate - control_rate", f"lp_cohort = '{PRE_CAMPAIGN}'"
-    moved = rates.select("*", *named(shift=f"{gap} - max(if({is_baseline}, {gap}, NULL)) OVER (PARTITION BY chain_name)"))
+    baseline_gap = f"max(if({is_baseline}, {gap}, NULL)) OVER (PARTITION BY chain_name)"
+    moved = rates.select("*", *named(shift=f"{gap} - {baseline_gap}"))
     return moved.select(*rates.columns, *named(effect=f"if({is_baseline}, NULL, {zero_below('shift', 1e-12)})"))
 
 

@@ -135,7 +135,7 @@ def liquidity_fifo_hold(events: DataFrame) -> DataFrame:
         *POOL,
         *named(
             position_key=POSITION_KEY,
-            removed_liquidity=wide.to_text("removed"),
+            removed_liquidity=f"coalesce({wide.to_text('removed')}, '0')",
             held_liquidity=wide.to_text("held"),
             mean_hold_seconds=f"try_divide(unit_seconds, {wide.to_double('removed')})",
         ),
@@ -152,48 +152,41 @@ def timed_deltas(events: DataFrame, resolution: int = 1) -> DataFrame:
 def toggles(deltas: DataFrame, scan: Scan) -> DataFrame:
     """When each position of :func:`timed_deltas` opened (``change`` 1) and closed (-1).
 
-    One that is still open closes at ``FOREVER``.
+    One that is still open closes at ``FOREVER``. Only the sum of a position's changes at one time has a meaning.
     """
-    flips = f"""inline(array(
-        struct(event_time, int(after > 0) - int(before > 0) AS change),
-        struct({FOREVER} AS event_time, -int(is_last AND after > 0) AS change)))"""
-    return _balance_steps(deltas, scan).selectExpr(*POSITION, flips).where("change != 0")
+    flips = f"""stack(2,
+        event_time, level - coalesce(previous.level, 0),
+        {FOREVER}, if(is_last, -level, 0)) AS (event_time, change)"""
+    steps = _balance_steps(deltas, scan, level=f"int({wide.is_positive('balance')})")
+    return steps.selectExpr(*POSITION, flips).where("change != 0")
 
 
 def holdings(deltas: DataFrame, scan: Scan) -> DataFrame:
     """The spans, ``held_from`` through ``held_to``, over which a position held a constant positive ``liquidity``."""
-    spans = f"""inline(array(
-        struct(previous_time AS held_from, event_time - 1 AS held_to, before AS liquidity),
-        struct(event_time AS held_from, {FOREVER} AS held_to, if(is_last, after, 0) AS liquidity)))"""
-    return _balance_steps(deltas, scan).selectExpr(*POSITION, spans).where("liquidity > 0")
-
-
-def _balance_steps(deltas: DataFrame, scan: Scan) -> DataFrame:
-    """A position's balance before and after each of its event times, summed exactly and then made doubles."""
-    entries = deltas.select("*", *named(delta=_DELTA))
-    netted = entries.groupBy(*POSITION, "event_time").agg(*named(delta=wide.total("delta")))
-    totals = {
-        "before": wide_sum_of("delta", Frame.BEFORE),
-        "after": wide_sum_of("delta"),
-        "previous_time": max_of("event_time", Frame.BEFORE),
-        "last_time": max_of("event_time", Frame.WHOLE),
-    }
-    return scan(netted, POSITION, ["event_time"], totals).select(
-        *POSITION,
-        "previous_time",
-        "event_time",
-        *named(
-            before=f"coalesce({wide.to_double('before')}, 0)",
-            after=wide.to_double("after"),
-            is_last="event_time = last_time",
-        ),
+    spans = f"""stack(2,
+        previous.event_time, event_time - 1, previous.level,
+        event_time, {FOREVER}, if(is_last, level, 0)) AS (held_from, held_to, liquidity)"""
+    steps = _balance_steps(deltas, scan, level=wide.to_double("balance"))
+    return steps.selectExpr(*POSITION, spans).where("liquidity > 0 AND held_from <= held_to")
+
+
+def _balance_steps(deltas: DataFrame, scan: Scan, level: str) -> DataFrame:
+    """Each entry in time order with a ``level`` made from the exact ``balance`` after it, and the ``previous`` one."""
+    history = scan(
+        deltas,
+        POSITION,
+        ["event_time"],
+        {"balance": wide_sum_of(_DELTA), "step": sum_of("1"), "n_steps": sum_of("1", Frame.WHOLE)},
+        {"previous": max_of(f"struct(step, event_time, {level} AS level)", Frame.BEFORE)},
     )
+    return history.select(*POSITION, "event_time", "previous", *named(level=level, is_last="step = n_steps"))
 
 
 def _in_chain_order(entries: DataFrame, scan: Scan) -> DataFrame:
     """Add ``event_seq`` and ``balance``. At one place additions go first, so a tie never fakes an overdraft."""
+    terms = entries.select("*", *named(delta=_DELTA)).select("*", *named(size=wide.term_order("delta")))
     totals = {"event_seq": sum_of("1"), "balance": wide_sum_of("delta")}
-    return scan(entries.select("*", *named(delta=_DELTA)), POSITION, [*CHAIN_ORDER, "delta DESC"], totals)
+    return scan(terms, POSITION, [*CHAIN_ORDER, "size DESC"], totals)
 
 
 def _settled_if_negative(limbs: str) -> str:

@@ -36,21 +36,21 @@ def normalise_logs(logs: DataFrame) -> DataFrame:
     return restore_nulls(logs).distinct()
 
 
-def type_blocks(blocks: DataFrame) -> DataFrame:
-    """Read each block row's number and time, which may be decimal or hex."""
-    return blocks.select("chain_name", *named(block_height=as_long("number"), block_timestamp=as_long("`timestamp`")))
+def tag_blocks(exported: DataFrame) -> DataFrame:
+    """Add each block row's numeric ``block_height``, which the other operators expect."""
+    return exported.select("*", *named(block_height=as_long("number")))
 
 
 def block_times(blocks: DataFrame) -> DataFrame:
     """One row per chain and block, with its smallest readable time, or null if it has none."""
-    times = type_blocks(blocks).groupBy(*BLOCK).agg(*named(block_timestamp="min(block_timestamp)"))
+    times = blocks.groupBy(*BLOCK).agg(*named(block_timestamp=f"min({as_long('`timestamp`')})"))
     return times.where("block_height IS NOT NULL")
 
 
 def blocks_of(logs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The blocks that ``logs`` lie in, as the raw layer keeps them: each once, as decimal text."""
     needed = block_times(blocks).join(logs.select(*BLOCK).distinct(), list(BLOCK), "left_semi")
-    return needed.selectExpr("string(block_height) AS number", "string(block_timestamp) AS `timestamp`", "chain_name")
+    return needed.selectExpr("string(block_height) AS number", "string(block_timestamp) AS `timestamp`", *BLOCK)
 
 
 def with_block_time(logs: DataFrame, blocks: DataFrame, how: str = "inner") -> DataFrame:

@@ -14,7 +14,7 @@ from poolstay.operators.ledger import holdings, timed_deltas
 from poolstay.operators.scans import Scan, per_group, sum_of
 from poolstay.operators.series import fill_gaps
 from poolstay.operators.staging import POSITION_KEY
-from poolstay.session import checkpoint
+from poolstay.session import checkpoint, measured
 
 POOL_HOUR = (*POOL, "hour_start")
 
@@ -60,7 +60,8 @@ def hourly_swaps(swaps: DataFrame) -> DataFrame:
 def add_hourly_swaps(partial_hours: DataFrame) -> DataFrame:
     """Combine several rows of :func:`hourly_swaps` per hour, such as a stored one and a new one."""
     sums = {name: f"sum({name})" for name in ("n_swaps", "n_token0_in", "volume1")}
-    return partial_hours.groupBy(*POOL_HOUR).agg(*named(**sums, low_price="min(low_price)", high_price="max(high_price)"))
+    extremes = {"low_price": "min(low_price)", "high_price": "max(high_price)"}
+    return partial_hours.groupBy(*POOL_HOUR).agg(*named(**sums, **extremes))
 
 
 def lp_events_priced(events: DataFrame, swaps: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def just_in_time_liquidity(events: DataFrame, swaps: DataFrame) -> DataFrame:
             )
         )
     )
-    brackets = checkpoint(brackets.where("mint < burn"))
+    brackets = measured(brackets.where("mint < burn"))
     trades = swaps.where(_HAS_PLACE).select(*block, *named(place=place, turn="0"))
     trades = lookup(trades, brackets.select(*block).distinct(), block, "left_semi")
     # A swap at the very place of the Mint or the Burn is outside the bracket.

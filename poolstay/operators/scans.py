@@ -95,9 +95,11 @@ def per_group(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, S
 
 def scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Totals) -> DataFrame:
     """A :class:`Scan` with one task per group, for groups known to be small."""
+    # Spark's sort is quick when the first eight bytes of the first key tell rows apart, as a hash does.
+    rows = rows.select("*", *named(_group=f"xxhash64({', '.join(keys)})"))
     for totals in passes:
-        rows = _accumulate(_with_values(rows, totals), keys, order, totals)
-    return rows
+        rows = _accumulate(_with_values(rows, totals), ["_group", *keys], order, totals)
+    return rows.drop("_group")
 
 
 def scan_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Totals) -> DataFrame:

@@ -31,7 +31,9 @@ def wallet_clusters(mints: DataFrame, max_clients: int = 10) -> DataFrame:
     members = checkpoint(connected_components(links).withColumnRenamed("node", "wallet"))
     clusters = members.groupBy("component").agg(*named(cluster_id="min(wallet)", cluster_size="count(*)"))
     return wallets.join(lookup(members, clusters, ["component"]), "wallet", "left").select(
-        "wallet", *named(cluster_id="coalesce(cluster_id, wallet)", cluster_size="coalesce(cluster_size, 1)"), "is_router"
+        "wallet",
+        *named(cluster_id="coalesce(cluster_id, wallet)", cluster_size="coalesce(cluster_size, 1)"),
+        "is_router",
     )
 
 

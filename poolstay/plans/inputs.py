@@ -8,8 +8,8 @@ from poolstay.domain import POOL
 from poolstay.jobs.history import import_tables
 from poolstay.jobs.marts import RawTables
 from poolstay.operators import campaigns, incentives, lifetimes, staging
-from poolstay.operators.logs import tag_logs
-from poolstay.session import checkpoint, together
+from poolstay.operators.logs import tag_blocks, tag_logs
+from poolstay.session import checkpoint, measured, together
 from poolstay.sources.exports import Exports
 from poolstay.sources.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ class Inputs(Exports):
         return tag_logs(self.read("raw_logs"))
 
     def blocks(self) -> DataFrame:
-        return self.read("raw_blocks")
+        return tag_blocks(self.read("raw_blocks"))
 
     def raw_tables(self) -> RawTables:
         return RawTables(*map(self.read, ("lp_mint_events", "lp_burn_events", "lp_swap_events", "raw_campaigns")))
@@ -52,7 +52,7 @@ class Inputs(Exports):
 
     def periods(self) -> DataFrame:
         """The incentive periods, computed once."""
-        return checkpoint(incentives.incentive_periods(self.campaigns(), self.resolved_pools()))
+        return measured(incentives.incentive_periods(self.campaigns(), self.resolved_pools()))
 
     def lps_and_periods(self) -> list[DataFrame]:
         return together(self.spark, self.lps, self.periods)

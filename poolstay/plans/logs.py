@@ -15,7 +15,7 @@ from poolstay.plans.inputs import Inputs, scratch_warehouse
 def scan_logs_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """What an export holds: rows and block range of its logs and its blocks, per chain."""
     inputs = Inputs(spark, folder)
-    tables = {"logs": inputs.logs(), "blocks": logs.type_blocks(inputs.blocks())}
+    tables = {"logs": inputs.logs(), "blocks": inputs.blocks()}
     rows = stack(table.select(*named(source=f"'{name}'"), *logs.BLOCK) for name, table in tables.items())
     return rows.groupBy("source", "chain_name").agg(
         *named(n_rows="count(*)", first_block="min(block_height)", last_block="max(block_height)")

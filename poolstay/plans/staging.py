@@ -28,7 +28,8 @@ def stage_lp_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every position with its surrogate key, to translate keys back into pool, owner and range."""
-    return Inputs(spark, folder).events().select(*POSITION).distinct().select("*", *named(position_key=staging.POSITION_KEY))
+    positions = Inputs(spark, folder).events().select(*POSITION).distinct()
+    return positions.select("*", *named(position_key=staging.POSITION_KEY))
 
 
 def stage_swaps(spark: SparkSession, folder: str) -> DataFrame:

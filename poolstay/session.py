@@ -55,6 +55,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that the optimizer plans with the rows' true size.
+
+    A checkpoint keeps the estimate, which every join multiplies. Given the true size, Spark
+    broadcasts a small table without first shuffling the large one, and a loop's estimates stay finite.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order.
 

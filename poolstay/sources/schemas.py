@@ -37,10 +37,11 @@ CAMPAIGN_COLUMNS = (
 )
 
 LOGS = text_columns(*LOG_COLUMNS)
-# block_height is block_number as a number, so that block ranges can prune Parquet row groups.
+BLOCKS = text_columns("number", "timestamp", "chain_name")
+# block_height is the block's number as a number, so that block ranges can prune Parquet row groups.
 LANDED_LOGS = f"{LOGS}, pool_address string, block_height bigint"
+LANDED_BLOCKS = f"{BLOCKS}, block_height bigint"
 REJECTED_LOGS = f"{LANDED_LOGS}, reason string"
-BLOCKS = text_columns("number", "timestamp", "chain_name")
 CAMPAIGNS = text_columns(*CAMPAIGN_COLUMNS)
 CURSORS = "job_name string, chain_name string, pool_address string, last_block bigint, updated_at timestamp"
 

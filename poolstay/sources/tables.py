@@ -90,8 +90,8 @@ class Table:
         if self.exists():
             stored = self.search(among) if among else self.read()
             parts = {f"_key{index}": part for index, part in enumerate(key)}
-            rows = rows.select("*", *named(**parts)).join(stored.select(*named(**parts)), list(parts), "left_anti")
-            rows = rows.drop(*parts)
+            known = stored.select(*named(**parts)).distinct()
+            rows = rows.select("*", *named(**parts)).join(known, list(parts), "left_anti").drop(*parts)
         return self.append(rows, tag)
 
     def superseded(self) -> list[str]:

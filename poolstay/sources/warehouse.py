@@ -64,7 +64,7 @@ class Warehouse:
     @property
     def blocks(self) -> Table:
         """The blocks of landed logs, each once."""
-        return self.table(RAW, "blocks", schemas.BLOCKS)
+        return self.table(RAW, "blocks", schemas.LANDED_BLOCKS)
 
     @property
     def quarantine(self) -> Table:

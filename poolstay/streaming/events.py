@@ -15,9 +15,10 @@ from poolstay.operators.scans import Scan, per_group
 from poolstay.operators.staging import stage_campaigns, stage_lp_events, stage_swaps
 from poolstay.session import checkpoint
 from poolstay.sources.exports import Exports
+from poolstay.sources.pruning import near
 from poolstay.sources.schemas import text_columns
 from poolstay.sources.warehouse import MARTS, STATE, Warehouse
-from poolstay.streaming.runner import catch_up, near
+from poolstay.streaming.runner import catch_up
 
 SESSION_GAP_SECONDS = 1_800
 

@@ -12,17 +12,19 @@ from poolstay.functions import literal, literals, named, wide
 from poolstay.operators.cursors import distinct_pools
 from poolstay.operators.decoding import decode_screened, rejected, screen_logs
 from poolstay.operators.joins import lookup, stack
-from poolstay.operators.logs import BLOCK, block_times, log_places, normalise_logs, tag_logs
+from poolstay.operators.logs import BLOCK, block_times, log_places, normalise_logs, tag_blocks, tag_logs
 from poolstay.session import checkpoint, together
 from poolstay.sources.exports import Exports
+from poolstay.sources.pruning import near
 from poolstay.sources.schemas import text_columns
 from poolstay.sources.warehouse import MARTS, RAW, STATE, Warehouse
-from poolstay.streaming.runner import catch_up, near
+from poolstay.streaming.runner import catch_up
 
-_TIMED_LOGS = f"{text_columns(*POOL)}, block_height bigint, transaction_hash string, log_index bigint, block_timestamp bigint"
+_TIMED_LOGS = f"""{text_columns(*POOL)},
+    block_height bigint, transaction_hash string, log_index bigint, block_timestamp bigint"""
 _BLOCK_TIMES = "chain_name string, block_height bigint, block_timestamp bigint"
 _BALANCES = f"{text_columns(*POSITION)}, n_mints bigint, n_burns bigint, net_liquidity string, last_block bigint"
-_COUNTED_EVENTS = f"{_BALANCES}, transaction_hash string, log_index string"
+_COUNTED_EVENTS = f"{_BALANCES}, transaction_hash string, log_index string, block_height bigint"
 
 
 def stream_ingest_decode(exports: Exports, warehouse: Warehouse) -> DataFrame:
@@ -34,8 +36,9 @@ def stream_ingest_decode(exports: Exports, warehouse: Warehouse) -> DataFrame:
 
     def process(batch: DataFrame, tag: str) -> None:
         tracked = lookup(batch, distinct_pools(exports.read("tracked_pools")), POOL, "left_semi")
-        landed = warehouse.logs.insert_missing(normalise_logs(tracked), LOG, near(batch, "block_height"), tag)
-        screened = checkpoint(screen_logs(landed, exports.read("raw_blocks")))
+        nearby = near(batch)
+        landed = warehouse.logs.insert_missing(normalise_logs(tracked), LOG, nearby, tag)
+        screened = checkpoint(screen_logs(landed, nearby(tag_blocks(exports.read("raw_blocks")))))
 
         def store(layout: EventLayout) -> None:
             warehouse.events(layout).append(decode_screened(screened, layout), tag)
@@ -63,9 +66,9 @@ def stream_block_time_join(exports: Exports, warehouse: Warehouse) -> DataFrame:
 
     def process(batch: DataFrame, tag: str) -> None:
         logs = log_places(tag_logs(batch.where("number IS NULL"))).drop("transaction_index").distinct()
-        blocks = block_times(batch).where("block_timestamp IS NOT NULL")
+        blocks = block_times(tag_blocks(batch)).where("block_timestamp IS NOT NULL")
         arrived = checkpoint(stack([logs, blocks]))
-        nearby = near(arrived, "block_height")
+        nearby = near(arrived)
         logs = arrived.where("block_timestamp IS NULL")
         blocks = arrived.where("block_timestamp IS NOT NULL").select(*blocks.columns)
 
@@ -92,18 +95,21 @@ def stream_position_balances(exports: Exports, warehouse: Warehouse) -> DataFram
     balances = warehouse.keyed_table(MARTS, "position_balances", _BALANCES, POSITION)
 
     def process(batch: DataFrame, tag: str) -> None:
-        screened = checkpoint(screen_logs(normalise_logs(batch), exports.read("raw_blocks")))
+        nearby = near(batch)
+        screened = checkpoint(screen_logs(normalise_logs(batch), nearby(tag_blocks(exports.read("raw_blocks")))))
         mints = _as_balances(decode_screened(screened, MINT), n_mints="1", n_burns="0", net_liquidity="amount")
         removals = decode_screened(screened, BURN).where("amount != '0'")
         burns = _as_balances(removals, n_mints="0", n_burns="1", net_liquidity="concat('-', amount)")
-        nearby = near(screened.withColumnRenamed("block_height", "last_block"), "last_block")
         fresh = counted.insert_missing(mints.unionByName(burns), LOG, nearby, tag)
 
         parts = stack([fresh, balances.matching(fresh.select(*POSITION))])
         totals = (
             parts.select("*", *named(net=wide.to_limbs("net_liquidity")))
             .groupBy(*POSITION)
-            .agg(*named(n_mints="sum(n_mints)", n_burns="sum(n_burns)", last_block="max(last_block)", net=wide.total("net")))
+            .agg(
+                *named(n_mints="sum(n_mints)", n_burns="sum(n_burns)"),
+                *named(last_block="max(last_block)", net=wide.total("net")),
+            )
         )
         balances.upsert(totals.select("*", *named(net_liquidity=wide.to_text("net"))), tag)
 
@@ -119,5 +125,6 @@ def _as_balances(events: DataFrame, **contribution: str) -> DataFrame:
         "pool_address",
         "tick_lower",
         "tick_upper",
-        *named(owner="lower(owner)", last_block="bigint(block_number)", **contribution),
+        *named(owner="lower(owner)", block_height="bigint(block_number)", last_block="bigint(block_number)"),
+        *named(**contribution),
     )

@@ -6,15 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from poolstay.functions import literal, named
-from poolstay.sources.tables import Selection
 from poolstay.sources.warehouse import STATE, Warehouse
 
-_MAX_PRUNED_CHAINS = 256
-
 
 def catch_up(
-    stream: DataFrame, warehouse: Warehouse, name: str, process: Callable[[DataFrame, str], object], mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    process: Callable[[DataFrame, str], None],
+    mode: str = "append",
 ) -> None:
     """Call ``process(batch, tag)`` for everything that has arrived since the last run, then return.
 
@@ -38,17 +38,3 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def near(batch: DataFrame, column: str) -> Selection:
-    """Select the stored rows that lie in the batch's range of a numeric column, chain by chain.
-
-    The ranges are literals, so Parquet statistics let the scan skip the files of older batches. A
-    batch with implausibly many chains is compared with all rows instead.
-    """
-    extents = batch.groupBy("chain_name").agg(*named(low=f"min({column})", high=f"max({column})"))
-    ranges = extents.dropna().take(_MAX_PRUNED_CHAINS + 1)
-    if len(ranges) > _MAX_PRUNED_CHAINS:
-        return lambda rows: rows
-    cases = [f"(chain_name = {literal(chain)} AND {column} >= {low} AND {column} <= {high})" for chain, low, high in ranges]
-    return lambda rows: rows.where(" OR ".join(cases) or "false")

@@ -37,10 +37,12 @@ class _Likelihood:
 def cox_cohort_hazards(lps: DataFrame) -> DataFrame:
     """How much faster each campaign cohort leaves than the pre-campaign providers of the same pool."""
     subjects = lps.where("duration_seconds IS NOT NULL")
-    changes = subjects.select(*POOL, *named(duration="duration_seconds", state="lp_cohort", joining="1", exits="status"))
+    changes = subjects.select(
+        *POOL, *named(duration="duration_seconds", state="lp_cohort", joining="1", exits="status")
+    )
     sizes = changes.groupBy("state").agg(*named(n_lps="count(*)"))
     fitted = fit_cox(changes, COHORTS, strata=POOL).join(sizes, "state", "left")
-    return fitted.selectExpr("state AS lp_cohort", "coalesce(n_lps, 0) AS n_lps", "n_exits", "hazard_ratio", "std_error")
+    return fitted.fillna({"n_lps": 0}).selectExpr("state AS lp_cohort", "n_lps", "n_exits", "hazard_ratio", "std_error")
 
 
 def cox_live_rewards(lps: DataFrame, periods: DataFrame, aftermath_seconds: int = WEEK) -> DataFrame:

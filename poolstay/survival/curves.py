@@ -83,7 +83,9 @@ def crossing_times(
     return curves.groupBy(*by).agg(*named(n_subjects="max(n_subjects)", n_exited="sum(exits)", **crossings))
 
 
-def thin_curves(curves: DataFrame, by: Sequence[str], steps: int = 250, duration: str = "duration_seconds") -> DataFrame:
+def thin_curves(
+    curves: DataFrame, by: Sequence[str], steps: int = 250, duration: str = "duration_seconds"
+) -> DataFrame:
     """At most ``steps + 1`` points per curve, within ``1 / steps`` of it everywhere: the first of each band."""
     bands = curves.groupBy(*by, "n_subjects", *named(_band=f"ceil(survival * {steps})"))
     points = bands.agg(*named(**{duration: f"min({duration})"}, survival="max(survival)"))

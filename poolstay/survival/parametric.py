@@ -38,7 +38,8 @@ def weibull_lifetimes(lifetimes: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     points = condense(lookup(subjects, groups, by), [*groups.columns, "status"], "log1p((longest - seconds) / seconds)")
     samples = points.groupBy(*groups.columns).agg(
-        *named(points="collect_list(struct(value, weight))", exit_mean="try_divide(sum(status * weight * value), n_exits)")
+        *named(points="collect_list(struct(value, weight))"),
+        *named(exit_mean="try_divide(sum(status * weight * value), n_exits)"),
     )
 
     def tilted_sum(shape: str, factor: str) -> str:
@@ -102,17 +103,20 @@ def _mixture_solver(
     def fit(days: np.ndarray, weight: np.ndarray, exited: np.ndarray) -> list[float | None] | None:
         if not exited.any():
             return None
-        shares, rates = np.array([[0.5], [0.5]]), np.array([[1 / short_days], [1 / long_days]])
+        tallies = np.stack([weight, weight * exited, weight * days])
+        shares, rates = np.array([0.5, 0.5]), np.array([1 / short_days, 1 / long_days])
         for _ in range(max_steps):
-            log_parts = np.log(shares) + np.where(exited, np.log(rates), 0) - rates * days
-            log_density = np.logaddexp(*log_parts)
-            members = weight * np.exp(log_parts - log_density)
-            before = np.vstack([shares, rates])
-            shares = members.sum(axis=1, keepdims=True) / weight.sum()
-            rates = np.nan_to_num((members * exited).sum(axis=1) / (members * days).sum(axis=1))[:, None]
-            if np.allclose(np.vstack([shares, rates]), before, rtol=tolerance, atol=1e-18):
+            short, long = (
+                np.where(exited, np.log(share * rate), np.log(share)) - rate * days
+                for share, rate in zip(shares, rates)
+            )
+            odds = np.exp(long - short)
+            members, exits, exposure = np.einsum("kp,tp->tk", [1 / (1 + odds), 1 / (1 + 1 / odds)], tallies)
+            before = shares, rates
+            shares, rates = members / members.sum(), np.nan_to_num(exits / exposure)
+            if np.allclose((shares, rates), before, rtol=tolerance, atol=1e-18):
                 break
-        estimates = [shares[0, 0], *(1 / rates[:, 0]), (weight * log_density).sum()]
+        estimates = [shares[0], *(1 / rates), (weight * np.logaddexp(short, long)).sum()]
         return [float(estimate) if np.isfinite(estimate) else None for estimate in estimates]
 
     def fit_groups(groups: pa.Array) -> pa.Array:

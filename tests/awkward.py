@@ -147,7 +147,8 @@ def _raw_log(random: Random, number: int) -> dict:
     row["block_number"] = _notation(random, block)
     for column in ("topic0", "topic1", "topic2", "topic3", "data"):
         text = row.get(column, "None")
-        damaged = [None, "None", "", "0x", text[:-1], text[:-1] + "g", text + "\n", text + "é0", "0x" + text[2:].upper()]
+        shouted = "0x" + text[2:].upper()
+        damaged = [None, "None", "", "0x", text[:-1], text[:-1] + "g", text + "\n", text + "é0", shouted]
         row[column] = _rarely(random, text, *damaged, chance=0.07)
     return row
 
@@ -213,7 +214,7 @@ def _opportunities() -> list[dict]:
 
 def _tracked_pools() -> list[dict]:
     urls = [f"https://rewards.example/{chain}/RANGE/{pool}" for chain, pool in POOLS]
-    listed = [(0, urls[0]), (0, urls[0]), (0, urls[1]), (1, urls[1]), (1, "none"), (2, urls[2]), (2, None), (3, urls[3] + "/")]
+    listed = zip((0, 0, 0, 1, 1, 2, 2, 3), (urls[0], urls[0], urls[1], urls[1], "none", urls[2], None, urls[3] + "/"))
     return [
         {"chain_name": POOLS[pool][0], "pool_address": "0x" + POOLS[pool][1][2:].upper(), "opportunity_url": url}
         for pool, url in listed

@@ -35,7 +35,8 @@ _ARROW_TYPES = {
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
     """Rows, given as dicts (missing columns are null) or tuples, under a flat DDL schema."""
     fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in (field.split() for field in schema.split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping | Sequence], schema: str) -> DataFrame:

@@ -50,8 +50,9 @@ def test_literals_survive_quotes_and_backslashes(spark):
 
 def test_words_invert_their_encoding(spark):
     random = Random(1)
-    edges = [sign * (2**bits + step) for sign in (1, -1) for bits in (0, 60, 63, 64, 128, 160, 254) for step in (-1, 0, 1)]
-    values = [*edges, -(2**255), 2**255 - 1, *(random.choice((1, -1)) * random.getrandbits(bits) for bits in range(1, 255))]
+    edges = [2**bits + step for bits in (0, 60, 63, 64, 128, 160, 254) for step in (-1, 0, 1)]
+    sizes = [*edges, 2**255 - 1, *(random.getrandbits(bits) for bits in range(1, 255))]
+    values = [-(2**255), *sizes, *(-size for size in sizes)]
     for spell in (str.lower, str.upper):
         encoded = [spell(word(value)) for value in values]
         assert evaluate(spark, words.signed("x"), encoded) == [str(value) for value in values]
@@ -66,7 +67,10 @@ def test_wide_sums_equal_python_integers(spark):
     random = Random(2)
     sizes = [0, 1, 10**26 - 1, 10**26, 10**38, 10**52 - 1, 10**52, 10**78 - 1]
     groups = [
-        [random.choice((1, -1)) * random.choice([*sizes, random.getrandbits(random.randrange(1, 256))]) for _ in range(n)]
+        [
+            random.choice((1, -1)) * random.choice([*sizes, random.getrandbits(random.randrange(1, 256))])
+            for _ in range(n)
+        ]
         for n in [random.randrange(1, 6) for _ in range(1500)]
     ]
     rows = frame(spark, [(key, str(term)) for key, terms in enumerate(groups) for term in terms], "key int, x string")
@@ -91,7 +95,8 @@ def test_limbs_stay_exact_after_hundreds_of_billions_of_terms(spark):
 def test_chi_square_tail_matches_erfc(spark):
     values = [0.0, 1e-12, 0.01, 1.0, 3.841458820694124, 7.999, 8.0, 8.001, 16.79, 100.0, 1300.0]
     expected = [math.erfc(math.sqrt(value / 2)) for value in values]
-    assert evaluate(spark, statistics.chi_square_tail("x"), values, "double") == pytest.approx(expected, rel=1e-12, abs=0)
+    tails = evaluate(spark, statistics.chi_square_tail("x"), values, "double")
+    assert tails == pytest.approx(expected, rel=1e-12, abs=0)
 
 
 def test_poisson_draws_have_mean_and_variance_one(spark):

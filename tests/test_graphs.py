@@ -24,7 +24,8 @@ def solve_page_rank(nodes, edges):
     for source, target, weight in edges:
         weights[nodes.index(target), nodes.index(source)] += weight
     moves = np.where(weights.any(axis=0), weights, 1)
-    return np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    size = len(nodes)
+    return np.linalg.solve(np.eye(size) - 0.85 * moves / moves.sum(axis=0), np.full(size, 0.15 / size))
 
 
 def test_page_rank_with_closed_cycles_dead_ends_and_loners(spark):

@@ -15,7 +15,18 @@ from poolstay.plans import loads
 from poolstay.plans import marts as mart_queries
 from poolstay.plans.inputs import Inputs
 from poolstay.sources.warehouse import ANALYSIS, Warehouse
-from tests.support import Stop, address, assert_same_rows, by_sql, deliver, frame, log, stopping_at, tuples, write_exports
+from tests.support import (
+    Stop,
+    address,
+    assert_same_rows,
+    by_sql,
+    deliver,
+    frame,
+    log,
+    stopping_at,
+    tuples,
+    write_exports,
+)
 
 
 def mint(block, index, **overrides):
@@ -74,7 +85,14 @@ def test_daily_runs_pick_up_where_the_last_one_ended(small, warehouse):
 
 @pytest.mark.parametrize(
     "table, after",
-    [("logs", 0), ("blocks", 0), ("block_cursors", 0), ("lp_mint_events", 0), ("rejected_logs", 0), ("block_cursors", 1)],
+    [
+        ("logs", 0),
+        ("blocks", 0),
+        ("block_cursors", 0),
+        ("lp_mint_events", 0),
+        ("rejected_logs", 0),
+        ("block_cursors", 1),
+    ],
 )
 def test_a_step_that_stops_at_any_write_is_retried_without_repeats(small, warehouse, table, after):
     with stopping_at(table, after=after) as abandoned:
@@ -180,7 +198,8 @@ def test_full_refresh_equals_the_retention_of_the_grown_tables(spark, request, t
 
     def is_new(row, old):
         due = ranges.get((row["chain_name"], row["pool_address"]))
-        is_stored = any(all(other[key] == row[key] for key in ("transaction_hash", "chain_name", "log_index")) for other in old)
+        key = ("transaction_hash", "chain_name", "log_index")
+        is_stored = any(all(other[column] == row[column] for column in key) for other in old)
         return due and due["decoded"] < int(row["block_number"]) <= due["new_cursor"] and not is_stored
 
     grown = grow(folder, tmp_path, is_new, by_sql("campaign_increment", folder).to_pylist())
@@ -189,7 +208,8 @@ def test_full_refresh_equals_the_retention_of_the_grown_tables(spark, request, t
 
 def test_full_refresh_skips_events_that_history_holds_and_survives_a_restart(small, warehouse):
     place = {key: mint(9, 0)[key] for key in ("chain_name", "transaction_hash")}
-    deliver(small.folder, MINT.table, [{**place, "log_index": "0x0", "block_number": "nan", "pool_address": address(1)}])
+    known = {**place, "log_index": "0x0", "block_number": "nan", "pool_address": address(1)}
+    deliver(small.folder, MINT.table, [known])
     history.take_over(small, warehouse)
     with stopping_at("campaign_retention"), pytest.raises(Stop):
         daily.full_refresh(small, warehouse)
@@ -201,7 +221,8 @@ def test_full_refresh_skips_events_that_history_holds_and_survives_a_restart(sma
 @pytest.mark.parametrize("exports", ["sample", "awkward"])
 def test_merging_emits_exactly_the_rows_that_a_rebuild_would_change(spark, request, tmp_path, exports):
     folder = request.getfixturevalue(exports)
-    progress = {pool: row["decoded"] for pool, row in by_pool("pool_cursors", folder).items() if row["decoded"] is not None}
+    marks = by_pool("pool_cursors", folder)
+    progress = {pool: row["decoded"] for pool, row in marks.items() if row["decoded"] is not None}
 
     def is_new(row, _):
         return int(row["block_number"]) > progress.get((row["chain_name"], row["pool_address"]), -1)
@@ -267,7 +288,8 @@ def test_the_report_stores_every_table_of_the_dashboard(built, awkward):
     def table(name):
         return built.table(ANALYSIS, f"survival/{name}").read()
 
-    for name, statement in (("at_risk", "at_risk_counts"), ("cohort_tests", "cohort_comparisons"), ("exit_histogram",) * 2):
+    statements = {"at_risk": "at_risk_counts", "cohort_tests": "cohort_comparisons", "exit_histogram": "exit_histogram"}
+    for name, statement in statements.items():
         assert_same_rows(table(name), by_sql(statement, awkward))
     curves = table("curves").selectExpr("*", "segment AS lp_cohort", "n_subjects AS n_lps")
     for segments, statement in (("segment = 'all'", "km_overall"), ("segment != 'all'", "km_by_cohort")):

@@ -50,7 +50,9 @@ def campaigns(spark, *spans):
 def test_lifetimes_and_cohorts(spark, events):
     lps = lp_positions(events, campaigns(spark, (10, 20), (30, 40)))
     assert_same_rows(
-        lps.selectExpr("owner", "total_positions", "active_positions", "status", f"duration_seconds div {DAY}", "lp_cohort"),
+        lps.selectExpr(
+            "owner", "total_positions", "active_positions", "status", f"duration_seconds div {DAY}", "lp_cohort"
+        ),
         [
             ("stays exactly a week", 1, 0, 1, 7, "pre_campaign"),
             ("removes a part", 1, 1, 0, 79, "pre_campaign"),
@@ -111,11 +113,13 @@ def fifo_by_queue(events):
                 if size > taken:
                     lots.appendleft((size - taken, since))
         if any(event["event_type"] == "Mint" for event in history):
-            yield *position, str(removed), str(sum(size for size, _ in lots)), unit_seconds / removed if removed else None
+            held = sum(size for size, _ in lots)
+            yield *position, str(removed), str(held), unit_seconds / removed if removed else None
 
 
 @pytest.mark.parametrize("exports", ["sample", "awkward"])
 def test_fifo_holding_time_matches_a_queue(spark, request, exports):
     folder = request.getfixturevalue(exports)
     with large_groups_from(spark, 40):
-        assert_same_rows(liquidity_fifo_hold(spark, folder), fifo_by_queue(by_sql("stage_lp_events", folder).to_pylist()))
+        events = by_sql("stage_lp_events", folder).to_pylist()
+        assert_same_rows(liquidity_fifo_hold(spark, folder), fifo_by_queue(events))

@@ -34,7 +34,8 @@ def test_early_exits_are_ranked_and_calibrated_on_held_out_wallets(spark, sample
 
 def test_damaged_entries_still_get_a_probability(spark, awkward):
     result = models.early_exit_model(spark, awkward)
-    assert_same_rows(result.where("exit_probability BETWEEN 0 AND 1").drop("exit_probability"), held_out_outcomes(awkward))
+    scored = result.where("exit_probability BETWEEN 0 AND 1").drop("exit_probability")
+    assert_same_rows(scored, held_out_outcomes(awkward))
 
 
 def test_neither_held_out_outcomes_nor_later_events_change_a_score(spark, sample, tmp_path):
@@ -58,7 +59,8 @@ def test_uplift_finds_a_planted_effect(spark):
     stays = "pmod(hash(id, 3), 100) < CASE WHEN NOT wide THEN 20 WHEN rewards_live THEN 80 ELSE 50 END"
     profiles = draws.select(
         "rewards_live",
-        *named(chain_name="'north'", pool_address="'0xa1'", owner="hex(id)", duration_seconds=f"if({stays}, 40, 2) * {DAY}"),
+        *named(chain_name="'north'", pool_address="'0xa1'", owner="hex(id)"),
+        *named(duration_seconds=f"if({stays}, 40, 2) * {DAY}"),
         *named(first_mint_timestamp="0L", exit_timestamp=f"{40 * DAY}L", range_steps="if(wide, 2000D, 4D)"),
         *named(tick_spacing="60", liquidity="1D", via_router="false", one_sided="false"),
     )
@@ -83,7 +85,8 @@ def test_segments_are_tight_and_repeatable(spark, request, exports):
     lps = by_sql("subjects", folder).to_pandas()
     lps = lps.assign(days=lps.duration_seconds / DAY, rewarded=lps.lp_cohort == "during_campaign").groupby("owner")
     traits = lps[["total_positions", "days", "status", "rewarded"]].mean()
-    assert_same_rows(result.drop("segment"), [(row[0], size, *row[1:]) for row, size in zip(traits.itertuples(), lps.size())])
+    expected = [(owner, size, *means) for (owner, *means), size in zip(traits.itertuples(), lps.size())]
+    assert_same_rows(result.drop("segment"), expected)
 
     found = result.toPandas()
     points = found.assign(
@@ -95,7 +98,8 @@ def test_segments_are_tight_and_repeatable(spark, request, exports):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.99
     assert distances.min(axis=1).sum() <= 0.55 * (points**2).to_numpy().sum()
-    assert tuples(segment_centres(result).select("segment", "n_wallets")) == sorted(found.segment.value_counts().items())
+    sizes = tuples(segment_centres(result).select("segment", "n_wallets"))
+    assert sizes == sorted(found.segment.value_counts().items())
     assert_same_rows(models.wallet_segments(spark, folder), result)
 
 

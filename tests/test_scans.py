@@ -41,7 +41,8 @@ def test_scans_match_a_loop(spark, scan):
 
 @pytest.mark.parametrize("place", ["id", "7"], ids=["distinct rows", "identical rows"])
 def test_a_large_group_is_spread_over_tasks(spark, place):
-    rows = spark.range(0, 160_000, numPartitions=32).selectExpr("if(id >= 0, 'hot', 'cold') AS key", f"{place} AS place")
+    ids = spark.range(0, 160_000, numPartitions=32)
+    rows = ids.selectExpr("if(id >= 0, 'hot', 'cold') AS key", f"{place} AS place")
     numbered = scans.running(rows, ["key"], ["place"], {"number": sum_of("1")})
     per_task = numbered.groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in per_task.collect()) < 40_000
@@ -67,7 +68,8 @@ def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark):
 @pytest.mark.parametrize("strict, expected", [(False, [None, "b", "b", "c"]), (True, [None, None, "b", "b"])])
 def test_as_of_takes_the_latest_mark(spark, strict, expected):
     rows = frame(spark, [("k", place) for place in (1, 2, 3, 5)], "key string, place int")
-    marks = frame(spark, [("k", 2, "b"), ("k", 2, "a"), ("k", 5, "c"), ("other", 0, "z")], "key string, place int, v string")
+    values = [("k", 2, "b"), ("k", 2, "a"), ("k", 5, "c"), ("other", 0, "z")]
+    marks = frame(spark, values, "key string, place int, v string")
     assert [row[2] for row in tuples(as_of(rows, marks, ["key"], ["place"], "v", strict=strict))] == expected
 
 
@@ -79,7 +81,8 @@ def test_interval_joins_match_nested_loops(spark):
         return [(random.randrange(3), start, start + random.choice([0, 8, 32, 200]) * DAY) for start in starts]
 
     spans, periods = [*intervals(60), (0, 5, 2**63 - 1)], [*intervals(20), (1, -(2**63), 2**63 - 1)]
-    left, right = frame(spark, spans, "key int, a bigint, b bigint"), frame(spark, periods, "key int, c bigint, d bigint")
+    left = frame(spark, spans, "key int, a bigint, b bigint")
+    right = frame(spark, periods, "key int, c bigint, d bigint")
     pairs = [(key, a, b, c, d) for key, a, b in spans for other, c, d in periods if key == other]
     overlapping = [(key, a, b, c, d) for key, a, b, c, d in pairs if a <= d and c <= b]
     containing = [(key, a, b, c, d) for key, a, b, c, d in pairs if c <= a <= d]

@@ -22,7 +22,9 @@ LIFETIMES = "arm string, duration_seconds bigint, status int"
 
 @pytest.fixture(scope="module")
 def trial(spark):
-    rows = [(arm, int(time.rstrip("+")), int("+" not in time)) for arm, times in TRIAL.items() for time in times.split()]
+    rows = [
+        (arm, int(time.rstrip("+")), int("+" not in time)) for arm, times in TRIAL.items() for time in times.split()
+    ]
     return frame(spark, rows, "arm string, weeks int, relapsed int")
 
 
@@ -123,7 +125,8 @@ def test_reward_hazards_match_a_fit_by_subject(spark, folder, subjects):
         states = states_at(leaver.duration_seconds)
         exits.append((states[leaver.Index], states[subjects.duration_seconds >= leaver.duration_seconds]))
     counts = np.bincount([state for state, _ in exits])
-    expected = [(name, count, *fit) for name, count, fit in zip(("live", "just_ended"), counts[1:], cox_by_subject(exits))]
+    estimates = zip(("live", "just_ended"), counts[1:], cox_by_subject(exits))
+    expected = [(name, count, *fit) for name, count, fit in estimates]
     with large_groups_from(spark, 50):
         assert_same_rows(survival.cox_live_rewards(spark, folder), expected, tolerance=1e-8)
 
@@ -147,7 +150,8 @@ def mixture_by_subject(seconds, exited):
         quick = share * np.exp(-days / short) / short**exited
         slow = (1 - share) * np.exp(-days / long) / long**exited
         member = quick / (quick + slow)
-        share, short, long = member.mean(), member @ days / (member @ exited), (1 - member) @ days / ((1 - member) @ exited)
+        share = member.mean()
+        short, long = (part @ days / (part @ exited) for part in (member, 1 - member))
     return share, short, long, np.log(quick + slow).sum()
 
 
@@ -159,7 +163,8 @@ def fits(subjects, by, fit):
 
 
 def test_weibull_matches_a_fit_by_subject(spark, folder, subjects):
-    assert_same_rows(survival.weibull_lifetimes(spark, folder), fits(subjects, POOL, weibull_by_subject), tolerance=1e-8)
+    expected = fits(subjects, POOL, weibull_by_subject)
+    assert_same_rows(survival.weibull_lifetimes(spark, folder), expected, tolerance=1e-8)
 
 
 def test_weibull_of_extreme_and_large_groups(spark):
