@@ -26,7 +26,8 @@ from poolstay.session import checkpoint
 # Session setting: groups of up to this many rows are always left to a single task.
 MAX_GROUP_ROWS = "spark.poolstay.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
-_HASH_SLOTS = 65_536
+_SLOTS_PER_PARTITION = 128
+_MAX_SLOTS = 65_536
 
 
 class Frame(Enum):
@@ -104,7 +105,7 @@ def scan_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *pass
 
 def scan_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *passes: Totals) -> DataFrame:
     """A :class:`Scan` that spreads every group over as many tasks as its size calls for."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _shuffle_partitions(rows)
     # Ranging over the source partition as well splits even a mass of identical rows.
     rows = (
         rows.withColumn("_source", F.spark_partition_id())
@@ -127,18 +128,23 @@ def scan_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *pas
 def _large_groups(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A predicate that holds for all rows of large groups, or None if there is no such group.
 
-    Groups are counted by hash slot, so at most ``_HASH_SLOTS`` counts are collected however many
+    Groups are counted by hash slot, so at most ``_MAX_SLOTS`` counts are collected however many
     groups there are. A small group that shares a large one's slot merely takes the longer way.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    slot = f"pmod(xxhash64({', '.join(keys)}), {_HASH_SLOTS})"
+    slots = min(_SLOTS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SLOTS)
+    slot = f"pmod(xxhash64({', '.join(keys)}), {slots})"
     sizes = dict(rows.groupBy(*named(slot=slot)).count().where(f"count > {limit}").collect())
     # With enough data every slot exceeds the limit; then only those well above the mean hide a large group.
-    twice_the_mean = 2 * sum(sizes.values()) / _HASH_SLOTS
+    twice_the_mean = 2 * sum(sizes.values()) / slots
     large = [str(number) for number, size in sorted(sizes.items()) if size > twice_the_mean]
     return f"{slot} IN ({', '.join(large)})" if large else None
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _opening_rows(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     """One row per group and slice with the totals of the earlier slices, or of all for whole-group totals."""
     subtotals = {name: total.fold(name, "") for name, total in totals.items()}

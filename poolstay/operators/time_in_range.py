@@ -1,13 +1,13 @@
 """For how much of its open time a position's range held the pool's price.
 
-Swaps cut a pool's time into *segments* of constant tick. Let ``below(t, x)`` be the seconds before
-``t`` in which the tick was under ``x``. A position open from ``s`` to ``e`` was then in range for
-
-    below(e, upper) - below(e, lower) - below(s, upper) + below(s, lower)
-
-seconds. Pairing positions with segments would be quadratic in a busy pool. Instead the segments
-are grouped into the nodes of a Fenwick tree, so that any number of leading segments is a union of
-logarithmically many nodes. One running sum by tick per node then answers all questions put to it.
+Swaps cut a pool's time into *segments* of constant tick. Let ``inside(t)`` be the seconds before
+``t`` in which the tick lay in a position's range. The position's in-range time is then the sum of
+``inside`` at its closings less the sum at its openings.
+
+Pairing positions with all segments would be quadratic in a busy pool. So segments are grouped into
+*leaves* of 256, and a moment looks only through its own leaf. For the leaves before it there is a
+Fenwick tree, in which any number of leading leaves is a union of logarithmically many nodes. One
+running sum by tick per node answers every question put to that node.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from poolstay.domain import CHAIN_ORDER, LP, POOL
 from poolstay.functions import named, sort_key
-from poolstay.operators.joins import stack
+from poolstay.operators.joins import lookup, stack
 from poolstay.operators.ledger import timed_deltas, toggles
 from poolstay.operators.scans import Frame, max_of, min_of, per_group, running, sum_of
 from poolstay.operators.staging import POSITION_KEY
@@ -25,76 +25,72 @@ from poolstay.session import checkpoint
 _POSITION = (*POOL, "position_key")
 
 
-def position_time_in_range(events: DataFrame, swaps: DataFrame) -> DataFrame:
+def position_time_in_range(events: DataFrame, swaps: DataFrame, leaf_size: int = 256) -> DataFrame:
     """Open and in-range seconds of every position, counted from its pool's first swap to its last."""
-    timeline = checkpoint(_timeline(events, swaps))
-    moments = timeline.where("change IS NOT NULL AND previous IS NOT NULL")
-    elapsed = "(least(event_time, last_swap) - first_swap)"
-    bounds = moments.where("tick_lower < tick_upper").selectExpr(
-        "*", "stack(2, tick_upper, -change, tick_lower, change) AS (bound, sign)"
+    timeline = checkpoint(_timeline(events, swaps, leaf_size))
+    moments = timeline.where("change IS NOT NULL")
+    ranged = moments.where("tick_lower < tick_upper")
+    segments = timeline.where("change IS NULL").select(
+        *POOL, "leaf", "last_leaf", "previous.tick", *named(starts="previous.event_time", ends="event_time")
     )
-    # A bound above every tick of the pool needs no tree; otherwise the unfinished segment is added here.
-    direct = f"""CASE
-        WHEN bound > highest_tick THEN {elapsed}
-        WHEN bound > previous.tick THEN least(event_time, last_swap) - previous.event_time
-    END"""
     parts = [
         events.select(*_POSITION),
-        moments.select(*_POSITION, *named(open_seconds=f"-change * {elapsed}")),
-        bounds.select(*_POSITION, *named(in_range_seconds=f"sign * {direct}")),
-        _finished_segments(timeline, bounds.where("bound > lowest_tick AND bound <= highest_tick")),
+        moments.select(*_POSITION, *named(open_seconds="-change * (least(event_time, last_swap) - first_swap)")),
+        _own_leaf(ranged, segments),
+        _earlier_leaves(ranged, segments),
     ]
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("open_seconds", "in_range_seconds")}
     positions = stack(parts).groupBy(*_POSITION).agg(*named(**totals))
     return positions.select("*", *named(in_range_share="try_divide(in_range_seconds, open_seconds)"))
 
 
-def _timeline(events: DataFrame, swaps: DataFrame) -> DataFrame:
-    """Openings, closings and swap seconds of each pool in one sequence; every row knows the swaps before it."""
+def _timeline(events: DataFrame, swaps: DataFrame, leaf_size: int) -> DataFrame:
+    """Each pool's openings, closings and swap seconds after its first swap, with the ``previous`` swap and its leaf."""
     ticks = (
         swaps.where("block_timestamp IS NOT NULL AND tick IS NOT NULL")
         .groupBy(*POOL, *named(event_time="block_timestamp"))
         .agg(*named(tick=f"max({sort_key(*CHAIN_ORDER, 'tick')}).tick"))
     )
     moments = per_group(timed_deltas(events), LP, toggles).select("*", *named(position_key=POSITION_KEY)).drop("owner")
-    swap_time = "if(tick IS NULL, NULL, event_time)"
     totals = {
         "previous": max_of("if(tick IS NULL, NULL, struct(event_time, tick))", Frame.BEFORE),
         "swaps_before": sum_of("int(tick IS NOT NULL)", Frame.BEFORE),
         "swaps_in_all": sum_of("int(tick IS NOT NULL)", Frame.WHOLE),
-        "first_swap": min_of(swap_time, Frame.WHOLE),
-        "last_swap": max_of(swap_time, Frame.WHOLE),
-        "lowest_tick": min_of("tick", Frame.WHOLE),
-        "highest_tick": max_of("tick", Frame.WHOLE),
+        "first_swap": min_of("if(tick IS NULL, NULL, event_time)"),
+        "last_swap": max_of("if(tick IS NULL, NULL, event_time)", Frame.WHOLE),
     }
-    return running(checkpoint(stack([moments, ticks])), POOL, ["event_time"], totals)
+    scanned = running(checkpoint(stack([moments, ticks])), POOL, ["event_time"], totals)
+    leaves = named(leaf=f"(swaps_before - 1) div {leaf_size}", last_leaf=f"(swaps_in_all - 1) div {leaf_size}")
+    return scanned.where("previous IS NOT NULL").select("*", *leaves).drop("tick", "swaps_before", "swaps_in_all")
+
 
+def _own_leaf(moments: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each moment's signed in-range seconds since the start of its leaf."""
+    leaves = segments.groupBy(*POOL, "leaf").agg(*named(segments="collect_list(struct(starts, ends, tick))"))
+    counts = "s.starts < event_time AND s.tick >= tick_lower AND s.tick < tick_upper"
+    inside = f"aggregate(segments, 0L, (total, s) -> if({counts}, total + least(s.ends, event_time) - s.starts, total))"
+    return lookup(moments, leaves, [*POOL, "leaf"]).select(*_POSITION, *named(in_range_seconds=f"-change * {inside}"))
 
-def _finished_segments(timeline: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The signed seconds below each bound in the segments that ended before it.
 
-    Segments count from 0, and node ``n`` holds the ``2^level`` segments before segment ``n``, where
-    ``level`` is the lowest set bit of ``n``.
+def _earlier_leaves(moments: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each moment's signed in-range seconds in earlier leaves: those below its upper tick less below its lower.
+
+    Leaves count from 0, and node ``n`` holds the ``2^level`` leaves before leaf ``n``, where ``level``
+    is the lowest set bit of ``n``.
     """
 
     def by_level(rows: DataFrame) -> DataFrame:
-        levels = rows.select("*", *named(level="explode(sequence(0, int(log2(swaps_in_all))))"))
-        return levels.select("*", *named(prefix="shiftright(swaps_before - 1, level)"))
-
-    segments = (
-        by_level(timeline.where("tick IS NOT NULL AND previous IS NOT NULL"))
-        .where("prefix % 2 = 0 AND shiftleft(prefix + 1, level) < swaps_in_all")
-        .select(
-            *POOL,
-            *named(node="shiftleft(prefix + 1, level)", bound="previous.tick"),
-            *named(seconds="event_time - previous.event_time"),
-        )
-    )
-    questions = (
-        by_level(bounds)
-        .where("prefix % 2 = 1")
-        .select(*_POSITION, "bound", "sign", *named(node="shiftleft(prefix, level)"))
+        levels = named(level="explode(sequence(0, length(bin(last_leaf)) - 1))")
+        bits = named(prefix="shiftright(leaf, level)", bit_is_set="getbit(leaf, level) = 1")
+        return rows.where("last_leaf > 0").select("*", *levels).select("*", *bits)
+
+    members = (
+        by_level(segments)
+        .where("NOT bit_is_set AND shiftleft(prefix + 1, level) <= last_leaf")
+        .select(*POOL, "tick", *named(node="shiftleft(prefix + 1, level)", seconds="ends - starts"))
     )
-    # Segments have no sign and so sort after the questions of equal bound: "below" is strict.
-    answered = running(stack([questions, segments]), [*POOL, "node"], ["bound", "sign"], {"below": sum_of("seconds")})
+    bounds = "stack(2, tick_upper, -change, tick_lower, change) AS (tick, sign)"
+    questions = by_level(moments).where("bit_is_set").selectExpr(*_POSITION, "shiftleft(prefix, level) AS node", bounds)
+    # Members have no sign and so sort after the questions of equal tick: "below" is strict.
+    answered = running(stack([questions, members]), [*POOL, "node"], ["tick", "sign"], {"below": sum_of("seconds")})
     return answered.where("sign IS NOT NULL AND below > 0").select(*_POSITION, *named(in_range_seconds="sign * below"))

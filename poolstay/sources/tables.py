@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from poolstay.functions import named
 from poolstay.operators.joins import lookup
@@ -137,7 +136,8 @@ class Table:
             return reader.parquet(*(write.path for write in writes))
         if schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self.spark.range(0).select(F.inline(F.array(F.from_json(F.lit("{}"), schema)))).limit(0)
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def _locate(self, path: str):
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)

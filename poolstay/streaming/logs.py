@@ -36,9 +36,9 @@ def stream_ingest_decode(exports: Exports, warehouse: Warehouse) -> DataFrame:
 
     def process(batch: DataFrame, tag: str) -> None:
         tracked = lookup(batch, distinct_pools(exports.read("tracked_pools")), POOL, "left_semi")
-        nearby = near(batch)
-        landed = warehouse.logs.insert_missing(normalise_logs(tracked), LOG, nearby, tag)
-        screened = checkpoint(screen_logs(landed, nearby(tag_blocks(exports.read("raw_blocks")))))
+        landed = warehouse.logs.insert_missing(normalise_logs(tracked), LOG, near(batch), tag)
+        blocks = tag_blocks(exports.read("raw_blocks")).transform(near(landed))
+        screened = checkpoint(screen_logs(landed, blocks))
 
         def store(layout: EventLayout) -> None:
             warehouse.events(layout).append(decode_screened(screened, layout), tag)

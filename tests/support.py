@@ -9,6 +9,7 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import count
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -21,6 +22,7 @@ from poolstay.operators.scans import MAX_GROUP_ROWS
 from poolstay.plans.plain_sql import plain_sql
 from poolstay.sources.schemas import EXPORTS
 
+_STANDARD_OUTPUT = Lock()
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -96,7 +98,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterabl
 
 def physical_plan(rows: DataFrame) -> str:
     """The formatted plan; once the rows have been collected, it is the plan that really ran."""
-    with redirect_stdout(StringIO()) as printed:
+    with _STANDARD_OUTPUT, redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 

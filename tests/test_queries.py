@@ -1,6 +1,7 @@
 """Every ready-made query against its plain SQL statement, on realistic, awkward and empty exports."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,23 +13,35 @@ QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_plain_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_exports(spark, sample, name):
-    rows, expected = QUERIES[name](spark, sample), by_sql(name, sample)
-    assert expected.num_rows > 0
+def compare_with_sql(spark, folder, name):
+    """Return the number of rows on which the query and its statement agree."""
+    rows, expected = QUERIES[name](spark, folder), by_sql(name, folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
     assert_same_rows(rows, expected)
+    return expected.num_rows
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_awkward_exports_with_the_busiest_groups_split(spark, awkward, name):
-    with large_groups_from(spark, 100):
-        assert_same_rows(QUERIES[name](spark, awkward), by_sql(name, awkward))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def exports(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, exports):
+    """Run the selected comparisons side by side, since one query on small data leaves most cores idle.
+
+    On the awkward exports the busiest groups count as too large for one task, so both scans are used.
+    """
+    folder = request.getfixturevalue(exports)
+    tests = [item for item in request.session.items if item.function is test_query_matches_its_statement]
+    names = [item.callspec.params["name"] for item in tests if item.callspec.params["exports"] == exports]
+    with large_groups_from(spark, 100 if exports == "awkward" else 100_000), ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(compare_with_sql, spark, folder, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_empty_exports(spark, empty, name):
-    assert_same_rows(QUERIES[name](spark, empty), by_sql(name, empty))
+def test_query_matches_its_statement(comparisons, exports, name):
+    assert comparisons[name].result() > 0 or exports == "empty"
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED_IN_SQL])

@@ -2,11 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from poolstay.session import checkpoint, shared_folder
-from poolstay.sources.sinks import write_text
+from poolstay.session import checkpoint, measured, shared_folder
+from poolstay.sources.sinks import write_jdbc, write_text
 from poolstay.sources.tables import KeyedTable, Table
 from poolstay.sources.warehouse import MARTS, STAGING, Warehouse
 from tests.support import Stop, frame, stopping_at, tuples
@@ -100,6 +103,15 @@ def test_raw_tables_hold_text(spark, tmp_path):
     assert (table.read().columns, tuples(table.read())) == (["block", "value"], [("1", "0.5"), (None, None)])
 
 
+def test_the_database_sink_appends_unless_told_to_replace(rows):
+    # The address is made up, and the writer is replaced so that no connection is opened.
+    with patch.object(DataFrameWriter, "jdbc") as jdbc:
+        write_jdbc(rows(), "jdbc:example", "marts.things")
+        write_jdbc(rows(), "jdbc:example", "marts.things", replace=True, options={"batchsize": "5"})
+    calls = [(call.kwargs["mode"], call.kwargs["properties"]["batchsize"]) for call in jdbc.call_args_list]
+    assert calls == [("append", "1000"), ("overwrite", "5")]
+
+
 def test_a_custom_layer_name_is_trimmed_and_used_as_is(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path), {MARTS: "  Trial "})
     assert warehouse.lp_positions.path == f"{tmp_path}/Trial/lp_positions"
@@ -108,12 +120,12 @@ def test_a_custom_layer_name_is_trimmed_and_used_as_is(spark, tmp_path, rows):
     assert tuples(spark.sql("SELECT * FROM Trial_things")) == [(1, "a")]
 
 
-def test_checkpoints_go_to_the_shared_folder(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(folder.iterdir())
-    kept = checkpoint(spark.range(3))
-    assert set(folder.iterdir()) - before and kept.count() == 3
-    assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir", "/").removeprefix("file:"))
+def test_intermediate_results_go_to_the_shared_folder(spark):
+    folder = shared_folder(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir", folder)
+    assert checkpoint(spark.range(3)).count() == 3
+    for path in (spark.sparkContext.getCheckpointDir(), *measured(spark.range(3)).inputFiles()):
+        assert Path(urlparse(path).path).is_relative_to(urlparse(folder).path)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
