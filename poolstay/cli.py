@@ -73,6 +73,11 @@ def _query(run: _Run) -> DataFrame:
     return run.spark.read.parquet(run.options.output)
 
 
+def _sql(run: _Run) -> DataFrame:
+    marts.publish_views(run.warehouse)
+    return run.spark.sql(run.options.statement)
+
+
 def _layer_name(text: str) -> tuple[str, str]:
     layer, separator, name = text.partition("=")
     if layer not in LAYERS or not separator:
@@ -127,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     add_load("refresh", "run everything from ingest to report", daily.full_refresh)
     add_load("recover", "backfill events whose logs arrived late", maintenance.recover_late_logs)
     add("compact", "remove repeated events", lambda run: maintenance.compact_decoded_events(run.warehouse), warehouse)
+    add("sql", "query the staging views and marts", _sql, warehouse).add_argument("statement")
 
     stream = add(
         "stream",

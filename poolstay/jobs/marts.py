@@ -54,14 +54,10 @@ def build_warehouse(warehouse: Warehouse, raw: RawTables | None = None) -> DataF
     Marts are rebuilt in full, because one new campaign can change any provider's cohort. Returns
     one row per relation that describes it as read back.
     """
-    staged = (raw or RawTables.stored_in(warehouse)).staged()
-    views = {name: warehouse.publish(STAGING, name, rows) for name, rows in staged.items()}
+    views = _publish(warehouse, STAGING, (raw or RawTables.stored_in(warehouse)).staged())
     lps = warehouse.lp_positions.replace(lifetimes.lp_positions(views["stage_lp_events"], views["stage_campaigns"]))
     kpis = warehouse.campaign_retention.replace(retention.campaign_retention(lps))
-    tables = {
-        "lp_positions": warehouse.publish(MARTS, "lp_positions", lps),
-        "campaign_retention": warehouse.publish(MARTS, "campaign_retention", kpis),
-    }
+    tables = _publish(warehouse, MARTS, {"lp_positions": lps, "campaign_retention": kpis})
     return stack(
         rows.agg(*named(n_rows="count(*)")).select(
             *named(model=literal(name), layer=literal(warehouse.layer_name(layer)), kind=literal(kind)),
@@ -73,13 +69,18 @@ def build_warehouse(warehouse: Warehouse, raw: RawTables | None = None) -> DataF
     )
 
 
+def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Open a built warehouse to SQL in this session, without rebuilding it, and return its models by name."""
+    marts = {"lp_positions": warehouse.lp_positions.read(), "campaign_retention": warehouse.campaign_retention.read()}
+    staged = RawTables.stored_in(warehouse).staged()
+    return {**_publish(warehouse, STAGING, staged), **_publish(warehouse, MARTS, marts)}
+
+
 def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame] | None = None) -> CheckOutcome:
     """Run every declared check on ``models``, by default the warehouse's views and marts, and store the report."""
-    if models is None:
-        marts = {"lp_positions": warehouse.lp_positions, "campaign_retention": warehouse.campaign_retention}
-        models = {**RawTables.stored_in(warehouse).staged(), **{name: table.read() for name, table in marts.items()}}
-    report = warehouse.table(ANALYSIS, "quality_report").replace(quality.quality_report(models))
-    return CheckOutcome(passed=report.where("NOT passed").isEmpty(), report=report)
+    results = quality.quality_report(models or publish_views(warehouse))
+    report = warehouse.table(ANALYSIS, "quality_report").replace(results)
+    return CheckOutcome(passed=report.where("NOT passed").count() == 0, report=report)
 
 
 def position_state(warehouse: Warehouse) -> KeyedTable:
@@ -123,10 +124,17 @@ def refresh_lp_mart(warehouse: Warehouse, changed_positions: DataFrame, campaign
     changes = warehouse.table(MARTS, "lp_position_changes").append(
         changed.select(
             *fresh.columns,
-            *named(change_type="if(old IS NULL, 'insert', 'update')"),
-            *named(old_status="old.status", old_duration_seconds="old.duration_seconds"),
+            *named(
+                change_type="if(old IS NULL, 'insert', 'update')",
+                old_status="old.status",
+                old_duration_seconds="old.duration_seconds",
+            ),
         ),
         tag,
     )
     mart.upsert(changes, tag)
     return changes
+
+
+def _publish(warehouse: Warehouse, layer: str, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: warehouse.publish(layer, name, rows) for name, rows in models.items()}

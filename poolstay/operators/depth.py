@@ -52,6 +52,9 @@ def top_lps_per_pool(positions: DataFrame, count: int = 10) -> DataFrame:
         *POOL,
         "lp_rank",
         "owner",
-        *named(liquidity=wide.to_text("exact")),
-        *named(liquidity_share="size / pool_size", cumulative_share="so_far / pool_size"),
+        *named(
+            liquidity=wide.to_text("exact"),
+            liquidity_share="size / pool_size",
+            cumulative_share="so_far / pool_size",
+        ),
     )

@@ -9,6 +9,7 @@ from poolstay.operators.joins import lookup, stack
 from poolstay.session import checkpoint, measured
 
 _STEPS_PER_CHECKPOINT = 6
+_MAX_CHECKPOINTS = 500
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     links = measured(stack([flows, stays]))
 
     scores = checkpoint(nodes.select(*named(source="node", score="1D")))
-    while True:
+    for _ in range(_MAX_CHECKPOINTS):
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = _pass_scores(links, scores)
         scores = checkpoint(scores)
@@ -64,6 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         # At the solution as much score leaves the links as the constant term adds; rescaling to that
         # balance removes the error that would otherwise fade most slowly.
         scores = scores.select("source", *named(score=f"score * {check.balance!r}D"))
+    raise ArithmeticError(f"PageRank did not converge in {_MAX_CHECKPOINTS * _STEPS_PER_CHECKPOINT} steps")
 
 
 def _pass_scores(links: DataFrame, scores: DataFrame) -> DataFrame:

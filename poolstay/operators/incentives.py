@@ -125,8 +125,12 @@ def retention_diff_in_diff(lps: DataFrame, periods: DataFrame, days: int = 30) -
         lookup(lps, rewarded, POOL, "left")
         .groupBy("chain_name", "lp_cohort")
         .agg(
-            *named(n_treated=f"count(*) {treated}", n_control=f"count(*) {control}"),
-            *named(treated_rate=f"{rate} {treated}", control_rate=f"{rate} {control}"),
+            *named(
+                n_treated=f"count(*) {treated}",
+                n_control=f"count(*) {control}",
+                treated_rate=f"{rate} {treated}",
+                control_rate=f"{rate} {control}",
+            ),
         )
     )
     gap, is_baseline = "treated_rate - control_rate", f"lp_cohort = '{PRE_CAMPAIGN}'"

@@ -50,9 +50,14 @@ def hourly_swaps(swaps: DataFrame) -> DataFrame:
     return add_hourly_swaps(
         swaps.select(
             *POOL,
-            *named(hour_start=f"block_timestamp div {HOUR} * {HOUR}", n_swaps="1"),
-            *named(n_token0_in="if(double(amount0) > 0, 1, 0)", volume1="coalesce(abs(double(amount1)), 0)"),
-            *named(low_price=price, high_price=price),
+            *named(
+                hour_start=f"block_timestamp div {HOUR} * {HOUR}",
+                n_swaps="1",
+                n_token0_in="if(double(amount0) > 0, 1, 0)",
+                volume1="coalesce(abs(double(amount1)), 0)",
+                low_price=price,
+                high_price=price,
+            ),
         )
     )
 

@@ -42,8 +42,12 @@ def pool_migration_flows(lps: DataFrame, within_seconds: int = WEEK) -> DataFram
     return (
         moves.where(f"gap <= {within_seconds}")
         .groupBy(
-            *named(from_chain="pool.chain_name", from_pool="pool.pool_address"),
-            *named(to_chain="next.pool.chain_name", to_pool="next.pool.pool_address"),
+            *named(
+                from_chain="pool.chain_name",
+                from_pool="pool.pool_address",
+                to_chain="next.pool.chain_name",
+                to_pool="next.pool.pool_address",
+            ),
         )
         .agg(*named(n_moves="count(*)", mean_gap_seconds="avg(gap)"))
     )

@@ -148,10 +148,10 @@ class KeyedTable(Table):
     """A table with one row per key, where the last write wins.
 
     An upsert stores only the changed rows, and reads lay them over the latest snapshot. After
-    ``max_increments`` upserts they are folded into a new snapshot, so reads stay cheap.
+    ``max_increments`` upserts, if given, they are folded into a new snapshot, so reads stay cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_increments: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_increments: int | None):
         super().__init__(spark, path, schema)
         self.key = tuple(key)
         self.max_increments = max_increments
@@ -190,6 +190,6 @@ class KeyedTable(Table):
             tombstones = delete.select(*self.key, *named(_deleted="true"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         written = self._write(changes, _INCREMENT, tag)
-        if sum(write.kind == _INCREMENT for write in self._live()) >= self.max_increments:
+        if self.max_increments and sum(write.kind == _INCREMENT for write in self._live()) >= self.max_increments:
             self.replace(self.read())
         return written

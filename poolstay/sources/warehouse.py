@@ -47,8 +47,10 @@ class Warehouse:
     def table(self, layer: str, name: str, schema: str | None = None) -> Table:
         return Table(self.spark, self.path(layer, name), schema)
 
-    def keyed_table(self, layer: str, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(layer, name), schema, key)
+    def keyed_table(
+        self, layer: str, name: str, schema: str, key: Sequence[str], max_increments: int | None = 32
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(layer, name), schema, key, max_increments)
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` available to SQL, replacing an earlier view, and return the view."""

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from poolstay.domain import LOG, POOL, POSITION
-from poolstay.events import BURN, MINT, STORED_EVENTS, EventLayout
+from poolstay.events import BURN, MINT, STORED_EVENTS
 from poolstay.functions import literal, literals, named, wide
+from poolstay.jobs.decode import routes
 from poolstay.operators.cursors import distinct_pools
-from poolstay.operators.decoding import decode_screened, rejected, screen_logs
+from poolstay.operators.decoding import decode_screened, screen_logs
 from poolstay.operators.joins import lookup, stack
 from poolstay.operators.logs import BLOCK, block_times, log_places, normalise_logs, tag_blocks, tag_logs
 from poolstay.session import checkpoint, together
@@ -39,15 +40,7 @@ def stream_ingest_decode(exports: Exports, warehouse: Warehouse) -> DataFrame:
         landed = warehouse.logs.insert_missing(normalise_logs(tracked), LOG, near(batch), tag)
         blocks = tag_blocks(exports.read("raw_blocks")).transform(near(landed))
         screened = checkpoint(screen_logs(landed, blocks))
-
-        def store(layout: EventLayout) -> None:
-            warehouse.events(layout).append(decode_screened(screened, layout), tag)
-
-        together(
-            warehouse.spark,
-            lambda: warehouse.quarantine.append(rejected(screened), tag),
-            *(partial(store, layout) for layout in STORED_EVENTS),
-        )
+        together(warehouse.spark, *(partial(table.append, rows, tag) for table, rows in routes(warehouse, screened)))
 
     catch_up(tag_logs(exports.stream("raw_logs")), warehouse, "ingest_decode", process)
     return stack(
@@ -61,8 +54,9 @@ def stream_block_time_join(exports: Exports, warehouse: Warehouse) -> DataFrame:
     A log waits in the table with a null time until its block arrives. A block's time is its
     smallest, so a later, smaller one also corrects logs that were already matched.
     """
-    timed_logs = warehouse.keyed_table(RAW, "timed_logs", _TIMED_LOGS, (*LOG, "block_height"))
-    known_blocks = warehouse.keyed_table(STATE, "block_times", _BLOCK_TIMES, BLOCK)
+    # A batch finds its rows by block range, so folding these long tables would only cost a rewrite.
+    timed_logs = warehouse.keyed_table(RAW, "timed_logs", _TIMED_LOGS, (*LOG, "block_height"), max_increments=None)
+    known_blocks = warehouse.keyed_table(STATE, "block_times", _BLOCK_TIMES, BLOCK, max_increments=None)
 
     def process(batch: DataFrame, tag: str) -> None:
         logs = log_places(tag_logs(batch.where("number IS NULL"))).drop("transaction_index").distinct()
@@ -107,8 +101,12 @@ def stream_position_balances(exports: Exports, warehouse: Warehouse) -> DataFram
             parts.select("*", *named(net=wide.to_limbs("net_liquidity")))
             .groupBy(*POSITION)
             .agg(
-                *named(n_mints="sum(n_mints)", n_burns="sum(n_burns)"),
-                *named(last_block="max(last_block)", net=wide.total("net")),
+                *named(
+                    n_mints="sum(n_mints)",
+                    n_burns="sum(n_burns)",
+                    last_block="max(last_block)",
+                    net=wide.total("net"),
+                ),
             )
         )
         balances.upsert(totals.select("*", *named(net_liquidity=wide.to_text("net"))), tag)
@@ -125,6 +123,10 @@ def _as_balances(events: DataFrame, **contribution: str) -> DataFrame:
         "pool_address",
         "tick_lower",
         "tick_upper",
-        *named(owner="lower(owner)", block_height="bigint(block_number)", last_block="bigint(block_number)"),
-        *named(**contribution),
+        *named(
+            owner="lower(owner)",
+            block_height="bigint(block_number)",
+            last_block="bigint(block_number)",
+            **contribution,
+        ),
     )

@@ -33,13 +33,19 @@ def weibull_lifetimes(lifetimes: DataFrame, by: Sequence[str]) -> DataFrame:
     subjects = _subjects(lifetimes, by)
     exit_time = "if(status = 1, seconds, NULL)"
     groups = subjects.groupBy(*by).agg(
-        *named(n_subjects="count(*)", n_exits="count_if(status = 1)", longest="max(seconds)"),
-        *named(can_fit=f"min({exit_time}) < max({exit_time})"),
+        *named(
+            n_subjects="count(*)",
+            n_exits="count_if(status = 1)",
+            longest="max(seconds)",
+            can_fit=f"min({exit_time}) < max({exit_time})",
+        ),
     )
     points = condense(lookup(subjects, groups, by), [*groups.columns, "status"], "log1p((longest - seconds) / seconds)")
     samples = points.groupBy(*groups.columns).agg(
-        *named(points="collect_list(struct(value, weight))"),
-        *named(exit_mean="try_divide(sum(status * weight * value), n_exits)"),
+        *named(
+            points="collect_list(struct(value, weight))",
+            exit_mean="try_divide(sum(status * weight * value), n_exits)",
+        ),
     )
 
     def tilted_sum(shape: str, factor: str) -> str:
@@ -66,8 +72,11 @@ def short_stayer_mixture(
     """
     points = condense(_subjects(lifetimes, by), [*by, "status"], in_days("seconds"))
     samples = points.groupBy(*by).agg(
-        *named(n_subjects="bigint(sum(weight))", n_exits="bigint(sum(status * weight))"),
-        *named(points="sort_array(collect_list(struct(value, weight, status)))"),
+        *named(
+            n_subjects="bigint(sum(weight))",
+            n_exits="bigint(sum(status * weight))",
+            points="sort_array(collect_list(struct(value, weight, status)))",
+        ),
     )
     estimates = ("short_share", "short_mean_days", "long_mean_days", "log_likelihood")
     fit = F.arrow_udf(_mixture_solver(short_days, long_days), "array<double>")

@@ -23,7 +23,8 @@ def test_commands_go_from_exports_to_a_report(spark, tmp_path, capsys):
     capsys.readouterr()
     assert main(["report", *warehouse, "--address", address(1)]) == 0
     assert "|post_campaign|1 " in capsys.readouterr().out
-    assert (tmp_path / "warehouse" / "trial" / "lp_positions").is_dir()
+    assert main(["sql", "SELECT owner FROM trial_lp_positions", *warehouse]) == 0
+    assert address(7) in capsys.readouterr().out
 
 
 def test_failed_checks_set_the_exit_status(spark, awkward, tmp_path):

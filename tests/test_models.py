@@ -59,10 +59,19 @@ def test_uplift_finds_a_planted_effect(spark):
     stays = "pmod(hash(id, 3), 100) < CASE WHEN NOT wide THEN 20 WHEN rewards_live THEN 80 ELSE 50 END"
     profiles = draws.select(
         "rewards_live",
-        *named(chain_name="'north'", pool_address="'0xa1'", owner="hex(id)"),
-        *named(duration_seconds=f"if({stays}, 40, 2) * {DAY}"),
-        *named(first_mint_timestamp="0L", exit_timestamp=f"{40 * DAY}L", range_steps="if(wide, 2000D, 4D)"),
-        *named(tick_spacing="60", liquidity="1D", via_router="false", one_sided="false"),
+        *named(
+            chain_name="'north'",
+            pool_address="'0xa1'",
+            owner="hex(id)",
+            duration_seconds=f"if({stays}, 40, 2) * {DAY}",
+            first_mint_timestamp="0L",
+            exit_timestamp=f"{40 * DAY}L",
+            range_steps="if(wide, 2000D, 4D)",
+            tick_spacing="60",
+            liquidity="1D",
+            via_router="false",
+            one_sided="false",
+        ),
     )
     kinds = {row.range_style: row for row in campaign_uplift_model(profiles).collect()}
     for style, effect in (("wide", 0.3), ("narrow", 0.0)):
