@@ -99,10 +99,12 @@ def merge_lp_positions(warehouse: Warehouse, batch: DataFrame, campaigns: DataFr
 
     A batch is recognised by its content, so delivering it again changes nothing.
     """
+    state = position_state(warehouse)
+    if not state.exists():
+        raise FileNotFoundError(f"no position totals at {state.path}; call start_lp_mart first")
     batch = checkpoint(batch)
     size, checksum = batch.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(20, 0)))").first()
     tag = f"rows{size}-sum{checksum or 0}"
-    state = position_state(warehouse)
     added = lifetimes.position_totals(batch)
     totals = lifetimes.add_position_totals(added.unionByName(state.matching(batch.select(*POSITION))))
     return refresh_lp_mart(warehouse, totals, campaigns, tag)

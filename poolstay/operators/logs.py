@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from poolstay.domain import CHAIN_ORDER, POOL
+from poolstay.domain import BLOCK, CHAIN_ORDER, POOL
 from poolstay.events import SIGNATURES
 from poolstay.functions import named
 from poolstay.functions.parsing import as_long, none_to_null
@@ -12,7 +12,6 @@ from poolstay.operators.joins import lookup
 from poolstay.operators.scans import Scan, per_group, sum_of
 from poolstay.sources.schemas import LOG_COLUMNS
 
-BLOCK = ("chain_name", "block_height")
 PAYLOAD_COLUMNS = ("topic0", "topic1", "topic2", "topic3", "data")
 
 EVENT_NAME = "CASE topic0 {} END".format(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poolstay import events
-from poolstay.domain import POOL
+from poolstay.domain import BLOCK, POOL
 from poolstay.functions import named
 from poolstay.operators import cursors, decoding, logs
 from poolstay.operators.joins import stack
@@ -16,7 +16,7 @@ def scan_logs_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """What an export holds: rows and block range of its logs and its blocks, per chain."""
     inputs = Inputs(spark, folder)
     tables = {"logs": inputs.logs(), "blocks": inputs.blocks()}
-    rows = stack(table.select(*named(source=f"'{name}'"), *logs.BLOCK) for name, table in tables.items())
+    rows = stack(table.select(*named(source=f"'{name}'"), *BLOCK) for name, table in tables.items())
     return rows.groupBy("source", "chain_name").agg(
         *named(n_rows="count(*)", first_block="min(block_height)", last_block="max(block_height)")
     )

@@ -15,8 +15,8 @@ _MAX_PRUNED_CHAINS = 256
 def near(batch: DataFrame, column: str = "block_height") -> Selection:
     """Select the rows that lie in the batch's range of a numeric column, chain by chain.
 
-    The ranges are measured on first use and become literals, so Parquet statistics let the scan skip
-    the files of older batches. A batch with implausibly many chains selects all rows instead.
+    The ranges are measured on first use and become literals, so the scan of a table sorted by chain
+    and that column skips the rest. A batch with implausibly many chains selects all rows instead.
     """
 
     @cache

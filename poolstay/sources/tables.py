@@ -26,6 +26,8 @@ Selection = Callable[[DataFrame], DataFrame]
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 _INCREMENT = "increment"
+# The number of the write that a row came from, which its folder's name starts with.
+_WRITE_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
 
 
 @dataclass(frozen=True, order=True)
@@ -36,13 +38,18 @@ class _Write:
     path: str
 
 
+@dataclass(frozen=True)
 class Table:
-    """A table that is appended to or replaced whole. With a declared schema, a missing table reads as empty."""
+    """A table that is appended to or replaced whole.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    With a declared ``schema`` a missing table reads as empty. Each file is sorted by ``sort_by``, so
+    that Parquet's statistics let filters on those columns skip most of it.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str | None = None
+    sort_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Tell whether any write, even of no rows, has been completed."""
@@ -64,8 +71,7 @@ class Table:
         """
         writes = self._live()
         if len(writes) > 1:
-            folder = "element_at(split(_metadata.file_path, '/'), -2)"
-            located = self._load(writes).select("*", *named(_write=f"int(substring_index({folder}, '-', 1))"))
+            located = self._load(writes).select("*", *named(_write=_WRITE_NUMBER))
             found = {number for (number,) in select(located).select("_write").distinct().collect()}
             writes = [write for write in writes if write.number in found]
         return select(self._load(writes))
@@ -109,7 +115,7 @@ class Table:
         if path is None:
             number = earlier[-1].number + 1 if earlier else 1
             path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{tag}"
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(path)
             file_system, marker = self._locate(f"{path}/{_MARKER}")
             file_system.create(marker, False).close()
         return self.spark.read.schema(self.schema or rows.schema).parquet(path)
@@ -144,6 +150,7 @@ class Table:
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
 
+@dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
     """A table with one row per key, where the last write wins.
 
@@ -151,10 +158,8 @@ class KeyedTable(Table):
     ``max_increments`` upserts, if given, they are folded into a new snapshot, so reads stay cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_increments: int | None):
-        super().__init__(spark, path, schema)
-        self.key = tuple(key)
-        self.max_increments = max_increments
+    key: Sequence[str]
+    max_increments: int | None = 32
 
     def read(self) -> DataFrame:
         return self.search(lambda rows: rows)
@@ -172,10 +177,9 @@ class KeyedTable(Table):
         if not increments:
             return snapshot
         changes = self._load(increments, f"{self.schema}, _deleted boolean")
-        # Folder names start with the number of the write, so a later version has the larger path.
-        changes = select(changes.selectExpr("*", "_metadata.file_path AS _version"))
+        changes = select(changes.select("*", *named(_write=_WRITE_NUMBER)))
         if len(increments) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)"
             changes = changes.select("*", *named(_age=age)).where("_age = 1")
         unchanged = lookup(snapshot, changes.select(*self.key), self.key, "left_anti")
         return unchanged.unionByName(changes.where("_deleted IS NULL").select(*snapshot.columns))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolstay.domain import LP, POOL
+from poolstay.domain import BLOCK, LP, POOL
 from poolstay.events import EventLayout
 from poolstay.session import scratch_path
 from poolstay.sources import schemas
@@ -44,13 +44,11 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{self.layer_name(layer)}/{name}"
 
-    def table(self, layer: str, name: str, schema: str | None = None) -> Table:
-        return Table(self.spark, self.path(layer, name), schema)
+    def table(self, layer: str, name: str, schema: str | None = None, sort_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self.path(layer, name), schema, sort_by)
 
-    def keyed_table(
-        self, layer: str, name: str, schema: str, key: Sequence[str], max_increments: int | None = 32
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(layer, name), schema, key, max_increments)
+    def keyed_table(self, layer: str, name: str, schema: str, key: Sequence[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(layer, name), schema, key=key, **options)
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` available to SQL, replacing an earlier view, and return the view."""
@@ -61,12 +59,12 @@ class Warehouse:
     @property
     def logs(self) -> Table:
         """Landed logs, each once."""
-        return self.table(RAW, "logs", schemas.LANDED_LOGS)
+        return self.table(RAW, "logs", schemas.LANDED_LOGS, sort_by=BLOCK)
 
     @property
     def blocks(self) -> Table:
         """The blocks of landed logs, each once."""
-        return self.table(RAW, "blocks", schemas.LANDED_BLOCKS)
+        return self.table(RAW, "blocks", schemas.LANDED_BLOCKS, sort_by=BLOCK)
 
     @property
     def quarantine(self) -> Table:
@@ -90,7 +88,7 @@ class Warehouse:
     @property
     def lp_positions(self) -> KeyedTable:
         """The LP mart: one lifetime per provider and pool."""
-        return self.keyed_table(MARTS, "lp_positions", schemas.LP_POSITIONS, LP)
+        return self.keyed_table(MARTS, "lp_positions", schemas.LP_POSITIONS, LP, sort_by=["pool_address"])
 
     @property
     def campaign_retention(self) -> Table:

@@ -53,7 +53,8 @@ def stream_lp_positions(exports: Exports, warehouse: Warehouse) -> DataFrame:
 def stream_hourly_swaps(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Keep each pool's hourly trading activity and price range current, and return all hours."""
     swaps = stage_swaps(exports.stream("lp_swap_events")).where("block_timestamp IS NOT NULL")
-    counted = warehouse.table(STATE, "counted_swaps", swaps.schema.toNullable().toDDL())
+    schema = swaps.schema.toNullable().toDDL()
+    counted = warehouse.table(STATE, "counted_swaps", schema, sort_by=("chain_name", "block_timestamp"))
     hours = warehouse.keyed_table(MARTS, "hourly_swaps", _HOURS, POOL_HOUR)
     whole_row = f"struct({', '.join(swaps.columns)})"
 

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from poolstay.domain import LOG, POOL, POSITION
+from poolstay.domain import BLOCK, LOG, POOL, POSITION
 from poolstay.events import BURN, MINT, STORED_EVENTS
 from poolstay.functions import literal, literals, named, wide
 from poolstay.jobs.decode import routes
 from poolstay.operators.cursors import distinct_pools
 from poolstay.operators.decoding import decode_screened, screen_logs
 from poolstay.operators.joins import lookup, stack
-from poolstay.operators.logs import BLOCK, block_times, log_places, normalise_logs, tag_blocks, tag_logs
+from poolstay.operators.logs import block_times, log_places, normalise_logs, tag_blocks, tag_logs
 from poolstay.session import checkpoint, together
 from poolstay.sources.exports import Exports
 from poolstay.sources.pruning import near
@@ -55,8 +55,9 @@ def stream_block_time_join(exports: Exports, warehouse: Warehouse) -> DataFrame:
     smallest, so a later, smaller one also corrects logs that were already matched.
     """
     # A batch finds its rows by block range, so folding these long tables would only cost a rewrite.
-    timed_logs = warehouse.keyed_table(RAW, "timed_logs", _TIMED_LOGS, (*LOG, "block_height"), max_increments=None)
-    known_blocks = warehouse.keyed_table(STATE, "block_times", _BLOCK_TIMES, BLOCK, max_increments=None)
+    layout = {"sort_by": BLOCK, "max_increments": None}
+    timed_logs = warehouse.keyed_table(RAW, "timed_logs", _TIMED_LOGS, (*LOG, "block_height"), **layout)
+    known_blocks = warehouse.keyed_table(STATE, "block_times", _BLOCK_TIMES, BLOCK, **layout)
 
     def process(batch: DataFrame, tag: str) -> None:
         logs = log_places(tag_logs(batch.where("number IS NULL"))).drop("transaction_index").distinct()
@@ -85,7 +86,7 @@ def stream_position_balances(exports: Exports, warehouse: Warehouse) -> DataFram
 
     Balances start from zero, so one is negative where liquidity older than the stream was removed.
     """
-    counted = warehouse.table(STATE, "counted_liquidity_events", _COUNTED_EVENTS)
+    counted = warehouse.table(STATE, "counted_liquidity_events", _COUNTED_EVENTS, sort_by=BLOCK)
     balances = warehouse.keyed_table(MARTS, "position_balances", _BALANCES, POSITION)
 
     def process(batch: DataFrame, tag: str) -> None:
@@ -95,21 +96,7 @@ def stream_position_balances(exports: Exports, warehouse: Warehouse) -> DataFram
         removals = decode_screened(screened, BURN).where("amount != '0'")
         burns = _as_balances(removals, n_mints="0", n_burns="1", net_liquidity="concat('-', amount)")
         fresh = counted.insert_missing(mints.unionByName(burns), LOG, nearby, tag)
-
-        parts = stack([fresh, balances.matching(fresh.select(*POSITION))])
-        totals = (
-            parts.select("*", *named(net=wide.to_limbs("net_liquidity")))
-            .groupBy(*POSITION)
-            .agg(
-                *named(
-                    n_mints="sum(n_mints)",
-                    n_burns="sum(n_burns)",
-                    last_block="max(last_block)",
-                    net=wide.total("net"),
-                ),
-            )
-        )
-        balances.upsert(totals.select("*", *named(net_liquidity=wide.to_text("net"))), tag)
+        balances.upsert(_add_balances(stack([fresh, balances.matching(fresh.select(*POSITION))])), tag)
 
     logs = tag_logs(exports.stream("raw_logs")).where(f"topic0 IN ({literals(MINT.signature, BURN.signature)})")
     catch_up(logs, warehouse, "position_balances", process)
@@ -130,3 +117,10 @@ def _as_balances(events: DataFrame, **contribution: str) -> DataFrame:
             **contribution,
         ),
     )
+
+
+def _add_balances(parts: DataFrame) -> DataFrame:
+    """Combine several balance rows per position, exactly."""
+    totals = named(n_mints="sum(n_mints)", n_burns="sum(n_burns)", last_block="max(last_block)", net=wide.total("net"))
+    added = parts.select("*", *named(net=wide.to_limbs("net_liquidity"))).groupBy(*POSITION).agg(*totals)
+    return added.select("*", *named(net_liquidity=wide.to_text("net")))

@@ -264,6 +264,12 @@ def test_a_second_build_replaces_the_marts_and_serves_sql(spark, built, awkward)
     assert_same_rows(spark.sql("SELECT * FROM staging_stage_swaps"), by_sql("stage_swaps", awkward))
 
 
+def test_a_mart_without_position_totals_cannot_be_merged_into(spark, built, awkward):
+    inputs = Inputs(spark, awkward)
+    with pytest.raises(FileNotFoundError):
+        marts.merge_lp_positions(built, inputs.events(), inputs.campaigns())
+
+
 def test_checks_tell_their_caller_whether_all_passed(spark, built, awkward):
     outcome = marts.run_checks(built)
     assert not outcome.passed

@@ -7,8 +7,11 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from poolstay.domain import BLOCK
 from poolstay.session import checkpoint, measured, shared_folder
+from poolstay.sources.pruning import near
 from poolstay.sources.sinks import write_jdbc, write_text
 from poolstay.sources.tables import KeyedTable, Table
 from poolstay.sources.warehouse import MARTS, STAGING, Warehouse
@@ -29,7 +32,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "things"), SCHEMA, ["id"], max_increments=3)
+    return KeyedTable(spark, str(tmp_path / "things"), SCHEMA, key=["id"], max_increments=3)
 
 
 def test_a_missing_table_is_empty_and_no_rows_create_it(table, rows):
@@ -79,6 +82,22 @@ def test_search_opens_only_the_writes_that_match(table, rows):
     assert all(Path(file).parent.name.endswith("day-1") for file in found.inputFiles())
 
 
+def test_sorted_files_let_a_batch_skip_the_rows_far_from_it(spark, tmp_path):
+    blocks = spark.range(600_000).selectExpr("string(id % 3) AS chain_name", "id AS block_height")
+
+    def rows_scanned(name, sort_by):
+        history = Table(spark, str(tmp_path / name), "chain_name string, block_height bigint", sort_by)
+        history.append(blocks.coalesce(1).sortWithinPartitions(F.xxhash64("block_height")))
+        nearby = history.read().transform(near(blocks.where("id IN (30000, 30003, 500002)")))
+        assert sorted(nearby.collect()) == [("0", 30_000), ("0", 30_003), ("1", 500_002)]
+        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    # A Parquet page holds 20,000 rows. Two pages match, and two more may straddle a change of chain.
+    assert rows_scanned("sorted", BLOCK) <= 4 * 20_000
+    assert rows_scanned("unsorted", ()) == 600_000
+
+
 def test_last_upsert_wins_through_deletes_and_folding(keyed, rows):
     keyed.replace(rows((1, "a"), (2, "a"), (None, "a")))
     keyed.upsert(rows((2, "b"), (3, "b"), (None, "b")))
