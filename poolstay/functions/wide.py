@@ -53,8 +53,8 @@ def subtract(left: str, right: str) -> str:
 
 
 def term_order(limbs: str) -> str:
-    """A struct that sorts single terms, as :func:`to_limbs` gives them, numerically."""
-    return _pack(*_values(limbs))
+    """A struct that sorts single terms, as :func:`to_limbs` gives them, numerically; null for null."""
+    return f"if(({limbs}).low IS NULL, NULL, {_pack(*_values(limbs))})"
 
 
 def settle(limbs: str) -> str:

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from poolstay.domain import DAY, POOL
+from poolstay.operators.ledger import running_liquidity
 from poolstay.operators.lifetimes import lp_positions
 from poolstay.operators.retention import campaign_retention, cohort_retention
 from poolstay.operators.staging import stage_campaigns, stage_lp_events
@@ -88,6 +89,16 @@ def test_percentages_round_half_up(spark):
     assert cohort_retention(lps).first().retention_7d == Decimal("1.01")
 
 
+def test_events_at_one_place_go_from_largest_to_smallest_with_unknown_amounts_last(spark):
+    def table(name, *amounts):
+        return frame(spark, [{"chain_name": "north", "block_number": "1", "amount": size} for size in amounts], name)
+
+    wide = [str(LARGEST), str(LARGEST - 1)]
+    ledger = stage_lp_events(table("lp_mint_events", "nan", "0", "9", *wide), table("lp_burn_events", "5", *wide))
+    deltas = [delta for _, delta in tuples(running_liquidity(ledger).select("event_seq", "liquidity_delta"))]
+    assert deltas == [*wide, "9", "0", "-5", f"-{wide[1]}", f"-{wide[0]}", None]
+
+
 def fifo_by_queue(events):
     """Match every Burn against a queue of the position's Mints."""
 
