@@ -29,18 +29,15 @@ def campaign_uplift_model(profiles: DataFrame, days: int = 30) -> DataFrame:
     """
     profiles = checkpoint(profiles)
     spans = profiles.groupBy(*POOL).agg(*named(opened="min(first_mint_timestamp)", last_seen="max(exit_timestamp)"))
-    examples = (
-        lookup(profiles, spans, POOL, where=f"first_mint_timestamp + {days * DAY} <= last_seen")
-        .select(
-            "*",
-            *named(
-                stayed=f"int(duration_seconds >= {days * DAY})",
-                range_style=f"if(range_steps <= {_NARROW_RANGE_STEPS}, 'narrow', 'wide')",
-                young_pool=f"first_mint_timestamp - opened < {_YOUNG_POOL_DAYS * DAY}",
-            ),
-        )
-        .transform(with_features, (*PROVIDER_FEATURES, "young_pool"))
+    observed = lookup(profiles, spans, POOL, where=f"first_mint_timestamp + {days * DAY} <= last_seen").select(
+        "*",
+        *named(
+            stayed=f"int(duration_seconds >= {days * DAY})",
+            range_style=f"if(range_steps <= {_NARROW_RANGE_STEPS}, 'narrow', 'wide')",
+            young_pool=f"first_mint_timestamp - opened < {_YOUNG_POOL_DAYS * DAY}",
+        ),
     )
+    examples = with_features(checkpoint(observed), (*PROVIDER_FEATURES, "young_pool"))
     training = examples.where(f"NOT {IS_HELD_OUT}")
     rewarded, unrewarded = together(
         profiles.sparkSession,

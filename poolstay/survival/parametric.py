@@ -68,7 +68,8 @@ def short_stayer_mixture(
     """Split each group into short and long stayers, each with exponential lifetimes, without a fixed cut-off.
 
     Expectation-maximisation starts from equal shares and the two given means. The estimates are
-    null for a group without exits, and a mean is null if it grows without bound.
+    null for a group without exits. If the data show only one kind of stayer, or one that never
+    leaves, there is no finite, unique maximum and only ``log_likelihood`` is meaningful.
     """
     points = condense(_subjects(lifetimes, by), [*by, "status"], in_days("seconds"))
     samples = points.groupBy(*by).agg(

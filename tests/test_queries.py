@@ -7,7 +7,8 @@ import pytest
 
 from poolstay.plans.catalog import all_queries
 from poolstay.plans.plain_sql import has_plain_sql
-from tests.support import assert_same_rows, by_sql, large_groups_from, physical_plan
+from tests.awkward import START, awkward_tables
+from tests.support import assert_same_rows, by_sql, large_groups_from, physical_plan, write_exports
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_plain_sql(name)]
@@ -53,6 +54,16 @@ def test_estimates_of_empty_exports(spark, empty, name):
         assert rows == []
 
 
+@pytest.mark.parametrize(
+    "name", ["stage_campaigns", "own_campaign_cohorts", "mercenary_exits", "campaign_event_study", "reward_shares"]
+)
+def test_campaigns_at_the_ends_of_time(spark, tmp_path, name):
+    tables, last = awkward_tables(seed=3), 2**63 - 1
+    spans = [("1", -last - 1, -5), ("1", START, last), ("10", last, last), ("3", -last - 1, -last - 1)]
+    tables["raw_campaigns"] += [(f"9{n}", pool, str(start), str(end)) for n, (pool, start, end) in enumerate(spans)]
+    assert compare_with_sql(spark, write_exports(tmp_path, **tables), name) > 0
+
+
 def test_decoding_filters_by_signature_in_the_scan(spark, sample):
     plan = physical_plan(QUERIES["decode_initializes"](spark, sample))
     assert "EqualTo(topic0," in plan

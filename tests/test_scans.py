@@ -49,6 +49,15 @@ def test_a_large_group_is_spread_over_tasks(spark, place):
     assert numbered.selectExpr("count(DISTINCT number)", "min(number)", "max(number)").first() == (160_000, 1, 160_000)
 
 
+def test_a_sliced_scan_gives_the_same_rows_after_all_shuffle_output_is_lost(spark):
+    rows = spark.range(0, 5_000, numPartitions=8).selectExpr("id", "id % 2 AS key", "id % 7 AS place")
+    numbered = scans.scan_sliced(rows, ["key"], ["place"], {"number": sum_of("1")})
+    before = sorted(numbered.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
 def test_lookup_lets_spark_split_a_hot_key_when_nothing_can_be_broadcast(spark):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
