@@ -34,15 +34,18 @@ def keyed_texts(docs: DataFrame, **more: str) -> DataFrame:
     return texts_of(docs, **more).select("*", *named(key="xxhash64(doc_id, text)"))
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Turn each batch of ``rows`` into the columns of ``schema``, which ``work`` returns by name.
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few megabytes, unless the session has chosen a size.
 
-    The arrays that ``work`` builds are many times its input, so a session that has not chosen a
-    batch size is set to a few megabytes. A larger row still arrives whole.
+    The arrays built from a batch are many times its size. A larger row still arrives whole.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Turn each small batch of ``rows`` into the columns of ``schema``, which ``work`` returns by name."""
+    use_small_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

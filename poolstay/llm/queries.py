@@ -9,14 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from poolstay.functions import named
+from poolstay.llm.embedding_dedup import similar_vectors
+from poolstay.llm.jaccard_join import similar_documents
 from poolstay.llm.packing import cut_documents, pack_pieces
+from poolstay.llm.page_differencing import extract_main_text
+from poolstay.llm.quality_classifier import QualityModel, score_documents, train_classifier
 from poolstay.llm.quality_rules import judge_documents, language_references
+from poolstay.llm.substring_dedup import remove_repeats
 from poolstay.llm.token_counts import count_tokens
 from poolstay.llm.word_codec import decode_documents, encode_documents
 
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+REPEAT_WORDS = 35
+SHINGLE_WORDS = 5
+MIN_JACCARD = 0.75
+MIN_COSINE = 0.98
+MIN_QUALITY = 0.7
+
+_HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,11 +36,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def quality_model(spark: SparkSession, folder: str) -> QualityModel:
+    """The classifier learned from a folder's quality labels, with a quarter of the ids held out to measure it."""
+    labels = read_table(spark, folder, "labels").where(f"NOT ({_HELD_OUT})").select("doc_id", *named(label="quality"))
+    return train_classifier(read_table(spark, folder, "documents"), labels)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and how much of its text fits a budget of 512 tokens."""
     return count_tokens(read_table(spark, folder, "documents"), TOKEN_LIMIT)
 
 
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a repeated run of 35, and a digest of the others."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    single_spaced = r"trim(regexp_replace(coalesce(text, ''), r'\s{2,}|[\t-\r]', ' '))"
+    return cleaned.select("document.doc_id", "n_words", "n_removed", *named(kept_sha256=f"sha2({single_spaced}, 256)"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learned quality score, and whether its label was held out from the learning."""
+    scored = score_documents(read_table(spark, folder, "documents"), quality_model(spark, folder), MIN_QUALITY)
+    return scored.select("doc_id", *named(held_out=_HELD_OUT), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, by the Jaccard similarity of five-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"), SHINGLE_WORDS, MIN_JACCARD)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and class among the embeddings of its label."""
+    return similar_vectors(read_table(spark, folder, "embeddings"), MIN_COSINE)
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = cut_documents(read_table(spark, folder, "documents"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
@@ -46,6 +87,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", *digests)
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without the site around it."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distance from the corpus's own language references, and whether it is kept."""
     docs = read_table(spark, folder, "documents")

@@ -158,7 +158,7 @@ class _FrequentWords:
 def _rare_words(frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
     words = split_words(batch["text"])
     rare = np.flatnonzero(frequent.value.numbers_of(words) == _RARE)
-    doc = np.searchsorted(words.bounds, rare, "right") - 1
+    doc = words.text_of(rare)
     return {
         "doc_id": batch["doc_id"].take(doc),
         "key": batch["key"].take(doc),

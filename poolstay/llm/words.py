@@ -32,6 +32,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def text_of(self, chosen: np.ndarray) -> np.ndarray:
+        """The text that each chosen word belongs to."""
+        return np.searchsorted(self.bounds, chosen, "right") - 1
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which takes in eight bytes of all short words at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
