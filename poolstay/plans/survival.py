@@ -157,7 +157,7 @@ def cox_live_rewards(spark: SparkSession, folder: str) -> DataFrame:
 
 def weibull_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     """A Weibull lifetime distribution for every pool, to project retention beyond the observed period."""
-    return _count_lps(parametric.weibull_lifetimes(Inputs(spark, folder).pool_lifetimes(), POOL))
+    return _count_lps(parametric.weibull_lifetimes(Inputs(spark, folder).lazy_lps(), POOL))
 
 
 def short_stayer_mixture(spark: SparkSession, folder: str) -> DataFrame:

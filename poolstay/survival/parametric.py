@@ -1,9 +1,9 @@
 """Parametric lifetime models fitted by maximum likelihood, for any number of groups at once.
 
-The solvers need many passes over a group, so Spark first condenses every group, however large, to
-a bounded set of weighted points (:func:`condense`) on which the likelihood agrees with that of the
-subjects to about ten digits. Lifetimes count as at least one second, since neither model has a
-usable density at zero.
+Every fit ends with Newton steps on the exact counts of each duration, summed by Spark, and stops
+only when the gradient has vanished. To need few of those passes it starts from the maximum on a
+condensed copy of its group (:func:`condense`). Lifetimes count as at least one second, since neither
+model has a usable density at zero.
 """
 
 from __future__ import annotations
@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 
 from poolstay.functions import named
 from poolstay.functions.dates import in_days
-from poolstay.operators.joins import lookup
+from poolstay.operators.joins import lookup, stack
+from poolstay.session import measured
+from poolstay.survival.mixture_likelihood import approach, derivatives, newton_step
 
 _BINS_PER_LOG_UNIT = 512
 _BISECTIONS = 44
+_MAX_NEWTON_STEPS = 100
+_SECONDS_PER_BLOCK = 1 << 17
+_POINTS = "sort_array(collect_list(struct(value, weight, status)))"
 
 
 def weibull_lifetimes(lifetimes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -28,38 +33,44 @@ def weibull_lifetimes(lifetimes: DataFrame, by: Sequence[str]) -> DataFrame:
 
     With ``v = ln(longest stay / t)``, the shape ``k`` is the one root of
     ``sum(exp(-k v) * (1 / k + v - mean v of the exits))``. It lies between 1 and ``1 + ln n`` over
-    that mean and is found by bisection; the scale then follows in closed form.
+    that mean and is bracketed by bisection; the scale then follows in closed form.
     """
     subjects = _subjects(lifetimes, by)
     exit_time = "if(status = 1, seconds, NULL)"
     groups = subjects.groupBy(*by).agg(
         *named(
-            n_subjects="count(*)",
-            n_exits="count_if(status = 1)",
+            n_subjects="sum(weight)",
+            n_exits="sum(status * weight)",
             longest="max(seconds)",
             can_fit=f"min({exit_time}) < max({exit_time})",
         ),
     )
-    points = condense(lookup(subjects, groups, by), [*groups.columns, "status"], "log1p((longest - seconds) / seconds)")
+    log_ratio = "log1p((longest - seconds) / seconds)"
+    points = condense(lookup(subjects, groups, by), [*groups.columns, "status"], log_ratio, "weight")
     samples = points.groupBy(*groups.columns).agg(
         *named(
             points="collect_list(struct(value, weight))",
             exit_mean="try_divide(sum(status * weight * value), n_exits)",
         ),
     )
-
-    def tilted_sum(shape: str, factor: str) -> str:
-        return f"aggregate(points, 0D, (total, p) -> total + p.weight * exp(-{shape} * p.value) * {factor})"
-
+    slope = "aggregate(points, 0D, (sum, p) -> sum + p.weight * exp(-k * p.value) * (1 / k + p.value - exit_mean))"
     half_range = "ln(n_subjects) / 2 / exit_mean"
     root = f"""aggregate(sequence(1, {_BISECTIONS}), 1 / exit_mean + {half_range},
-        (k, step) -> k + signum({tilted_sum("k", "(1 / k + p.value - exit_mean)")}) * {half_range} / pow(2, step))"""
-    scale = f"{in_days('longest')} * pow({tilted_sum('shape', '1')} / n_exits, 1 / shape)"
-    return (
-        samples.select("*", *named(shape=f"if(can_fit, {root}, NULL)"))
-        .select(*by, "n_subjects", "n_exits", "shape", *named(scale_days=f"if(can_fit, {scale}, NULL)"))
-        .select("*", *named(median_days="scale_days * pow(ln(2), 1 / shape)"))
-    )
+        (k, step) -> k + signum({slope}) * {half_range} / pow(2, step))"""
+
+    def improve(fits: DataFrame) -> DataFrame:
+        tilted = lookup(subjects, fits, by).select("*", *named(v=log_ratio, tilt="weight * exp(-shape * v)"))
+        moments = named(total="sum(tilt)", mean="sum(tilt * v) / sum(tilt)", square="sum(tilt * v * v) / sum(tilt)")
+        step = "greatest((1 / shape + mean - exit_mean) / (pow(shape, -2) + square - mean * mean), -shape / 2)"
+        scale = f"{in_days('longest')} * pow(total * exp(-step * mean) / n_exits, 1 / (shape + step))"
+        stepped = tilted.groupBy(*fits.columns).agg(*moments).select("*", *named(step=step))
+        improved = named(shape="shape + step", scale_days=scale, done="abs(step) < 1e-8 * shape")
+        return stepped.select(*groups.columns, "exit_mean", *improved)
+
+    starts = named(shape=f"if(can_fit, {root}, NULL)", scale_days="double(NULL)", done="can_fit IS NOT TRUE")
+    fits = _until_done(samples.select(*groups.columns, "exit_mean", *starts), improve)
+    median = "scale_days * pow(ln(2), 1 / shape)"
+    return fits.select(*by, "n_subjects", "n_exits", "shape", "scale_days", *named(median_days=median))
 
 
 def short_stayer_mixture(
@@ -67,71 +78,84 @@ def short_stayer_mixture(
 ) -> DataFrame:
     """Split each group into short and long stayers, each with exponential lifetimes, without a fixed cut-off.
 
-    Expectation-maximisation starts from equal shares and the two given means. The estimates are
-    null for a group without exits. If the data show only one kind of stayer, or one that never
-    leaves, there is no finite, unique maximum and only ``log_likelihood`` is meaningful.
+    The fit is the maximum that expectation-maximisation approaches from equal shares and the two
+    given means. The estimates are null for a group without exits. If the data show only one kind of
+    stayer, or one that never leaves, there is no finite, unique maximum and only ``log_likelihood``
+    is meaningful.
     """
-    points = condense(_subjects(lifetimes, by), [*by, "status"], in_days("seconds"))
-    samples = points.groupBy(*by).agg(
-        *named(
-            n_subjects="bigint(sum(weight))",
-            n_exits="bigint(sum(status * weight))",
-            points="sort_array(collect_list(struct(value, weight, status)))",
-        ),
-    )
-    estimates = ("short_share", "short_mean_days", "long_mean_days", "log_likelihood")
-    fit = F.arrow_udf(_mixture_solver(short_days, long_days), "array<double>")
-    fitted = samples.withColumn("fit", fit("points"))
-    return fitted.select(
-        *by, "n_subjects", "n_exits", *named(**{name: f"fit[{index}]" for index, name in enumerate(estimates)})
+    origin = -np.log([1, short_days, long_days])
+
+    @F.arrow_udf("array<double>")
+    def start(samples: pa.Array) -> pa.Array:
+        columns = ([column.to_numpy() for column in points.values.flatten()] for points in samples)
+        return pa.array([approach(origin, *own) if own[2].any() else None for own in columns], pa.list_(pa.float64()))
+
+    @F.arrow_udf("array<double>")
+    def evaluate(thetas: pa.Array, blocks: pa.Array) -> pa.Array:
+        columns = ([column.to_numpy() for column in points.values.flatten()] for points in blocks)
+        return pa.array([derivatives(theta.values.to_numpy(), *own) for theta, own in zip(thetas, columns)])
+
+    @F.arrow_udf("array<double>")
+    def step(totals: pa.Array, sizes: pa.Array) -> pa.Array:
+        steps = [newton_step(own.values.to_numpy(), size) for own, size in zip(totals, sizes.to_pylist())]
+        return pa.array(steps, pa.list_(pa.float64()))
+
+    subjects = _subjects(lifetimes, by).select("*", *named(value=in_days("seconds")))
+    blocks = subjects.groupBy(*by, *named(block=f"seconds div {_SECONDS_PER_BLOCK}")).agg(*named(points=_POINTS))
+    group = (*by, "n_subjects", "n_exits")
+
+    def improve(fits: DataFrame) -> DataFrame:
+        parts = lookup(blocks, fits, by).select(*fits.columns, evaluate("theta", "points").alias("part"))
+        sums = ", ".join(f"sum(part[{index}])" for index in range(1 + len(origin) + len(origin) ** 2))
+        summed = parts.groupBy(*fits.columns).agg(*named(totals=f"array({sums})"))
+        moved = "coalesce(zip_with(theta, step, (at, by) -> at + by), theta)"
+        # Along a flat ridge, the gradient is rounding noise and the likelihood no longer rises.
+        done = "step IS NULL OR coalesce(abs(totals[0] - log_likelihood) < 1e-13 * n_subjects, false)"
+        stepped = summed.withColumn("step", step("totals", "n_subjects"))
+        return stepped.select(*group, *named(theta=moved, log_likelihood="totals[0]", done=done))
+
+    samples = condense(subjects, [*by, "status"], "value", "weight").groupBy(*by)
+    sizes = named(n_subjects="bigint(sum(weight))", n_exits="bigint(sum(status * weight))")
+    samples = samples.agg(*sizes, *named(points=_POINTS)).withColumn("theta", start("points"))
+    starts = samples.select(*group, "theta", *named(log_likelihood="double(NULL)", done="n_exits = 0"))
+    estimates = named(
+        short_share="1 / (1 + exp(-theta[0]))",
+        short_mean_days="nullif(exp(-theta[1]), double('inf'))",
+        long_mean_days="nullif(exp(-theta[2]), double('inf'))",
     )
+    return _until_done(starts, improve).select(*group, *estimates, "log_likelihood")
 
 
-def condense(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def condense(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """Replace each group's non-negative values by weighted points: rows ``(*keys, value, weight)``.
 
-    Values within 0.2% of each other share a bin, and two points per bin keep its count, mean and
+    Values within 0.2% of each other share a bin, and two points per bin keep its weight, mean and
     variance. Values that span eleven orders of magnitude thus need at most 26,000 points.
     """
     bins = rows.groupBy(*keys, *named(_bin=f"floor(ln({value}) * {_BINS_PER_LOG_UNIT})"))
-    moments = bins.agg(*named(n="double(count(*))", mean=f"avg({value})", spread=f"stddev_pop({value})"))
+    mean, square = (f"(sum({weight} * pow({value}, {power})) / sum({weight}))" for power in (1, 2))
+    spread = f"if(count(*) = 1, 0, sqrt(greatest({square} - {mean} * {mean}, 0)))"
+    moments = bins.agg(*named(n=f"double(sum({weight}))", mean=mean, spread=spread))
     single = "array(struct(mean AS value, n AS weight))"
     pair = "array(struct(mean - spread AS value, n / 2 AS weight), struct(mean + spread AS value, n / 2 AS weight))"
     return moments.selectExpr(*keys, f"inline(if(spread = 0, {single}, {pair}))")
 
 
 def _subjects(lifetimes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How many subjects of each group have each status and duration."""
     timed = lifetimes.where("duration_seconds IS NOT NULL")
-    return timed.select(*by, "status", *named(seconds="greatest(duration_seconds, 1)"))
-
-
-def _mixture_solver(
-    short_days: float, long_days: float, tolerance: float = 1e-12, max_steps: int = 20_000
-) -> Callable[[pa.Array], pa.Array]:
-    """Build the per-group solver as a closure, so that executors need not have this package installed."""
-
-    def fit(days: np.ndarray, weight: np.ndarray, exited: np.ndarray) -> list[float | None] | None:
-        if not exited.any():
-            return None
-        tallies = np.stack([weight, weight * exited, weight * days])
-        shares, rates = np.array([0.5, 0.5]), np.array([1 / short_days, 1 / long_days])
-        for _ in range(max_steps):
-            short, long = (
-                np.where(exited, np.log(share * rate), np.log(share)) - rate * days
-                for share, rate in zip(shares, rates)
-            )
-            odds = np.exp(long - short)
-            members, exits, exposure = np.einsum("kp,tp->tk", [1 / (1 + odds), 1 / (1 + 1 / odds)], tallies)
-            before = shares, rates
-            shares, rates = members / members.sum(), np.nan_to_num(exits / exposure)
-            if np.allclose((shares, rates), before, rtol=tolerance, atol=1e-18):
-                break
-        estimates = [shares[0], *(1 / rates), (weight * np.logaddexp(short, long)).sum()]
-        return [float(estimate) if np.isfinite(estimate) else None for estimate in estimates]
-
-    def fit_groups(groups: pa.Array) -> pa.Array:
-        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-            fits = [fit(*(column.to_numpy() for column in points.values.flatten())) for points in groups]
-        return pa.array(fits, pa.list_(pa.float64()))
-
-    return fit_groups
+    alike = timed.groupBy(*by, "status", *named(seconds="greatest(duration_seconds, 1)"))
+    return measured(alike.agg(*named(weight="count(*)")))
+
+
+def _until_done(fits: DataFrame, improve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``improve`` to the fits that are not ``done`` until all are."""
+    finished = []
+    for _ in range(_MAX_NEWTON_STEPS):
+        fits = measured(fits)
+        finished.append(fits.where("done"))
+        unfinished = fits.where("done IS NOT TRUE")
+        if unfinished.isEmpty():
+            return stack(finished)
+        fits = improve(unfinished)
+    raise ArithmeticError(f"a lifetime model did not converge in {_MAX_NEWTON_STEPS} steps")

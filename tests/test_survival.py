@@ -5,6 +5,7 @@ import pytest
 
 from poolstay.domain import COHORTS, DAY, POOL, WEEK
 from poolstay.plans import survival
+from poolstay.survival import parametric
 from poolstay.survival.cox import fit_cox
 from poolstay.survival.curves import crossing_times, kaplan_meier
 from poolstay.survival.life_tables import exit_histogram
@@ -184,6 +185,39 @@ def test_mixture_matches_a_fit_by_subject(spark, folder, subjects):
     assert_same_rows(survival.short_stayer_mixture(spark, folder), expected, tolerance=1e-8)
 
 
+def test_mixture_reaches_a_maximum_that_takes_plain_iteration_very_many_steps(spark):
+    quantiles = (np.arange(500) + 0.5) / 500
+    seconds = np.rint(np.outer([-30 * DAY, -40 * DAY], np.log(quantiles))).ravel()
+    (fit,) = short_stayer_mixture(frame(spark, [("a", int(stay), 1) for stay in seconds], LIFETIMES), ["arm"]).collect()
+
+    def likelihood(share, short, long):
+        days = seconds / DAY
+        return np.log(share * np.exp(-days / short) / short + (1 - share) * np.exp(-days / long) / long).sum()
+
+    # A tiny imaginary step gives each slope without rounding error.
+    slopes = [likelihood(*(np.array(fit[3:6]) + 1e-30j * axis)).imag / 1e-30 for axis in np.eye(3)]
+    assert slopes == pytest.approx([0, 0, 0], abs=1e-8)
+    assert fit.log_likelihood == pytest.approx(likelihood(*fit[3:6]), rel=1e-12)
+    # Where 200,000 plain steps arrive.
+    assert (fit.short_share, fit.short_mean_days) == pytest.approx((0.1510, 24.18), rel=2e-3)
+
+
+def test_mixture_without_a_unique_maximum_still_gives_the_likelihood(spark):
+    one_kind = [("one kind", days * DAY, 1) for days in (9, 10, 11)] + [("single", 2 * DAY, 1)]
+    some_never_leave = [("stayers", DAY, 1)] * 3 + [("stayers", 900 * DAY, 0)] * 3
+    fitted = short_stayer_mixture(frame(spark, one_kind + some_never_leave, LIFETIMES), ["arm"])
+    expected = [("one kind", -3 * np.log(10) - 3), ("single", -np.log(2) - 1), ("stayers", 6 * np.log(0.5) - 3)]
+    assert_same_rows(fitted.select("arm", "log_likelihood"), expected, tolerance=1e-8)
+
+
+def test_fits_do_not_depend_on_how_coarse_their_start_is(spark, sample, monkeypatch):
+    monkeypatch.setattr(parametric, "_BINS_PER_LOG_UNIT", 1)
+    subjects = by_sql("subjects", sample).to_pandas()
+    for fit, by_subject in ((weibull_lifetimes, weibull_by_subject), (short_stayer_mixture, mixture_by_subject)):
+        expected = fits(subjects, ["lp_cohort"], by_subject)
+        assert_same_rows(fit(spark.createDataFrame(subjects), ["lp_cohort"]), expected, tolerance=1e-8)
+
+
 def test_mixture_needs_an_exit(spark):
     lifetimes = frame(spark, [("a", 5, 0), ("a", None, 1)], LIFETIMES)
     assert tuples(short_stayer_mixture(lifetimes, ["arm"])) == [("a", 1, 0, None, None, None, None)]
