@@ -19,6 +19,8 @@ from poolstay.operators.intervals import point_join
 # A quarter of the wallets never trains a model. Splitting by wallet keeps all its pools on one side.
 IS_HELD_OUT = "right(owner, 1) IN ('0', '1', '2', '3')"
 
+MAX_ITERATIONS = 2_000
+
 # The tick spacings of the usual fee tiers, widest first.
 _TICK_SPACINGS = (200, 60, 10)
 
@@ -71,7 +73,15 @@ def fit_classifier(examples: DataFrame, label: str) -> LogisticRegressionModel |
     """A lightly regularised logistic regression, or None if there is nothing to learn from."""
     if examples.isEmpty():
         return None
-    return LogisticRegression(labelCol=label, family="binomial", regParam=1e-3).fit(examples)
+    model = LogisticRegression(labelCol=label, family="binomial", regParam=1e-3, maxIter=MAX_ITERATIONS).fit(examples)
+    require_convergence("the classifier", model.summary.totalIterations)
+    return model
+
+
+def require_convergence(name: str, iterations: int) -> None:
+    """Refuse a fit that ended because it had used up its iterations."""
+    if iterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"{name} did not converge in {MAX_ITERATIONS} iterations")
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel | None, name: str) -> DataFrame:

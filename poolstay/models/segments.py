@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from poolstay.domain import DAY, DURING_CAMPAIGN
 from poolstay.functions import named
-from poolstay.models.features import with_features
+from poolstay.models.features import MAX_ITERATIONS, require_convergence, with_features
 from poolstay.session import checkpoint
 
 # Each trait of a wallet, and the scale on which it is clustered.
@@ -52,7 +52,8 @@ def wallet_segments(lps: DataFrame, count: int = 5) -> DataFrame:
     points = with_features(wallets, varying)
     # The starting centres are drawn by position within partitions, so the layout must follow from the data alone.
     arranged = points.repartition(size // _WALLETS_PER_PARTITION + 1, "owner").sortWithinPartitions("owner")
-    model = KMeans(k=count, seed=_SEED, maxIter=100, tol=1e-3, predictionCol="segment").fit(arranged)
+    model = KMeans(k=count, seed=_SEED, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="segment").fit(arranged)
+    require_convergence("k-means", model.summary.numIter)
     return model.transform(points).drop("features")
 
 

@@ -6,60 +6,112 @@ from pyspark.sql import DataFrame
 
 from poolstay.domain import DAY, POOL
 from poolstay.functions import named
+from poolstay.functions.dates import day_number
 from poolstay.models.features import IS_HELD_OUT, PROVIDER_FEATURES, fit_classifier, with_features, with_probability
-from poolstay.operators.joins import lookup
+from poolstay.operators.joins import lookup, with_summary
+from poolstay.operators.series import along
 from poolstay.session import checkpoint, together
 
-KIND = ("range_style", "via_router", "young_pool")
+KIND = ("range_style", "via_router", "pool_kind")
 
 _NARROW_RANGE_STEPS = 32
 _YOUNG_POOL_DAYS = 90
+_CROWDED_POOL_LPS = 20
+_POOL_FEATURES = ("log1p(pool_days)", "log1p(pool_lps)", "pool_churn")
+_UPLIFT_BINS = 500
 
 
 def campaign_uplift_model(profiles: DataFrame, days: int = 30) -> DataFrame:
     """Per kind of provider and pool: by how much entering under live rewards changes the chance of staying.
 
     One classifier learns staying ``days`` days from rewarded entries and another from the rest;
-    ``predicted_uplift`` is the mean difference of their predictions. ``observed_uplift`` is the plain
-    difference in retention among held-out wallets, to check it against. Campaigns are not assigned
-    at random, so both are adjusted only for what ``profiles`` knows.
+    ``predicted_uplift`` is the mean difference of their predictions. Campaigns are not assigned at
+    random, so it is adjusted only for the traits of the provider and of the pool on the eve of entry.
+
+    The other columns check it on held-out wallets. ``observed_uplift`` is their plain difference in
+    retention, with the counts and the standard error behind it. ``qini``, the same in every row, is
+    what aiming rewards by the model gains over aiming at random; within two ``qini_std_error`` of
+    zero, the model has not shown that it can tell kinds apart.
 
     Only entries at least ``days`` days before their pool's last event are used, because among later
     ones only the leavers have a known outcome.
     """
-    profiles = checkpoint(profiles)
-    spans = profiles.groupBy(*POOL).agg(*named(opened="min(first_mint_timestamp)", last_seen="max(exit_timestamp)"))
-    observed = lookup(profiles, spans, POOL, where=f"first_mint_timestamp + {days * DAY} <= last_seen").select(
-        "*",
-        *named(
-            stayed=f"int(duration_seconds >= {days * DAY})",
-            range_style=f"if(range_steps <= {_NARROW_RANGE_STEPS}, 'narrow', 'wide')",
-            young_pool=f"first_mint_timestamp - opened < {_YOUNG_POOL_DAYS * DAY}",
-        ),
+    entries = _with_pool_traits(checkpoint(profiles)).where(f"first_mint_timestamp + {days * DAY} <= last_seen")
+    by_size = f"if(pool_lps < {_CROWDED_POOL_LPS}, 'quiet', 'crowded')"
+    kinds = named(
+        stayed=f"int(duration_seconds >= {days * DAY})",
+        range_style=f"if(range_steps <= {_NARROW_RANGE_STEPS}, 'narrow', 'wide')",
+        pool_kind=f"if(pool_days < {_YOUNG_POOL_DAYS}, 'young', {by_size})",
     )
-    examples = with_features(checkpoint(observed), (*PROVIDER_FEATURES, "young_pool"))
+    examples = with_features(checkpoint(entries.select("*", *kinds)), (*PROVIDER_FEATURES, *_POOL_FEATURES))
     training = examples.where(f"NOT {IS_HELD_OUT}")
-    rewarded, unrewarded = together(
+    rewarded, unrewarded, propensity = together(
         profiles.sparkSession,
         lambda: fit_classifier(training.where("rewards_live"), "stayed"),
         lambda: fit_classifier(training.where("NOT rewards_live"), "stayed"),
+        lambda: fit_classifier(training.select("features", *named(treated="int(rewards_live)")), "treated"),
     )
     scored = with_probability(with_probability(examples, rewarded, "if_rewarded"), unrewarded, "if_unrewarded")
 
     def mean_prediction(column: str, model: object) -> str:
         return f"avg({column})" if model is not None else "double(NULL)"
 
-    def held_out_rate(condition: str) -> str:
-        return f"avg(stayed) FILTER (WHERE {IS_HELD_OUT} AND {condition})"
-
+    arms = [f"FILTER (WHERE {IS_HELD_OUT} AND {arm})" for arm in ("rewards_live", "NOT rewards_live")]
+    # One stay and one exit are added to each arm, so that a few equal outcomes do not look certain.
+    variances = (f"(sum(stayed) {arm} + 1) * (sum(1 - stayed) {arm} + 1D) / pow(count(*) {arm} + 2, 3)" for arm in arms)
     with_rewards, without = mean_prediction("if_rewarded", rewarded), mean_prediction("if_unrewarded", unrewarded)
-    return scored.groupBy(*KIND).agg(
+    cells = scored.groupBy(*KIND).agg(
         *named(
             n_lps="count(*)",
             n_rewarded="count_if(rewards_live)",
             stay_if_rewarded=with_rewards,
             stay_if_unrewarded=without,
             predicted_uplift=f"{with_rewards} - {without}",
-            observed_uplift=f"{held_out_rate('rewards_live')} - {held_out_rate('NOT rewards_live')}",
+            n_held_out_rewarded=f"count(*) {arms[0]}",
+            n_held_out_unrewarded=f"count(*) {arms[1]}",
+            observed_uplift=" - ".join(f"avg(stayed) {arm}" for arm in arms),
+            observed_std_error=f"sqrt({' + '.join(variances)})",
         )
     )
+    return with_summary(cells, _qini(with_probability(scored.where(IS_HELD_OUT), propensity, "chance_rewarded")))
+
+
+def _with_pool_traits(profiles: DataFrame) -> DataFrame:
+    """Add the pool's age, providers and share of leavers on the eve of each entry, and when it was last seen."""
+    changes = profiles.selectExpr(
+        *POOL, "stack(2, first_mint_timestamp, 1, 0, exit_timestamp, 0, status) AS (at, entries, exits)"
+    ).where("at IS NOT NULL")
+    daily = changes.groupBy(*POOL, *named(day=day_number("at")))
+    daily = daily.agg(*named(entries="sum(entries)", exits="sum(exits)", latest="max(at)"))
+    so_far = along(POOL, "day")
+    entered, left = (f"(sum({count}) {so_far} - {count})" for count in ("entries", "exits"))
+    traits = named(
+        pool_days=f"day - min(day) {so_far}",
+        pool_lps=f"greatest({entered} - {left}, 0)",
+        pool_churn=f"({left} + 1) / ({entered} + 2)",
+        last_seen=f"max(latest) OVER (PARTITION BY {', '.join(POOL)})",
+    )
+    dated = profiles.select("*", *named(day=day_number("first_mint_timestamp")))
+    return lookup(dated, daily.select(*POOL, "day", *traits), [*POOL, "day"])
+
+
+def _qini(held_out: DataFrame) -> DataFrame:
+    """The covariance of a doubly robust estimate of each provider's effect with their rank by predicted uplift.
+
+    This is the Qini coefficient as Yadlowsky and others estimate it from observational data
+    ("Evaluating treatment prioritization rules via rank-weighted average treatment effects", 2021).
+    """
+    chance = "least(greatest(chance_rewarded, 0.02), 0.98)"
+    surprise = f"if(rewards_live, (stayed - if_rewarded) / {chance}, (if_unrewarded - stayed) / (1 - {chance}))"
+    effects = held_out.select(*named(uplift="if_rewarded - if_unrewarded", effect=f"uplift + {surprise}"))
+    bins = effects.groupBy(*named(bin=f"round(uplift * {_UPLIFT_BINS})"))
+    ranked = bins.agg(*named(n="count(*)", mean="avg(effect)", variance="var_pop(effect)")).select(
+        "n",
+        "variance",
+        *named(
+            rank="(sum(n) OVER (ORDER BY bin) - n / 2) / sum(n) OVER () - 0.5",
+            excess="mean - sum(n * mean) OVER () / sum(n) OVER ()",
+        ),
+    )
+    spread = "sqrt(sum(n * rank * rank * (variance + excess * excess)))"
+    return ranked.agg(*named(qini="sum(n * rank * excess) / sum(n)", qini_std_error=f"{spread} / sum(n)"))

@@ -5,6 +5,7 @@ import pytest
 
 from poolstay.domain import DAY, LP
 from poolstay.functions import named
+from poolstay.models import features
 from poolstay.models.early_exit import early_exit_model
 from poolstay.models.features import IS_HELD_OUT, entry_profiles
 from poolstay.models.segments import segment_centres, wallet_segments
@@ -51,12 +52,13 @@ def test_neither_held_out_outcomes_nor_later_events_change_a_score(spark, sample
     assert_same_rows(scores(all_left, until_entry, "blind"), scores(lps, inputs.events(), "full"), tolerance=1e-6)
 
 
-def test_uplift_finds_a_planted_effect(spark):
-    """Rewards add 30 points to the retention of wide ranges and nothing to that of narrow ones, which they attract."""
+@pytest.mark.parametrize("points", [30, 0])
+def test_uplift_tells_a_planted_effect_from_none(spark, points):
+    """Rewards add these points to the retention of wide ranges and none to that of the narrow ones they attract."""
     draws = spark.range(60_000).selectExpr(
         "id", "pmod(hash(id, 1), 2) = 0 AS wide", "pmod(hash(id, 2), 100) < if(wide, 30, 70) AS rewards_live"
     )
-    stays = "pmod(hash(id, 3), 100) < CASE WHEN NOT wide THEN 20 WHEN rewards_live THEN 80 ELSE 50 END"
+    stays = f"pmod(hash(id, 3), 100) < CASE WHEN NOT wide THEN 20 WHEN rewards_live THEN {50 + points} ELSE 50 END"
     profiles = draws.select(
         "rewards_live",
         *named(
@@ -64,6 +66,7 @@ def test_uplift_finds_a_planted_effect(spark):
             pool_address="'0xa1'",
             owner="hex(id)",
             duration_seconds=f"if({stays}, 40, 2) * {DAY}",
+            status="0",
             first_mint_timestamp="0L",
             exit_timestamp=f"{40 * DAY}L",
             range_steps="if(wide, 2000D, 4D)",
@@ -74,9 +77,20 @@ def test_uplift_finds_a_planted_effect(spark):
         ),
     )
     kinds = {row.range_style: row for row in campaign_uplift_model(profiles).collect()}
-    for style, effect in (("wide", 0.3), ("narrow", 0.0)):
+    for style, effect in (("wide", points / 100), ("narrow", 0.0)):
         assert kinds[style].predicted_uplift == pytest.approx(effect, abs=0.02)
         assert kinds[style].observed_uplift == pytest.approx(effect, abs=0.04)
+        assert 0.005 < kinds[style].observed_std_error < 0.02
+    # Half of the providers gain, and they rank a quarter above the middle.
+    assert kinds["wide"].qini == pytest.approx(points / 800, abs=3 * kinds["wide"].qini_std_error)
+    assert kinds["wide"].qini_std_error < 0.003
+
+
+def test_a_fit_that_runs_out_of_iterations_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_ITERATIONS", 1)
+    examples = features.with_features(spark.range(50).selectExpr("id", "int(id % 7 < id / 9) AS label"), ["id"])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        features.fit_classifier(examples, "label")
 
 
 def test_uplift_covers_every_provider_with_a_full_month_of_observation(spark, awkward):
