@@ -134,10 +134,10 @@ def _large_groups(rows: DataFrame, keys: Sequence[str]) -> str | None:
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
     slots = min(_SLOTS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SLOTS)
     slot = f"pmod(xxhash64({', '.join(keys)}), {slots})"
-    sizes = dict(rows.groupBy(*named(slot=slot)).count().where(f"count > {limit}").collect())
+    sizes = dict(rows.groupBy(*named(slot=slot)).count().collect())
     # With enough data every slot exceeds the limit; then only those well above the mean hide a large group.
-    twice_the_mean = 2 * sum(sizes.values()) / slots
-    large = [str(number) for number, size in sorted(sizes.items()) if size > twice_the_mean]
+    threshold = max(limit, 2 * sum(sizes.values()) / slots)
+    large = [str(number) for number, size in sorted(sizes.items()) if size > threshold]
     return f"{slot} IN ({', '.join(large)})" if large else None
 
 

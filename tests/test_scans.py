@@ -103,3 +103,15 @@ def test_runs_continue_through_shared_seconds_only(spark):
     rows = frame(spark, [(0, 0, 10), (0, 2, 3), (0, 10, 12), (0, 13, 13), (0, 13, 20)], "key int, a int, b int")
     labelled = label_runs(rows, scans.scan_whole, ["key"], ("a", "b"), "run")
     assert [row[3] for row in tuples(labelled)] == [0, 0, 0, 13, 13]
+
+
+def test_only_a_hot_key_takes_the_long_way_however_many_rows_there_are(spark):
+    def rows_sliced(key):
+        def count_sliced(part, scan):
+            return part.where(str(scan is scans.scan_sliced))
+
+        with large_groups_from(spark, 100):
+            return scans.per_group(spark.range(100_000).select(*named(key=key)), ["key"], count_sliced).count()
+
+    assert rows_sliced("id") == 0
+    assert 30_000 < rows_sliced("greatest(id, 30000)") < 30_200
