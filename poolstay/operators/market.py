@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from poolstay.domain import CHAIN_ORDER, DAY, HOUR, LP, POOL, POSITION
+from poolstay.domain import CHAIN_ORDER, DAY, HOUR, POOL, POSITION
 from poolstay.functions import named, sort_key, wide
 from poolstay.functions.dates import day_number
 from poolstay.functions.prices import MAX_TICK, position_value, spot_price, sqrt_price_at
 from poolstay.operators.intervals import STRETCH_SECONDS, overlap_join
 from poolstay.operators.joins import as_of, lookup, stack
-from poolstay.operators.ledger import holdings, timed_deltas
+from poolstay.operators.ledger import FOREVER, timed_deltas
 from poolstay.operators.scans import Scan, per_group, sum_of
-from poolstay.operators.series import fill_gaps
+from poolstay.operators.series import along, fill_gaps
 from poolstay.operators.staging import POSITION_KEY
 from poolstay.session import checkpoint, measured
 
 POOL_HOUR = (*POOL, "hour_start")
 
+_RANGE = (*POOL, "tick_lower", "tick_upper")
+_LANES = 16
 _HAS_PRICE = "double(sqrt_price_x96) > 0"
 _PRICE = spot_price("sqrt_price_x96")
 _HAS_PLACE = " AND ".join(f"{column} IS NOT NULL" for column in CHAIN_ORDER)
@@ -83,10 +85,10 @@ def lp_events_priced(events: DataFrame, swaps: DataFrame) -> DataFrame:
 def pool_tvl_daily(events: DataFrame, swaps: DataFrame) -> DataFrame:
     """Value locked per pool and day: the open positions at the latest closing price.
 
-    A holding meets its pool's closes a stretch at a time, as one array, and is valued day by day
-    only after the join. The position-days go straight into a partial sum and are never shuffled.
-    Adding and subtracting positions in a running total instead would leave rounding residue of
-    departed whales that dwarfs the remaining value.
+    Value is linear in liquidity, so the open positions of a tick range are first added up, exactly,
+    and each range is valued once a day. A range meets its pool's closes a stretch at a time, as one
+    array, and its days go straight into a partial sum. Because that work comes after the join, where
+    Spark does not see it, a pool's ranges are spread over several lanes.
     """
     closes = _daily_trades(swaps).groupBy(*POOL, "day").agg(*named(close_price="max(turn).price"))
     closes = checkpoint(fill_gaps(closes, POOL, "day").select("*", *named(midnight=f"bigint(day) * {DAY}")))
@@ -94,16 +96,19 @@ def pool_tvl_daily(events: DataFrame, swaps: DataFrame) -> DataFrame:
         *named(first="min(midnight)", last="max(midnight)", closes="collect_list(struct(midnight, close_price))")
     )
     valid = f"-{MAX_TICK} <= tick_lower AND tick_lower < tick_upper AND tick_upper <= {MAX_TICK}"
-    held = per_group(timed_deltas(events, resolution=DAY).where(valid), LP, holdings).select(
-        "*", *named(sqrt_lower=sqrt_price_at("tick_lower"), sqrt_upper=sqrt_price_at("tick_upper"))
+    held = _range_holdings(timed_deltas(events, resolution=DAY).where(valid)).select(
+        "*",
+        *named(sqrt_lower=sqrt_price_at("tick_lower"), sqrt_upper=sqrt_price_at("tick_upper")),
+        *named(lane=f"pmod(hash(tick_lower, tick_upper), {_LANES})"),
     )
+    stretches = stretches.select("*", *named(lane=f"explode(sequence(0, {_LANES - 1}))"))
     value = position_value("liquidity", "sqrt_lower", "sqrt_upper", "close_price")
     locked = (
-        overlap_join(held, ("held_from", "held_to"), stretches, ("first", "last"), POOL)
+        overlap_join(held, ("held_from", "held_to"), stretches, ("first", "last"), [*POOL, "lane"])
         .selectExpr("*", "inline(closes)")
         .where("midnight >= held_from AND midnight <= held_to")
         .groupBy(*POOL, "midnight")
-        .agg(*named(n_open_positions="count(*)", tvl_token1=f"sum({value})"))
+        .agg(*named(n_open_positions="sum(n_open)", tvl_token1=f"sum({value})"))
     )
     return closes.join(locked, [*POOL, "midnight"], "left").selectExpr(
         *POOL,
@@ -156,6 +161,27 @@ def just_in_time_liquidity(events: DataFrame, swaps: DataFrame) -> DataFrame:
     )
 
 
+def _range_holdings(deltas: DataFrame) -> DataFrame:
+    """The spans over which a tick range had ``n_open`` open positions with a constant total ``liquidity``.
+
+    The deltas are by day, so the calendar bounds every window.
+    """
+    daily = deltas.select("*", *named(delta=wide.to_limbs("liquidity_delta"))).groupBy(*POSITION, "event_time")
+    balances = daily.agg(*named(delta=wide.total("delta")))
+    for step in (
+        {"balance": wide.total("delta", along(POSITION, "event_time"))},
+        {"held": f"if({wide.is_positive('balance')}, balance, NULL)"},
+        {"before": f"lag(held) {along(POSITION, 'event_time')}"},
+        {"change": wide.subtract("held", "before"), "opened": "int(held IS NOT NULL) - int(before IS NOT NULL)"},
+    ):
+        balances = balances.select("*", *named(**step))
+    changes = balances.groupBy(*_RANGE, "event_time").agg(*named(change=wide.total("change"), opened="sum(opened)"))
+    so_far = along(_RANGE, "event_time")
+    spans = named(held_from="event_time", held_to=f"coalesce(lead(event_time) {so_far} - 1, {FOREVER})")
+    totals = changes.select(*_RANGE, *spans, *named(n_open=f"sum(opened) {so_far}", total=wide.total("change", so_far)))
+    return totals.where("n_open > 0").select("*", *named(liquidity=wide.to_double("total"))).drop("total")
+
+
 def _daily_trades(swaps: DataFrame) -> DataFrame:
     """Swaps that have a time and a price, with their UTC ``day`` and their ``turn`` within it."""
     priced = swaps.where(f"block_timestamp IS NOT NULL AND {_HAS_PRICE}").select("*", *named(price=_PRICE))
