@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolstay.jobs import analysis, campaigns, daily, decode, history, ingest, maintenance, marts
+from poolstay.jobs import analysis, campaigns, daily, decode, history, ingest, maintenance, marts, publish, routing
 from poolstay.operators.cursors import Pool
+from poolstay.operators.logs import tag_blocks
 from poolstay.plans.catalog import all_queries
 from poolstay.session import build_session
 from poolstay.sources.exports import Exports
@@ -78,6 +79,14 @@ def _sql(run: _Run) -> DataFrame:
     return run.spark.sql(run.options.statement)
 
 
+def _retry(run: _Run) -> DataFrame:
+    return routing.retry_quarantined_logs(run.warehouse, tag_blocks(run.exports.read("raw_blocks")))
+
+
+def _publish(run: _Run) -> DataFrame:
+    return publish.publish_warehouse(run.spark, marts.publish_views(run.warehouse), run.options.to, run.options.jdbc)
+
+
 def _layer_name(text: str) -> tuple[str, str]:
     layer, separator, name = text.partition("=")
     if layer not in LAYERS or not separator:
@@ -129,7 +138,19 @@ def _parser() -> argparse.ArgumentParser:
         lambda run: analysis.survival_report(run.warehouse, run.options.address),
         warehouse,
     ).add_argument("--address", help="only this pool address, on every chain")
-    add_load("refresh", "run everything from ingest to report", daily.full_refresh)
+    add(
+        "refresh",
+        "run everything from ingest to report",
+        lambda run: daily.full_refresh(run.exports, run.warehouse, run.pool, run.options.url),
+        exports,
+        warehouse,
+        pool,
+    ).add_argument("--url", help="load only the campaigns behind this URL")
+    add("failures", "store the rows behind failed checks", lambda run: marts.store_failures(run.warehouse), warehouse)
+    published = add("publish", "publish the marts and staging models as plain Parquet", _publish, warehouse)
+    published.add_argument("--to", required=True, metavar="FOLDER", help="where other tools read them")
+    published.add_argument("--jdbc", metavar="URL", help="also copy both marts to this database")
+    add("retry", "decode quarantined logs whose blocks have arrived", _retry, exports, warehouse)
     add_load("recover", "backfill events whose logs arrived late", maintenance.recover_late_logs)
     add("compact", "remove repeated events", lambda run: maintenance.compact_decoded_events(run.warehouse), warehouse)
     add("sql", "query the staging views and marts", _sql, warehouse).add_argument("statement")

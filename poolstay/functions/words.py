@@ -36,7 +36,8 @@ def address(word: str) -> str:
 
 def unsigned(word: str) -> str:
     """Read hex digits as an unsigned integer in canonical decimal text; no digits mean zero."""
-    return _to_decimal(f"concat('0x0', {word})")
+    wide = _to_decimal(f"concat('0x0', {word})")
+    return f"if(startswith({word}, repeat('0', {WORD_LENGTH - 16})), conv(substr({word}, -16), 16, 10), {wide})"
 
 
 def signed(word: str) -> str:

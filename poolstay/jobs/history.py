@@ -8,9 +8,11 @@ from functools import partial
 from poolstay.domain import POOL
 from poolstay.events import STAGED_EVENTS
 from poolstay.jobs.ingest import land
+from poolstay.jobs.routing import index_imported_events
 from poolstay.operators.cursors import FETCH, fetchable_pools, up_to_cursor
 from poolstay.operators.joins import lookup
-from poolstay.session import together
+from poolstay.operators.logs import normalise_logs, tag_blocks, tag_logs
+from poolstay.session import measured, together
 from poolstay.sources.exports import Exports
 from poolstay.sources.warehouse import Warehouse
 
@@ -29,13 +31,17 @@ def take_over(exports: Exports, warehouse: Warehouse, tables: Sequence[str] = HI
 
 def import_tables(exports: Exports, warehouse: Warehouse, tables: Sequence[str] = HISTORY_TABLES) -> None:
     """Copy exported cursors, campaigns or decoded events as they are. A table that already exists is left alone."""
-    targets = {
-        "block_cursors": warehouse.cursors,
-        "raw_campaigns": warehouse.campaigns,
-        **{layout.table: warehouse.events(layout) for layout in STAGED_EVENTS},
-    }
-    missing = [name for name in tables if not targets[name].exists()]
-    together(warehouse.spark, *(partial(targets[name].replace, exports.read(name)) for name in missing))
+    layouts = {layout.table: layout for layout in STAGED_EVENTS}
+    targets = {"block_cursors": warehouse.cursors, "raw_campaigns": warehouse.campaigns}
+    targets |= {name: warehouse.events(layout) for name, layout in layouts.items()}
+
+    def copy(name: str) -> None:
+        if not targets[name].exists():
+            targets[name].replace(exports.read(name))
+        if name in layouts:
+            index_imported_events(warehouse, layouts[name])
+
+    together(warehouse.spark, *(partial(copy, name) for name in tables))
 
 
 def import_fetched_logs(exports: Exports, warehouse: Warehouse) -> None:
@@ -45,4 +51,5 @@ def import_fetched_logs(exports: Exports, warehouse: Warehouse) -> None:
     """
     pools = fetchable_pools(exports.read("tracked_pools"), exports.read("chain_heads"))
     cursors = lookup(exports.read("block_cursors"), pools, POOL, "left_semi")
-    land(exports, warehouse, partial(up_to_cursor, cursors=cursors, job=FETCH))
+    fetched = up_to_cursor(tag_logs(exports.read("raw_logs")), cursors, FETCH)
+    land(warehouse, measured(normalise_logs(fetched)), tag_blocks(exports.read("raw_blocks")))

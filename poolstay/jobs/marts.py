@@ -7,13 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from poolstay.domain import LP, POOL, POSITION
 from poolstay.events import BURN, MINT, SWAP
 from poolstay.functions import literal, named
-from poolstay.operators import lifetimes, quality, retention, staging
+from poolstay.jobs.lp_mart import LpMart
+from poolstay.operators import quality, retention, staging
 from poolstay.operators.joins import stack
-from poolstay.session import checkpoint
-from poolstay.sources.tables import KeyedTable
 from poolstay.sources.warehouse import ANALYSIS, MARTS, STAGING, STATE, Warehouse
 
 
@@ -55,7 +53,7 @@ def build_warehouse(warehouse: Warehouse, raw: RawTables | None = None) -> DataF
     one row per relation that describes it as read back.
     """
     views = _publish(warehouse, STAGING, (raw or RawTables.stored_in(warehouse)).staged())
-    lps = warehouse.lp_positions.replace(lifetimes.lp_positions(views["stage_lp_events"], views["stage_campaigns"]))
+    lps = LpMart(warehouse).rebuild(views["stage_lp_events"], views["stage_campaigns"])
     kpis = warehouse.campaign_retention.replace(retention.campaign_retention(lps))
     tables = _publish(warehouse, MARTS, {"lp_positions": lps, "campaign_retention": kpis})
     return stack(
@@ -83,59 +81,20 @@ def run_checks(warehouse: Warehouse, models: Mapping[str, DataFrame] | None = No
     return CheckOutcome(passed=report.where("NOT passed").count() == 0, report=report)
 
 
-def position_state(warehouse: Warehouse) -> KeyedTable:
-    """Per-position totals, from which the LP mart can be updated without reading past events again."""
-    return warehouse.keyed_table(STATE, "position_totals", lifetimes.POSITION_TOTALS_SCHEMA, POSITION)
+def store_failures(warehouse: Warehouse, models: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Like :func:`run_checks`, but store and return the row or value behind every failure."""
+    failures = quality.quality_failures(models or publish_views(warehouse))
+    return warehouse.table(ANALYSIS, "quality_failures").replace(failures)
 
 
 def start_lp_mart(warehouse: Warehouse, events: DataFrame, campaigns: DataFrame) -> None:
-    """Store the LP mart of a staged ledger, along with the totals that later merges add to."""
-    positions = position_state(warehouse).replace(lifetimes.position_totals(events))
-    warehouse.lp_positions.replace(lifetimes.lp_positions_from_totals(positions, campaigns))
+    """Store the LP mart of a history that later batches do not overlap, so that all their events are added to it."""
+    LpMart(warehouse).rebuild(events, campaigns, remember_events=False)
 
 
 def merge_lp_positions(warehouse: Warehouse, batch: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Merge a batch of staged events into a mart begun by :func:`start_lp_mart` and return the changed rows.
-
-    A batch is recognised by its content, so delivering it again changes nothing.
-    """
-    state = position_state(warehouse)
-    if not state.exists():
-        raise FileNotFoundError(f"no position totals at {state.path}; call start_lp_mart first")
-    batch = checkpoint(batch)
-    size, checksum = batch.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(20, 0)))").first()
-    tag = f"rows{size}-sum{checksum or 0}"
-    added = lifetimes.position_totals(batch)
-    totals = lifetimes.add_position_totals(added.unionByName(state.matching(batch.select(*POSITION))))
-    return refresh_lp_mart(warehouse, totals, campaigns, tag)
-
-
-def refresh_lp_mart(warehouse: Warehouse, changed_positions: DataFrame, campaigns: DataFrame, tag: str) -> DataFrame:
-    """Store new totals of some positions, upsert the mart rows that change as a result, and return those rows.
-
-    Every provider of a touched pool is looked at again, because anyone's event moves the pool's
-    horizon and with it the censoring time of all who are active. Each write carries ``tag``, so a
-    restart finishes the remaining writes and repeats none.
-    """
-    state, mart = position_state(warehouse), warehouse.lp_positions
-    pools = state.upsert(changed_positions, tag).select(*POOL)
-    fresh = lifetimes.lp_positions_from_totals(checkpoint(state.matching(pools)), campaigns)
-    row = f"struct({', '.join(fresh.columns)})"
-    stored = mart.matching(pools).select(*LP, *named(old=row))
-    changed = fresh.join(stored, list(LP), "left").where(f"NOT old <=> {row}")
-    changes = warehouse.table(MARTS, "lp_position_changes").append(
-        changed.select(
-            *fresh.columns,
-            *named(
-                change_type="if(old IS NULL, 'insert', 'update')",
-                old_status="old.status",
-                old_duration_seconds="old.duration_seconds",
-            ),
-        ),
-        tag,
-    )
-    mart.upsert(changes, tag)
-    return changes
+    """Merge a batch of staged events into the built LP mart and return the changed rows; see :meth:`LpMart.merge`."""
+    return LpMart(warehouse).merge(batch, campaigns)
 
 
 def _publish(warehouse: Warehouse, layer: str, models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

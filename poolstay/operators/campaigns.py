@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from poolstay.functions import named
 from poolstay.operators.joins import lookup
-from poolstay.sources.schemas import CAMPAIGN_RESPONSE
+from poolstay.sources.schemas import CAMPAIGN_RESPONSE, DAILY_REWARD
 
 # The next bare number of a JSON text, after all that precedes it with strings skipped whole.
 _NEXT_JSON_NUMBER = r"""(?x)
@@ -27,7 +27,9 @@ def flatten_campaigns(responses: DataFrame) -> DataFrame:
     """
     is_list = "is_one_value AND envelope.read_to_end AND forall(envelope.items, item -> item IS NOT NULL)"
     listed = _parse_bodies(responses).selectExpr("*", f"posexplode(if({is_list}, envelope.items, NULL)) AS (pos, item)")
-    reward = "get(item.dailyRewardsBreakdown, 0)"
+    # The entry is parsed by itself, so that a malformed later one cannot take it along.
+    first = "get(item.dailyRewardsBreakdown, 0)"
+    reward = f"from_json(if(startswith({first}, '{{'), {first}, NULL), '{DAILY_REWARD}')"
     return listed.selectExpr(
         "response_id",
         "fetched_at",

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from poolstay.domain import LOG, POOL
 from poolstay.events import STORED_EVENTS, EventLayout
-from poolstay.functions import named, words
+from poolstay.functions import literal, named, words
 from poolstay.functions.parsing import as_long
-from poolstay.operators.logs import EVENT_NAME, with_block_time
+from poolstay.operators.cursors import Pool, only
+from poolstay.operators.logs import EVENT_NAME, once_by_block, with_block_time
 
 NO_BLOCK_TIME = "no_block_time"
 BAD_TOPIC = "bad_topic"
@@ -17,14 +18,22 @@ BAD_DATA = "bad_data"
 _PLACE = (*POOL, "block_height", "transaction_hash", "transaction_index", "log_index")
 
 
-def decode_events(logs: DataFrame, blocks: DataFrame, layout: EventLayout) -> DataFrame:
+def decode_events(
+    logs: DataFrame, blocks: DataFrame, layout: EventLayout, pool: Pool | None = None, heights: range | None = None
+) -> DataFrame:
     """Decode every distinct, well-formed and timed log of one event type into text columns.
 
-    Decoding comes first, so the shuffles that drop repeats and add times carry short numbers
-    instead of padded hex.
+    Decoding comes first, so the one shuffle that drops repeats and adds times carries short numbers
+    instead of padded hex. Spark moves no later filter past the decoding of wide numbers, so name the
+    ``pool`` and the block ``heights`` here if only those are wanted.
     """
+    logs = only(logs, pool)
+    if heights is not None:
+        logs = logs.where(f"block_height >= {heights.start} AND block_height < {heights.stop}")
+    if pool is not None:
+        blocks = blocks.where(f"chain_name = {literal(pool.chain_name)}")
     well_formed = logs.where(f"topic0 = '{layout.signature}' AND {_has_topics(layout)} AND {_has_payload(layout)}")
-    decoded = _read_fields(well_formed, layout, *_PLACE).distinct()
+    decoded = once_by_block(_read_fields(well_formed, layout, *_PLACE))
     return _as_event_rows(with_block_time(decoded, blocks), layout)
 
 

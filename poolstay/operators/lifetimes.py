@@ -23,11 +23,6 @@ def lp_positions(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     return assign_cohorts(lp_lifetimes(events), campaigns)
 
 
-def lp_positions_from_totals(positions: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The LP mart of the pools whose complete :func:`position_totals` are given."""
-    return assign_cohorts(censor(assemble_lps(positions, pool_horizons(positions, "last_event_timestamp"))), campaigns)
-
-
 def lp_lifetimes(events: DataFrame) -> DataFrame:
     """One lifetime per provider and pool. Leaving and returning is one lifetime, gap included."""
     return censor(assemble_lps(position_totals(events), pool_horizons(events)))

@@ -8,7 +8,6 @@ from poolstay.domain import BLOCK, CHAIN_ORDER, POOL
 from poolstay.events import SIGNATURES
 from poolstay.functions import named
 from poolstay.functions.parsing import as_long, none_to_null
-from poolstay.operators.joins import lookup
 from poolstay.operators.scans import Scan, per_group, sum_of
 from poolstay.sources.schemas import LOG_COLUMNS
 
@@ -32,7 +31,12 @@ def restore_nulls(logs: DataFrame) -> DataFrame:
 
 def normalise_logs(logs: DataFrame) -> DataFrame:
     """Tagged logs as the raw layer keeps them: each once, as text, with real nulls."""
-    return restore_nulls(logs).distinct()
+    return once_by_block(restore_nulls(logs))
+
+
+def once_by_block(logs: DataFrame) -> DataFrame:
+    """Drop repeated rows in a shuffle by block, which a join with the blocks then reuses. A block's size is bounded."""
+    return logs.repartition(*BLOCK).distinct()
 
 
 def tag_blocks(exported: DataFrame) -> DataFrame:
@@ -48,13 +52,14 @@ def block_times(blocks: DataFrame) -> DataFrame:
 
 def blocks_of(logs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The blocks that ``logs`` lie in, as the raw layer keeps them: each once, as decimal text."""
-    needed = block_times(blocks).join(logs.select(*BLOCK).distinct(), list(BLOCK), "left_semi")
+    needed = block_times(blocks.join(logs.select(*BLOCK).distinct(), list(BLOCK), "left_semi"))
     return needed.selectExpr("string(block_height) AS number", "string(block_timestamp) AS `timestamp`", *BLOCK)
 
 
 def with_block_time(logs: DataFrame, blocks: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``block_timestamp``. Repeated block rows never multiply a log; ``how="left"`` keeps untimed logs."""
-    return lookup(logs, block_times(blocks).where("block_timestamp IS NOT NULL"), BLOCK, how)
+    timed = logs.join(block_times(blocks).where("block_timestamp IS NOT NULL"), list(BLOCK), how)
+    return timed.select(*logs.columns, *timed.columns[len(logs.columns) :])
 
 
 def log_places(logs: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def log_places(logs: DataFrame) -> DataFrame:
 
 def attach_block_time(logs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The place and time of every distinct log whose block has a time."""
-    return with_block_time(log_places(logs).distinct(), blocks).withColumnRenamed("block_height", "block_number")
+    return with_block_time(once_by_block(log_places(logs)), blocks).withColumnRenamed("block_height", "block_number")
 
 
 def chain_order(logs: DataFrame) -> DataFrame:

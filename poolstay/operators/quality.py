@@ -16,6 +16,17 @@ from poolstay.operators.joins import lookup, stack
 # What identifies an event in a decoded table; the index may be written in decimal or in hex.
 EVENT_KEY = ("chain_name", "transaction_hash", as_long("log_index"))
 
+# The columns, with their types, by which a failing row is found in the models that have them.
+_LOCATORS = {
+    "chain_name": "string",
+    "pool_address": "string",
+    "owner": "string",
+    "campaign_id": "string",
+    "block_number": "bigint",
+    "transaction_hash": "string",
+    "log_index": "bigint",
+}
+
 
 @dataclass(frozen=True)
 class Checks:
@@ -85,6 +96,30 @@ def quality_report(models: Mapping[str, DataFrame], checks: Mapping[str, Checks]
     return results.select("*", *named(passed="n_failures = 0"))
 
 
+def quality_failures(models: Mapping[str, DataFrame], checks: Mapping[str, Checks] = MODEL_CHECKS) -> DataFrame:
+    """One row per failure that :func:`quality_report` counts, with the columns by which to find it.
+
+    A failure is a row with a null, or a ``failing_value`` that ``n_rows`` rows hold.
+    """
+
+    def located(model: str, check: str, failures: DataFrame, **known: str) -> DataFrame:
+        locators = {name: name if name in failures.columns else f"{kind}(NULL)" for name, kind in _LOCATORS.items()}
+        columns = {"model": literal(model), "check_name": literal(check), "column_name": "column_name", **locators}
+        return failures.select(*named(**columns | known))
+
+    def of_model(model: str, rows: DataFrame, own: Checks) -> Iterator[DataFrame]:
+        if own.not_null:
+            incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in own.not_null))
+            failures = null_rows(incomplete, own.not_null)
+            yield located(model, "not_null", failures, failing_value="string(NULL)", n_rows="1L")
+        for check, find in (("unique", repeated_values), ("accepted_values", unaccepted_values)):
+            for column, setting in getattr(own, check).items():
+                value = {"column_name": literal(column), "failing_value": f"string({column})", "n_rows": "n_rows"}
+                yield located(model, check, find(rows, column, setting), **value)
+
+    return stack(failures for model, rows in models.items() for failures in of_model(model, rows, checks[model]))
+
+
 def repeated_events(events: DataFrame) -> DataFrame:
     """The keys that a decoded table holds more than once; ``n_variants`` is 1 for plain replays.
 

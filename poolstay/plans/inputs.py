@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from poolstay.domain import POOL
 from poolstay.jobs.history import import_tables
 from poolstay.jobs.marts import RawTables
-from poolstay.operators import campaigns, incentives, lifetimes, staging
+from poolstay.operators import campaigns, incentives, lifetimes, retention, staging
 from poolstay.operators.logs import tag_blocks, tag_logs
 from poolstay.session import checkpoint, measured, together
 from poolstay.sources.exports import Exports
@@ -50,6 +50,12 @@ class Inputs(Exports):
         """Like :meth:`lps`, with only each provider's pool, cohort, status and length of stay."""
         return checkpoint(self.lazy_lps().select(*POOL, "lp_cohort", "status", "duration_seconds"))
 
+    def models(self) -> dict[str, DataFrame]:
+        """The three staging models and the two marts, by name."""
+        lps = self.lps()
+        marts = {"lp_positions": lps, "campaign_retention": retention.campaign_retention(lps)}
+        return self.raw_tables().staged() | marts
+
     def periods(self) -> DataFrame:
         """The incentive periods, computed once."""
         return measured(incentives.incentive_periods(self.campaigns(), self.resolved_pools()))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolstay.domain import LP
 from poolstay.events import BURN, MINT
-from poolstay.jobs import analysis, marts
+from poolstay.functions import named
+from poolstay.jobs import analysis, marts, publish
 from poolstay.operators import lifetimes, retention, staging
 from poolstay.operators.cursors import DECODE, after_cursor
 from poolstay.operators.decoding import decode_events
 from poolstay.plans.inputs import Inputs, scratch_warehouse
+from poolstay.session import scratch_path
 
 
 def lp_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +33,11 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return marts.build_warehouse(warehouse, inputs.raw_tables())
 
 
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staging models and both marts as plain Parquet, and list their columns as a reader finds them."""
+    return publish.publish_warehouse(spark, Inputs(spark, folder).models(), scratch_path(spark, "published"))
+
+
 def merge_lp_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the Mints and Burns above the decode cursors into a stored LP mart; return the rows that changed."""
     inputs, warehouse = scratch_warehouse(spark, folder)
@@ -50,17 +57,19 @@ def load_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many positions each owner has had in a pool, and how many still hold liquidity."""
-    return _lp_totals(spark, folder).select(*LP, "total_positions", "active_positions")
+    totals = lifetimes.lp_totals(lifetimes.position_totals(Inputs(spark, folder).events()))
+    return totals.select(*LP, "total_positions", "active_positions")
 
 
 def first_mints(spark: SparkSession, folder: str) -> DataFrame:
     """When each owner first added liquidity to a pool."""
-    return _lp_totals(spark, folder).where("has_mint").select(*LP, "first_mint_timestamp")
+    mints = staging.stage_mints(Inputs(spark, folder).read(MINT.table))
+    return mints.groupBy(*LP).agg(*named(first_mint_timestamp="min(block_timestamp)"))
 
 
 def last_events(spark: SparkSession, folder: str) -> DataFrame:
     """When each owner last changed their liquidity in a pool."""
-    return _lp_totals(spark, folder).select(*LP, "last_event_timestamp")
+    return Inputs(spark, folder).events().groupBy(*LP).agg(*named(last_event_timestamp="max(block_timestamp)"))
 
 
 def pool_horizons(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +94,9 @@ def lp_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each owner's first Mint fell before, during or after the campaigns."""
-    return lifetimes.assign_cohorts(first_mints(spark, folder), Inputs(spark, folder).campaigns())
+    """Whether each provider's first Mint fell before, during or after the campaigns."""
+    providers = first_mints(spark, folder).where("owner IS NOT NULL")
+    return lifetimes.assign_cohorts(providers, Inputs(spark, folder).campaigns())
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +107,3 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def median_hold(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median stay of the providers who have left, per pool and cohort."""
     return retention.cohort_retention(Inputs(spark, folder).pool_lifetimes(), horizon_days=()).drop("n_lps")
-
-
-def _lp_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return lifetimes.lp_totals(lifetimes.position_totals(Inputs(spark, folder).events()))

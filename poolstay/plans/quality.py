@@ -12,16 +12,19 @@ from poolstay.jobs.history import EVENT_TABLES
 from poolstay.operators import quality
 from poolstay.operators.joins import stack
 from poolstay.operators.logs import restore_nulls
-from poolstay.operators.retention import campaign_retention
 from poolstay.plans.inputs import Inputs, scratch_warehouse
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of all 28 declared checks on the staging views and the marts."""
     inputs, warehouse = scratch_warehouse(spark, folder)
-    lps = inputs.lps()
-    models = {**inputs.raw_tables().staged(), "lp_positions": lps, "campaign_retention": campaign_retention(lps)}
-    return marts.run_checks(warehouse, models).report
+    return marts.run_checks(warehouse, inputs.models()).report
+
+
+def quality_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and list the row or value behind every failure of the 28 declared checks."""
+    inputs, warehouse = scratch_warehouse(spark, folder)
+    return marts.store_failures(warehouse, inputs.models())
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

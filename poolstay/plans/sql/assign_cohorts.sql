@@ -7,3 +7,4 @@ SELECT *,
         ELSE 'post_campaign'
     END AS lp_cohort
 FROM first_mints
+WHERE owner IS NOT NULL

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +22,16 @@ class Exports:
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
+    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def substituting(self, **tables: DataFrame) -> Self:
+        """The same exports with other rows in place of some tables, such as a shorter list of pools."""
+        return replace(self, substitutes={**self.substitutes, **tables})
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
+        if name in self.substitutes:
+            return self.substitutes[name]
         return self.spark.read.schema(schemas.EXPORTS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:

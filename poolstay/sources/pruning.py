@@ -1,33 +1,76 @@
-"""Reading only the part of a long history that a batch can touch."""
+"""Dividing a long table into buckets, so that a batch reads only the part that it can touch."""
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from poolstay.functions import literal, named
-from poolstay.sources.tables import Selection
+from poolstay.domain import DAY
+from poolstay.functions import named
 
-_MAX_PRUNED_CHAINS = 256
+# These fix where stored rows lie, so they cannot change during the life of a warehouse.
+BLOCKS_PER_BUCKET = 1 << 23
+_SECONDS_PER_BUCKET = 64 * DAY
+_RANGE_BUCKETS = 4096
+_KEY_BUCKET_BITS = 3
+_SLICES_PER_BUCKET = 64
 
 
-def near(batch: DataFrame, column: str = "block_height") -> Selection:
-    """Select the rows that lie in the batch's range of a numeric column, chain by chain.
+@dataclass(frozen=True)
+class Reach:
+    """The ``buckets`` that a batch touches, and ranges that cover its positions."""
 
-    The ranges are measured on first use and become literals, so the scan of a table sorted by chain
-    and that column skips the rest. A batch with implausibly many chains selects all rows instead.
+    buckets: Sequence[int]
+    ranges: Sequence[tuple[int, int]]
+
+    def covers(self, position: str) -> str:
+        """A predicate of literals, which a Parquet scan can skip pages by."""
+        return " OR ".join(f"{position} >= {low}L AND {position} <= {high}L" for low, high in self.ranges) or "false"
+
+
+@dataclass(frozen=True)
+class Bucketing:
+    """Rows lie at a numeric ``position`` along a numbered ``track``; a bucket is ``span`` positions of a track.
+
+    Bucket numbers wrap around, so there is a fixed number of them whatever the rows hold.
     """
 
-    @cache
-    def in_range() -> str:
-        extents = batch.groupBy("chain_name").agg(*named(low=f"min({column})", high=f"max({column})"))
-        ranges = extents.dropna().take(_MAX_PRUNED_CHAINS + 1)
-        if len(ranges) > _MAX_PRUNED_CHAINS:
-            return "true"
-        cases = (
-            f"chain_name = {literal(chain)} AND {column} >= {low} AND {column} <= {high}" for chain, low, high in ranges
-        )
-        return " OR ".join(cases) or "false"
-
-    return lambda rows: rows.where(in_range())
+    position: str
+    span: int
+    track: str = "0"
+
+    @property
+    def bucket(self) -> str:
+        return f"coalesce(pmod({self.track} + ({self.position}) div {self.span}, {_RANGE_BUCKETS}), -1)"
+
+    def reach(self, batch: DataFrame, last: str | None = None) -> Reach:
+        """Where the rows of a batch lie. With ``last``, each stands for its bucket's positions up to that one.
+
+        Ranges are measured per slice of a bucket, so a single late row adds only its own surroundings.
+        """
+        width = self.span // _SLICES_PER_BUCKET
+        slices = named(bucket=self.bucket, slice=f"pmod(({self.position}) div {width}, {_SLICES_PER_BUCKET})")
+        extents = batch.groupBy(*slices).agg(*named(low=f"min({self.position})", high=f"max({last or self.position})"))
+        rows, ranges = extents.dropna().collect(), []
+        for low, high in sorted((row.low, row.high) for row in rows):
+            if ranges and low <= ranges[-1][1] + width:
+                low, high = ranges[-1][0], max(high, ranges.pop()[1])
+            ranges.append((low, high))
+        return Reach(sorted({row.bucket for row in rows}), ranges)
+
+
+def by_block(height: str = "block_height") -> Bucketing:
+    """Buckets of consecutive blocks of one chain."""
+    return Bucketing(height, BLOCKS_PER_BUCKET, track="crc32(chain_name)")
+
+
+def by_time(seconds: str) -> Bucketing:
+    """Buckets of consecutive days of one chain."""
+    return Bucketing(seconds, _SECONDS_PER_BUCKET, track="crc32(chain_name)")
+
+
+def by_key(*key: str) -> Bucketing:
+    """Buckets of the hash of a key."""
+    return Bucketing(f"shiftrightunsigned(xxhash64({', '.join(key)}), 32)", 1 << 32 - _KEY_BUCKET_BITS)

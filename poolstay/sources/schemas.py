@@ -3,7 +3,7 @@
 Chain data stays text until staging, because its amounts fit no numeric type.
 """
 
-from poolstay.events import BURN, MINT, SWAP
+from poolstay.events import BURN, COLLECT, MINT, SWAP
 
 
 def text_columns(*names: str) -> str:
@@ -38,7 +38,7 @@ CAMPAIGN_COLUMNS = (
 
 LOGS = text_columns(*LOG_COLUMNS)
 BLOCKS = text_columns("number", "timestamp", "chain_name")
-# block_height is the block's number as a number, so that block ranges can prune Parquet row groups.
+# block_height is the block's number as a number.
 LANDED_LOGS = f"{LOGS}, pool_address string, block_height bigint"
 LANDED_BLOCKS = f"{BLOCKS}, block_height bigint"
 REJECTED_LOGS = f"{LANDED_LOGS}, reason string"
@@ -55,8 +55,9 @@ LP_POSITIONS = """
 CAMPAIGN_RESPONSE = """array<struct<
     id: string, startTimestamp: string, endTimestamp: string, amount: string,
     params: struct<symbolRewardToken: string, decimalsRewardToken: string>,
-    dailyRewardsBreakdown: array<struct<value: string, token: struct<symbol: string>>>
+    dailyRewardsBreakdown: array<string>
 >>"""
+DAILY_REWARD = "value string, token struct<symbol: string>"
 
 EXPORTS = {
     "raw_logs": LOGS,
@@ -64,6 +65,10 @@ EXPORTS = {
     "lp_mint_events": text_columns(*MINT.columns),
     "lp_burn_events": text_columns(*BURN.columns),
     "lp_swap_events": text_columns(*SWAP.columns),
+    "lp_collect_events": text_columns(*COLLECT.columns),
+    "pool_tokens": """chain_name string, pool_address string,
+        token0 string, symbol0 string, decimals0 int, token1 string, symbol1 string, decimals1 int""",
+    "token_prices": "chain_name string, token_address string, quote_timestamp bigint, price_usd double",
     "raw_campaigns": CAMPAIGNS,
     "campaign_payloads": "response_id bigint, opportunity_id string, fetched_at timestamp, body string",
     "opportunities": "chain_name string, type string, explorer_address string, id string, pos int",

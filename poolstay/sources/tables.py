@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolstay.functions import named
 from poolstay.operators.joins import lookup
+from poolstay.session import locate
+from poolstay.sources.pruning import Bucketing, Reach
 
 Selection = Callable[[DataFrame], DataFrame]
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 _INCREMENT = "increment"
-# The number of the write that a row came from, which its folder's name starts with.
-_WRITE_NUMBER = "int(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
 
 
 @dataclass(frozen=True, order=True)
@@ -42,39 +42,35 @@ class _Write:
 class Table:
     """A table that is appended to or replaced whole.
 
-    With a declared ``schema`` a missing table reads as empty. Each file is sorted by ``sort_by``, so
-    that Parquet's statistics let filters on those columns skip most of it.
+    With a declared ``schema`` a missing table reads as empty. With ``bucketing`` as well, each write
+    is partitioned by bucket and sorted by position, so that a read can leave most of it unopened.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
-    sort_by: Sequence[str] = ()
+    bucketing: Bucketing | None = None
 
     def exists(self) -> bool:
         """Tell whether any write, even of no rows, has been completed."""
         return bool(self._writes())
 
-    def has(self, tag: str) -> bool:
-        """Tell whether a write with this tag has been completed."""
-        return any(write.tag == tag for write in self._writes())
+    def tags(self) -> list[str]:
+        """The tags of the completed writes, oldest first."""
+        return [write.tag for write in self._writes() if write.tag]
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now."""
-        return self._load(self._live())
+    def read(self, near: Reach | None = None) -> DataFrame:
+        """The table's rows as of now, or only those within a batch's reach."""
+        return self._load(self._live(), near)
 
-    def search(self, select: Selection) -> DataFrame:
-        """Return ``select(self.read())`` for a row filter that matches in few of the table's writes.
+    def written(self, tag: str) -> DataFrame:
+        """The rows of the write with this tag."""
+        return self._load([write for write in self._writes() if write.tag == tag])
 
-        A first pass reads only the columns that the filter needs and finds those writes, so the
-        wide columns of all the others are never opened.
-        """
-        writes = self._live()
-        if len(writes) > 1:
-            located = self._load(writes).select("*", *named(_write=_WRITE_NUMBER))
-            found = {number for (number,) in select(located).select("_write").distinct().collect()}
-            writes = [write for write in writes if write.number in found]
-        return select(self._load(writes))
+    def create(self) -> None:
+        """Make a table with a declared schema exist, if it does not yet."""
+        if not self.exists():
+            self._commit(self._next_write([], _SNAPSHOT, ""))
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the table's only rows and return them as stored."""
@@ -85,19 +81,16 @@ class Table:
         return self._write(self._conform(rows), _INCREMENT, tag)
 
     def insert_missing(
-        self, rows: DataFrame, key: Sequence[str], among: Selection | None = None, tag: str = ""
+        self, rows: DataFrame, key: Sequence[str], near: Reach | None = None, tag: str = ""
     ) -> DataFrame:
         """Append the rows whose key the table lacks and return them as stored.
 
-        ``key`` lists SQL expressions; a key with a null part matches nothing. ``among`` names the
-        only stored rows that could match, which spares a join with the whole history.
+        ``key`` lists SQL expressions; a key with a null part matches nothing. ``near`` says where
+        a matching row would lie, which spares a join with the whole history.
         """
-        if self.exists():
-            stored = self.search(among) if among else self.read()
-            parts = {f"_key{index}": part for index, part in enumerate(key)}
-            known = stored.select(*named(**parts)).distinct()
-            rows = rows.select("*", *named(**parts)).join(known, list(parts), "left_anti").drop(*parts)
-        return self.append(rows, tag)
+        parts = {f"_key{index}": part for index, part in enumerate(key)}
+        known = self.read(near).select(*named(**parts)).distinct()
+        return self.append(rows.select("*", *named(**parts)).join(known, list(parts), "left_anti").drop(*parts), tag)
 
     def superseded(self) -> list[str]:
         """Folders that a later replacement has made obsolete. They can go once no query reads them."""
@@ -111,20 +104,34 @@ class Table:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
         earlier = self._writes()
-        path = next((write.path for write in earlier if tag and write.tag == tag), None)
-        if path is None:
-            number = earlier[-1].number + 1 if earlier else 1
-            path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{tag}"
-            (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(path)
-            file_system, marker = self._locate(f"{path}/{_MARKER}")
-            file_system.create(marker, False).close()
-        return self.spark.read.schema(self.schema or rows.schema).parquet(path)
+        write = next((write for write in earlier if tag and write.tag == tag), None)
+        if write is None:
+            write = self._next_write(earlier, kind, tag)
+            if self.bucketing:
+                placed = rows.select("*", *named(bucket=self.bucketing.bucket, _position=self.bucketing.position))
+                arranged = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "_position")
+                arranged.write.partitionBy("bucket").parquet(write.path)
+            else:
+                rows.write.parquet(write.path)
+            self._commit(write)
+        return self._load([write], schema=self.schema or rows.schema.toNullable().toDDL())
+
+    def _next_write(self, earlier: Sequence[_Write], kind: str, tag: str) -> _Write:
+        number = earlier[-1].number + 1 if earlier else 1
+        return _Write(number, kind, tag, f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}-{tag}")
+
+    def _commit(self, write: _Write) -> None:
+        file_system, marker = locate(self.spark, f"{write.path}/{_MARKER}")
+        file_system.create(marker, False).close()
+
+    def _find(self, name: str) -> list[list[str]]:
+        """The folder and the name of whatever matches a glob inside the folders of the writes."""
+        file_system, pattern = locate(self.spark, f"{self.path}/*/{name}")
+        return [status.getPath().toString().split("/")[-2:] for status in file_system.globStatus(pattern) or ()]
 
     def _writes(self) -> list[_Write]:
-        file_system, markers = self._locate(f"{self.path}/*/{_MARKER}")
         writes = []
-        for marker in file_system.globStatus(markers) or ():
-            folder = marker.getPath().toString().split("/")[-2]
+        for folder, _ in self._find(_MARKER):
             number, kind, _, tag = folder.split("-", 3)
             writes.append(_Write(int(number), kind, tag, f"{self.path}/{folder}"))
         return sorted(writes)
@@ -135,24 +142,27 @@ class Table:
         start = max((index for index, write in enumerate(writes) if write.kind == _SNAPSHOT), default=0)
         return writes[start:]
 
-    def _load(self, writes: Sequence[_Write], schema: str | None = None) -> DataFrame:
-        schema = schema or self.schema
-        if writes:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*(write.path for write in writes))
-        if schema is None:
+    def _load(self, writes: Sequence[_Write], near: Reach | None = None, schema: str | None = None) -> DataFrame:
+        schema, paths = schema or self.schema, [write.path for write in writes]
+        if schema is None and not paths:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        # The limit tells the optimizer that there are no rows, so it drops joins with them.
-        return self.spark.createDataFrame([], schema).limit(0)
-
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if near and paths:
+            # Files that lie outside any bucket come from a version of the table that had none.
+            names, live = ",".join(["part-*", *(f"bucket={bucket}" for bucket in near.buckets)]), set(paths)
+            found = ((f"{self.path}/{folder}", name) for folder, name in self._find(f"{{{names}}}"))
+            paths = [f"{folder}/{name}" for folder, name in found if folder in live]
+            rows = reader.schema(f"{schema}, _position bigint").parquet(*paths)
+            rows = rows.where(f"_position IS NULL OR {near.covers('_position')}").select(*rows.columns[:-1])
+        else:
+            rows = (reader.schema(schema) if schema else reader).parquet(*paths)
+        # The filter tells the optimizer that there are no rows, so it drops joins with them.
+        return rows if paths else rows.where("false")
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
-    """A table with one row per key, where the last write wins.
+    """A table with one row per key, where the last write wins. Its ``bucketing`` uses key columns only.
 
     An upsert stores only the changed rows, and reads lay them over the latest snapshot. After
     ``max_increments`` upserts, if given, they are folded into a new snapshot, so reads stay cheap.
@@ -161,28 +171,14 @@ class KeyedTable(Table):
     key: Sequence[str]
     max_increments: int | None = 32
 
-    def read(self) -> DataFrame:
-        return self.search(lambda rows: rows)
+    def read(self, near: Reach | None = None) -> DataFrame:
+        return self._latest(near, lambda rows: rows)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``, whose columns are part of the table's key."""
+        """The rows that agree with a row of ``keys``, whose columns are key columns and fix the bucket."""
         wanted = keys.distinct()
-        return self.search(lambda rows: lookup(rows, wanted, wanted.columns, "left_semi"))
-
-    def search(self, select: Selection) -> DataFrame:
-        """Return ``select(self.read())`` for a filter on key columns, applied before versions are compared."""
-        live = self._live()
-        snapshot = select(self._load([write for write in live if write.kind == _SNAPSHOT]))
-        increments = [write for write in live if write.kind == _INCREMENT]
-        if not increments:
-            return snapshot
-        changes = self._load(increments, f"{self.schema}, _deleted boolean")
-        changes = select(changes.select("*", *named(_write=_WRITE_NUMBER)))
-        if len(increments) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)"
-            changes = changes.select("*", *named(_age=age)).where("_age = 1")
-        unchanged = lookup(snapshot, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(changes.where("_deleted IS NULL").select(*snapshot.columns))
+        near = self.bucketing.reach(keys) if self.bucketing and self.exists() else None
+        return self._latest(near, lambda rows: lookup(rows, wanted, wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, tag: str = "", delete: DataFrame | None = None) -> DataFrame:
         """In one write, insert or overwrite ``rows`` and drop the other keys listed in ``delete``.
@@ -197,3 +193,19 @@ class KeyedTable(Table):
         if self.max_increments and sum(write.kind == _INCREMENT for write in self._live()) >= self.max_increments:
             self.replace(self.read())
         return written
+
+    def _latest(self, near: Reach | None, select: Selection) -> DataFrame:
+        """The current rows that ``select``, a filter on key columns, keeps; it runs before versions are compared."""
+        live = self._live()
+        snapshot = select(self._load([write for write in live if write.kind == _SNAPSHOT], near))
+        increments = [write for write in live if write.kind == _INCREMENT]
+        if not increments:
+            return snapshot
+        number = rf"int(regexp_extract(_metadata.file_path, r'.*/(\d+)-{_INCREMENT}-', 1))"
+        changes = self._load(increments, near, f"{self.schema}, _deleted boolean")
+        changes = select(changes.select("*", *named(_write=number)))
+        if len(increments) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)"
+            changes = changes.select("*", *named(_age=age)).where("_age = 1")
+        unchanged = lookup(snapshot, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(changes.where("_deleted IS NULL").select(*snapshot.columns))

@@ -7,10 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolstay.domain import BLOCK, LP, POOL
+from poolstay.domain import LOG, LP, POOL
 from poolstay.events import EventLayout
+from poolstay.functions.parsing import as_long
 from poolstay.session import scratch_path
 from poolstay.sources import schemas
+from poolstay.sources.pruning import Bucketing, by_block, by_key
 from poolstay.sources.tables import KeyedTable, Table
 
 RAW = "raw"
@@ -44,11 +46,13 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{self.layer_name(layer)}/{name}"
 
-    def table(self, layer: str, name: str, schema: str | None = None, sort_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(layer, name), schema, sort_by)
+    def table(self, layer: str, name: str, schema: str | None = None, bucketing: Bucketing | None = None) -> Table:
+        return Table(self.spark, self.path(layer, name), schema, bucketing)
 
-    def keyed_table(self, layer: str, name: str, schema: str, key: Sequence[str], **options) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(layer, name), schema, key=key, **options)
+    def keyed_table(
+        self, layer: str, name: str, schema: str, key: Sequence[str], bucketing: Bucketing | None = None, **options
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(layer, name), schema, bucketing, key=key, **options)
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` available to SQL, replacing an earlier view, and return the view."""
@@ -59,21 +63,31 @@ class Warehouse:
     @property
     def logs(self) -> Table:
         """Landed logs, each once."""
-        return self.table(RAW, "logs", schemas.LANDED_LOGS, sort_by=BLOCK)
+        return self.table(RAW, "logs", schemas.LANDED_LOGS, by_block())
+
+    @property
+    def log_extents(self) -> Table:
+        """Where in the raw layer each pool's logs lie."""
+        return self.table(STATE, "log_extents", f"{schemas.text_columns(*POOL)}, first_block bigint, last_block bigint")
 
     @property
     def blocks(self) -> Table:
         """The blocks of landed logs, each once."""
-        return self.table(RAW, "blocks", schemas.LANDED_BLOCKS, sort_by=BLOCK)
+        return self.table(RAW, "blocks", schemas.LANDED_BLOCKS, by_block())
 
     @property
-    def quarantine(self) -> Table:
+    def quarantine(self) -> KeyedTable:
         """Logs that could not be timed or decoded, whole and with the reason."""
-        return self.table(RAW, "rejected_logs", schemas.REJECTED_LOGS)
+        return self.keyed_table(RAW, "rejected_logs", schemas.REJECTED_LOGS, LOG)
 
     def events(self, layout: EventLayout) -> Table:
         """Decoded events of one type, as text."""
-        return self.table(RAW, layout.table, schemas.text_columns(*layout.columns))
+        return self.table(RAW, layout.table, schemas.text_columns(*layout.columns), by_block(as_long("block_number")))
+
+    def imported_keys(self, layout: EventLayout) -> Table:
+        """The keys of the events that came from an earlier deployment, by which they are found whatever their block."""
+        schema = "chain_name string, transaction_hash string, log_number bigint"
+        return self.table(STATE, f"imported_{layout.name.lower()}_keys", schema, by_key("transaction_hash"))
 
     @property
     def campaigns(self) -> Table:
@@ -88,7 +102,11 @@ class Warehouse:
     @property
     def lp_positions(self) -> KeyedTable:
         """The LP mart: one lifetime per provider and pool."""
-        return self.keyed_table(MARTS, "lp_positions", schemas.LP_POSITIONS, LP, sort_by=["pool_address"])
+        return self.lp_mart("lp_positions")
+
+    def lp_mart(self, name: str) -> KeyedTable:
+        """A table with the columns of the LP mart."""
+        return self.keyed_table(MARTS, name, schemas.LP_POSITIONS, LP, by_key("pool_address"))
 
     @property
     def campaign_retention(self) -> Table:

@@ -7,21 +7,28 @@ from pyspark.sql import DataFrame
 from poolstay.operators.campaigns import first_versions, flatten_campaigns, new_campaigns
 from poolstay.sources import schemas
 from poolstay.sources.exports import Exports
-from poolstay.sources.warehouse import RAW, Warehouse
+from poolstay.sources.warehouse import RAW, STATE, Warehouse
 from poolstay.streaming.runner import catch_up
 
 
 def stream_campaign_inserts(exports: Exports, warehouse: Warehouse) -> DataFrame:
-    """Insert each campaign as its first response arrives; stored campaigns never change.
+    """Insert each new campaign as the response with the smallest id gives it; stored campaigns never change.
 
-    Returns the log of all campaigns that the stream has inserted, with the response each came from.
+    Files need not come in the order of their responses, so batches only set candidates aside, and
+    the choice is made when the stream has caught up. Returns the log of all campaigns that the stream
+    has inserted, with the response each came from.
     """
     inserts = warehouse.table(RAW, "campaign_inserts", f"{schemas.CAMPAIGNS}, response_id bigint")
+    candidates = warehouse.table(STATE, "campaign_candidates", f"{inserts.schema}, pos int")
+
+    def first_unstored(versions: DataFrame) -> DataFrame:
+        return new_campaigns(first_versions(versions, order=("response_id", "pos")), warehouse.campaigns.read())
 
     def process(batch: DataFrame, tag: str) -> None:
-        candidates = first_versions(batch, order=("response_id", "pos"))
-        logged = inserts.append(new_campaigns(candidates, warehouse.campaigns.read()), tag)
-        warehouse.campaigns.append(logged, tag)
+        candidates.append(first_unstored(batch), tag)
 
     catch_up(flatten_campaigns(exports.stream("campaign_payloads")), warehouse, "campaign_inserts", process)
+    for tag in candidates.tags()[-1:]:
+        inserts.append(new_campaigns(first_unstored(candidates.read()), inserts.read()), tag)
+        warehouse.campaigns.append(new_campaigns(inserts.read(), warehouse.campaigns.read()), tag)
     return inserts.read()

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 
 from poolstay.domain import POOL
 from poolstay.functions import named
-from poolstay.jobs.marts import position_state, refresh_lp_mart
+from poolstay.jobs.lp_mart import LpMart
 from poolstay.operators.intervals import label_runs
 from poolstay.operators.joins import lookup
 from poolstay.operators.lifetimes import position_totals
 from poolstay.operators.market import POOL_HOUR, add_hourly_swaps, hourly_swaps
 from poolstay.operators.scans import Scan, per_group
 from poolstay.operators.staging import stage_campaigns, stage_lp_events, stage_swaps
-from poolstay.session import checkpoint
+from poolstay.session import checkpoint, measured
 from poolstay.sources.exports import Exports
-from poolstay.sources.pruning import near
+from poolstay.sources.pruning import by_key, by_time
 from poolstay.sources.schemas import text_columns
 from poolstay.sources.warehouse import MARTS, STATE, Warehouse
 from poolstay.streaming.runner import catch_up
@@ -34,33 +34,38 @@ _VISIT_TOTALS = {"last_action": "max(last_action)", "n_mints": "sum(n_mints)", "
 
 
 def stream_lp_positions(exports: Exports, warehouse: Warehouse) -> DataFrame:
-    """Keep the LP mart current as Mints and Burns arrive, in any order, and return it.
+    """Keep the mart ``streamed_lp_positions`` current as Mints and Burns arrive, in any order, and return it.
 
-    A streaming aggregation holds one row of totals per position and passes on those that a batch
-    changed. Cohorts are assigned with the campaigns as they are when a pool is touched.
+    It covers the exported events. The mart that the batch jobs build covers the warehouse's own,
+    which may be more, so the stream leaves that one alone. A streaming aggregation holds one row of
+    totals per position and passes on those that a batch changed. If the campaigns have moved the
+    window, all cohorts follow, even when no event has arrived.
     """
+    mart, campaigns = LpMart(warehouse, "streamed_lp_positions"), stage_campaigns(exports.read("raw_campaigns"))
 
     def process(changed_positions: DataFrame, tag: str) -> None:
-        if position_state(warehouse).has(tag):
+        if tag in mart.totals.tags():
             # A replayed batch is not stored again, but Spark commits its own state only once it is computed.
             changed_positions.write.format("noop").mode("append").save()
-        refresh_lp_mart(warehouse, changed_positions, stage_campaigns(exports.read("raw_campaigns")), tag)
+        mart.update(changed_positions, campaigns, tag)
 
-    catch_up(position_totals(_ledger(exports)), warehouse, "lp_positions", process, mode="update")
-    return warehouse.lp_positions.read()
+    catch_up(position_totals(_ledger(exports)), warehouse, mart.name, process, mode="update")
+    mart.relabel(campaigns)
+    return mart.rows.read()
 
 
 def stream_hourly_swaps(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Keep each pool's hourly trading activity and price range current, and return all hours."""
     swaps = stage_swaps(exports.stream("lp_swap_events")).where("block_timestamp IS NOT NULL")
-    schema = swaps.schema.toNullable().toDDL()
-    counted = warehouse.table(STATE, "counted_swaps", schema, sort_by=("chain_name", "block_timestamp"))
-    hours = warehouse.keyed_table(MARTS, "hourly_swaps", _HOURS, POOL_HOUR)
-    whole_row = f"struct({', '.join(swaps.columns)})"
+    # Of a counted swap only a digest is kept, by which a repeat is known.
+    schema, bucketing = "chain_name string, block_timestamp bigint, digest binary", by_time("block_timestamp")
+    counted = warehouse.table(STATE, "counted_swap_digests", schema, bucketing)
+    hours = warehouse.keyed_table(MARTS, "hourly_swaps", _HOURS, POOL_HOUR, by_time("hour_start"))
 
     def process(batch: DataFrame, tag: str) -> None:
-        fresh = counted.insert_missing(batch.distinct(), [whole_row], near(batch, "block_timestamp"), tag)
-        added = hourly_swaps(fresh)
+        batch = measured(batch.distinct().select("*", *named(digest="unhex(md5(to_json(struct(*))))")))
+        fresh = counted.insert_missing(batch, ["digest"], bucketing.reach(batch), tag)
+        added = checkpoint(hourly_swaps(batch.join(fresh.select("digest"), "digest", "left_semi")))
         hours.upsert(add_hourly_swaps(added.unionByName(hours.matching(added.select(*POOL_HOUR)))), tag)
 
     catch_up(swaps, warehouse, "hourly_swaps", process)
@@ -73,7 +78,7 @@ def stream_wallet_sessions(exports: Exports, warehouse: Warehouse) -> DataFrame:
     Actions less than ``SESSION_GAP_SECONDS`` apart share a session, so a late one can join two
     stored sessions into one, which then replaces both.
     """
-    visits = warehouse.keyed_table(MARTS, "session_visits", _VISITS, _VISIT)
+    visits = warehouse.keyed_table(MARTS, "session_visits", _VISITS, _VISIT, by_key(*_WALLET))
 
     def merge(pieces: DataFrame, scan: Scan) -> DataFrame:
         span = ("first_action", "last_action")

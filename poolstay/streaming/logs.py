@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame
 
 from poolstay.domain import BLOCK, LOG, POOL, POSITION
 from poolstay.events import BURN, MINT, STORED_EVENTS
 from poolstay.functions import literal, literals, named, wide
-from poolstay.jobs.decode import routes
+from poolstay.jobs.ingest import land
+from poolstay.jobs.routing import route_decoded
 from poolstay.operators.cursors import distinct_pools
-from poolstay.operators.decoding import decode_screened, screen_logs
+from poolstay.operators.decoding import NO_BLOCK_TIME, decode_screened, screen_logs
 from poolstay.operators.joins import lookup, stack
 from poolstay.operators.logs import block_times, log_places, normalise_logs, tag_blocks, tag_logs
-from poolstay.session import checkpoint, together
+from poolstay.session import checkpoint, measured, together
 from poolstay.sources.exports import Exports
-from poolstay.sources.pruning import near
-from poolstay.sources.schemas import text_columns
+from poolstay.sources.pruning import by_block, by_key
+from poolstay.sources.schemas import LANDED_BLOCKS, REJECTED_LOGS, text_columns
+from poolstay.sources.tables import Table
 from poolstay.sources.warehouse import MARTS, RAW, STATE, Warehouse
 from poolstay.streaming.runner import catch_up
 
@@ -31,16 +33,22 @@ _COUNTED_EVENTS = f"{_BALANCES}, transaction_hash string, log_index string, bloc
 def stream_ingest_decode(exports: Exports, warehouse: Warehouse) -> DataFrame:
     """Land the tracked pools' arriving logs and decode them into the event tables and the quarantine.
 
-    Only logs that are new to the raw layer go on to be decoded, so repeats are dropped once, at the
-    door. Returns all stored events, with ``event_name`` and null for the fields a type lacks.
+    Every log is decoded unless its event is stored, whichever job has landed it. Logs that wait in
+    the quarantine for their block are tried again first. Returns all stored events, with
+    ``event_name`` and null for the fields a type lacks.
     """
-
-    def process(batch: DataFrame, tag: str) -> None:
-        tracked = lookup(batch, distinct_pools(exports.read("tracked_pools")), POOL, "left_semi")
-        landed = warehouse.logs.insert_missing(normalise_logs(tracked), LOG, near(batch), tag)
-        blocks = tag_blocks(exports.read("raw_blocks")).transform(near(landed))
-        screened = checkpoint(screen_logs(landed, blocks))
-        together(warehouse.spark, *(partial(table.append, rows, tag) for table, rows in routes(warehouse, screened)))
+    blocks = _exported_blocks(exports, warehouse, "ingest_decode")
+    if timed := _timed_at_last(warehouse.quarantine, blocks):
+        route_decoded(warehouse, timed, check_history=True)
+
+    def process(batch: DataFrame, _tag: str) -> None:
+        logs = measured(normalise_logs(lookup(batch, distinct_pools(exports.read("tracked_pools")), POOL, "left_semi")))
+        nearby = blocks.read(by_block().reach(logs))
+        together(
+            warehouse.spark,
+            lambda: land(warehouse, logs, nearby),
+            lambda: route_decoded(warehouse, screen_logs(logs, nearby), check_history=True),
+        )
 
     catch_up(tag_logs(exports.stream("raw_logs")), warehouse, "ingest_decode", process)
     return stack(
@@ -54,8 +62,8 @@ def stream_block_time_join(exports: Exports, warehouse: Warehouse) -> DataFrame:
     A log waits in the table with a null time until its block arrives. A block's time is its
     smallest, so a later, smaller one also corrects logs that were already matched.
     """
-    # A batch finds its rows by block range, so folding these long tables would only cost a rewrite.
-    layout = {"sort_by": BLOCK, "max_increments": None}
+    # A batch finds its rows by bucket, so these long tables are folded only to keep their files few.
+    layout = {"bucketing": by_block(), "max_increments": 512}
     timed_logs = warehouse.keyed_table(RAW, "timed_logs", _TIMED_LOGS, (*LOG, "block_height"), **layout)
     known_blocks = warehouse.keyed_table(STATE, "block_times", _BLOCK_TIMES, BLOCK, **layout)
 
@@ -63,16 +71,16 @@ def stream_block_time_join(exports: Exports, warehouse: Warehouse) -> DataFrame:
         logs = log_places(tag_logs(batch.where("number IS NULL"))).drop("transaction_index").distinct()
         blocks = block_times(tag_blocks(batch)).where("block_timestamp IS NOT NULL")
         arrived = checkpoint(stack([logs, blocks]))
-        nearby = near(arrived)
+        nearby = by_block().reach(arrived)
         logs = arrived.where("block_timestamp IS NULL")
         blocks = arrived.where("block_timestamp IS NOT NULL").select(*blocks.columns)
 
-        known = known_blocks.search(nearby).withColumnRenamed("block_timestamp", "known")
+        known = known_blocks.read(nearby).withColumnRenamed("block_timestamp", "known")
         known_blocks.upsert(lookup(blocks, known, BLOCK, "left_anti", where="known <= block_timestamp"), tag)
 
-        stored = timed_logs.search(nearby)
+        stored = timed_logs.read(nearby)
         candidates = stack([logs.join(stored, list(LOG), "left_anti"), stored.select("*", *named(is_stored="true"))])
-        times = known_blocks.search(nearby)
+        times = known_blocks.read(nearby)
         matched = lookup(candidates.withColumnRenamed("block_timestamp", "before"), times, BLOCK, "left")
         timed_logs.upsert(matched.where("is_stored IS NULL OR NOT before <=> block_timestamp"), tag)
 
@@ -85,24 +93,59 @@ def stream_position_balances(exports: Exports, warehouse: Warehouse) -> DataFram
     """Keep every position's exact net liquidity current straight from arriving logs, and return all balances.
 
     Balances start from zero, so one is negative where liquidity older than the stream was removed.
+    A log whose block has not been exported yet waits, and counts in the first run after it has been.
     """
-    counted = warehouse.table(STATE, "counted_liquidity_events", _COUNTED_EVENTS, sort_by=BLOCK)
-    balances = warehouse.keyed_table(MARTS, "position_balances", _BALANCES, POSITION)
-
-    def process(batch: DataFrame, tag: str) -> None:
-        nearby = near(batch)
-        screened = checkpoint(screen_logs(normalise_logs(batch), nearby(tag_blocks(exports.read("raw_blocks")))))
+    counted = warehouse.table(STATE, "counted_liquidity_events", _COUNTED_EVENTS, by_block())
+    waiting = warehouse.keyed_table(STATE, "untimed_liquidity_logs", REJECTED_LOGS, LOG)
+    balances = warehouse.keyed_table(MARTS, "position_balances", _BALANCES, POSITION, by_key(*POSITION))
+    blocks = _exported_blocks(exports, warehouse, "position_balances")
+
+    def add_to_balances() -> None:
+        added = set(balances.tags())
+        for tag in counted.tags():
+            if tag not in added:
+                fresh = counted.written(tag)
+                balances.upsert(_add_balances(stack([fresh, balances.matching(fresh.select(*POSITION))])), tag)
+
+    def count(screened: DataFrame, tag: str) -> None:
         mints = _as_balances(decode_screened(screened, MINT), n_mints="1", n_burns="0", net_liquidity="amount")
         removals = decode_screened(screened, BURN).where("amount != '0'")
         burns = _as_balances(removals, n_mints="0", n_burns="1", net_liquidity="concat('-', amount)")
-        fresh = counted.insert_missing(mints.unionByName(burns), LOG, nearby, tag)
-        balances.upsert(_add_balances(stack([fresh, balances.matching(fresh.select(*POSITION))])), tag)
+        counted.insert_missing(mints.unionByName(burns), LOG, by_block().reach(screened), tag)
+        add_to_balances()
 
+    def process(batch: DataFrame, tag: str) -> None:
+        screened = measured(screen_logs(normalise_logs(batch), blocks.read(by_block().reach(batch))))
+        untimed = screened.where("block_timestamp IS NULL")
+        if not untimed.isEmpty():
+            waiting.upsert(untimed, tag)
+        count(screened, tag)
+
+    add_to_balances()
+    if timed := _timed_at_last(waiting, blocks):
+        count(timed, f"late-{uuid.uuid4().hex}")
+        waiting.upsert(timed.where("false"), delete=timed)
     logs = tag_logs(exports.stream("raw_logs")).where(f"topic0 IN ({literals(MINT.signature, BURN.signature)})")
     catch_up(logs, warehouse, "position_balances", process)
     return balances.read()
 
 
+def _exported_blocks(exports: Exports, warehouse: Warehouse, stream: str) -> Table:
+    """A stream's copy of the exported blocks, in which a batch finds its own by bucket. Only new files are read."""
+    blocks = warehouse.table(STATE, f"{stream}_blocks", LANDED_BLOCKS, by_block())
+    catch_up(tag_blocks(exports.stream("raw_blocks")), warehouse, f"{stream}_blocks", blocks.append)
+    return blocks
+
+
+def _timed_at_last(held: Table, blocks: Table) -> DataFrame | None:
+    """The logs, screened again, that were held for want of a time and now have one; None if there are none."""
+    if not held.exists():
+        return None
+    untimed = held.read().where(f"reason = '{NO_BLOCK_TIME}'").drop("reason")
+    timed = measured(screen_logs(untimed, blocks.read(by_block().reach(untimed))).where("block_timestamp IS NOT NULL"))
+    return None if timed.isEmpty() else timed
+
+
 def _as_balances(events: DataFrame, **contribution: str) -> DataFrame:
     """Write each decoded event as the balance row of a position that has no other event."""
     return events.select(

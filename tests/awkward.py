@@ -45,6 +45,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for _ in range(120)
         ],
         "customer": [{"c_custkey": key, "c_mktsegment": random.choice([None, "A", "a"])} for key in range(5, 50)],
+        "lp_collect_events": _with_repeats(random, [_collect(random, burn) for burn in random.choices(burns, k=300)]),
+        "pool_tokens": [
+            (*pool, address(0xF0).upper(), "A", random.choice([0, 6, 18]), address(0xF1 + number), None, decimals)
+            for number, (pool, decimals) in enumerate(zip(POOLS, (6, 36, None)))
+        ],
+        "token_prices": _with_repeats(random, [_quote(random) for _ in range(300)]),
     }
 
 
@@ -129,6 +135,20 @@ def _swap(random: Random) -> dict:
     }
 
 
+def _collect(random: Random, burn: dict) -> dict:
+    paid = {name: _rarely(random, burn[name], _wide(random, 2**255), chance=0.6) for name in ("amount0", "amount1")}
+    return {**burn, **paid, "recipient": _wallet(random, address(0xEF))}
+
+
+def _quote(random: Random) -> dict:
+    return {
+        "chain_name": random.choice(POOLS)[0],
+        "token_address": _wallet(random, address(0xF0 + random.randrange(5))) or "0x",
+        "quote_timestamp": _rarely(random, START + random.randrange(8, 90, 3) * DAY + random.choice([0, 0, -1]), None),
+        "price_usd": _rarely(random, random.uniform(0.5, 9), None, 0.0, -1.0, float("nan"), float("inf"), chance=0.2),
+    }
+
+
 def _raw_log(random: Random, number: int) -> dict:
     position = [0xAB00 + random.randrange(4), *random.choice(RANGES)]
     amounts = [random.choice([0, *AMOUNTS]) for _ in range(3)]

@@ -35,3 +35,10 @@ def test_only_arrays_of_objects_give_rows(spark):
     not_json = ['[{"id": 1}', '[{"id": 1}] x', '[{"id": 1}]}', '[{"id": 1},]', "[{'id': 1}]", '[{"id": 1}], "a": 1']
     bad_numbers = ['[{"id": 01}]', '[{"id": 1.}]', '[{"id": NaN}]', '[{"id": 1, 2: 3}]', '[{"id": --1}]']
     assert flatten(spark, not_arrays + not_json + bad_numbers, "response_id") == []
+
+
+def test_a_malformed_later_reward_does_not_erase_the_first(spark):
+    reward = '{"value": 1.50, "token": {"symbol": "A"}}'
+    bodies = [f'[{{"dailyRewardsBreakdown": [{entries}]}}]' for entries in (f"{reward}, 5", f"5, {reward}")]
+    rewards = flatten(spark, bodies, "response_id", "daily_rewards_value", "daily_rewards_token_symbol")
+    assert rewards == [(0, "1.50", "A"), (1, None, None)]

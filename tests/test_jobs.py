@@ -2,18 +2,23 @@
 
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from poolstay.domain import POOL
 from poolstay.events import BURN, MINT, STAGED_EVENTS, STORED_EVENTS
-from poolstay.jobs import analysis, campaigns, daily, decode, history, ingest, maintenance, marts
+from poolstay.jobs import analysis, campaigns, daily, decode, history, ingest, maintenance, marts, publish, routing
 from poolstay.operators.cursors import DECODE, Pool
+from poolstay.operators.decoding import screen_logs
+from poolstay.operators.lifetimes import lp_positions
+from poolstay.operators.logs import normalise_logs
 from poolstay.operators.staging import stage_lp_events
 from poolstay.plans import loads
 from poolstay.plans import marts as mart_queries
 from poolstay.plans.inputs import Inputs
+from poolstay.sources.pruning import BLOCKS_PER_BUCKET
 from poolstay.sources.warehouse import ANALYSIS, Warehouse
 from tests.support import (
     Stop,
@@ -72,10 +77,10 @@ def test_daily_runs_pick_up_where_the_last_one_ended(small, warehouse):
     assert stored(warehouse) == AFTER_ONE_DAY
     assert tuples(warehouse.quarantine.read().select("data", "topic3", "reason")) == [("0x12", None, "bad_topic")]
 
-    stamps = tuples(warehouse.cursors.read())
+    files = set(Path(warehouse.root).rglob("*"))
     idle = daily.ingest_then_decode(small, warehouse)
     assert tuples(idle.drop(*POOL)) == [(0, 0, 0, 11, 9), (0, 0, 0, 11, 11)]
-    assert (stored(warehouse), tuples(warehouse.cursors.read())) == (AFTER_ONE_DAY, stamps)
+    assert set(Path(warehouse.root).rglob("*")) == files
 
     heads = next((Path(small.folder) / "chain_heads.parquet").iterdir())
     pq.write_table(pa.table({"chain_name": ["north"], "height": [20]}), heads)
@@ -120,6 +125,61 @@ def test_pools_can_be_loaded_one_at_a_time(small, warehouse):
     assert stored(warehouse) == AFTER_ONE_DAY
 
 
+def test_a_daily_run_opens_no_old_bucket_and_an_idle_one_no_export(spark, tmp_path, warehouse):
+    heights = [bucket * BLOCKS_PER_BUCKET for bucket in range(6)]
+    tables = {"raw_logs": [mint(height, 0) for height in heights], "tracked_pools": [("north", address(1))]}
+    tables["raw_blocks"] = [(str(height), "1", "north") for height in heights]
+    exports = Inputs(spark, write_exports(tmp_path / "exports", **tables))
+
+    def run_up_to(height):
+        heads = frame(spark, [("north", height)], "chain_heads")
+        report = daily.ingest_then_decode(exports.substituting(chain_heads=heads), warehouse, check_history=True)
+        return tuples(report.drop(*POOL))
+
+    assert run_up_to(heights[4]) == [(5, 5, 0, heights[4], heights[4])]
+    # The files are spoiled on purpose: a run that opened one would fail.
+    for file in Path(warehouse.root).rglob("bucket=*/*.parquet"):
+        file.write_text("spoiled")
+    assert run_up_to(heights[5]) == [(1, 1, 0, heights[5], heights[5])]
+    for file in Path(exports.folder).glob("raw_*.parquet/*"):
+        file.write_text("spoiled")
+    assert run_up_to(heights[5]) == [(0, 0, 0, heights[5], heights[5])]
+
+
+def test_a_refresh_can_be_limited_to_a_pool_and_a_url_that_are_not_tracked(small, warehouse):
+    deliver(small.folder, "raw_logs", [mint(10, 1, address=address(0xC))])
+    deliver(small.folder, "opportunities", [("north", "RANGE", address(0xC), "5", 0)])
+    deliver(small.folder, "campaign_payloads", [(1, "5", None, '[{"id": 1}]'), (2, "6", None, '[{"id": 2}]')])
+    pool, url = Pool("north", address(0xC).replace("c", "C")), f"https://rewards.example/north/RANGE/{address(0xC)}"
+    assert tuples(daily.full_refresh(small, warehouse, pool, url).select("pool_address")) == [(address(0xC),)]
+    assert cursors(warehouse) == {("fetch", 0xC): 11, ("decode", 0xC): 10}
+    assert tuples(warehouse.campaigns.read().select("campaign_id")) == [("1",)]
+
+
+@pytest.mark.parametrize("table", [BURN.table, "rejected_logs"])
+def test_a_retry_leaves_what_decoding_with_all_blocks_would_have(spark, awkward, warehouse, table):
+    inputs = Inputs(spark, awkward)
+    early_blocks = inputs.blocks().where("block_height < 50")
+    routing.route_decoded(warehouse, screen_logs(normalise_logs(inputs.logs()), early_blocks))
+    with stopping_at(table), pytest.raises(Stop):
+        routing.retry_quarantined_logs(warehouse, inputs.blocks())
+    routing.retry_quarantined_logs(warehouse, inputs.blocks())
+    assert routing.retry_quarantined_logs(warehouse, inputs.blocks()).where("outcome != first_reason").isEmpty()
+    for layout in STORED_EVENTS:
+        assert_same_rows(warehouse.events(layout).read(), by_sql(f"decode_{layout.name.lower()}s", awkward))
+    held = ["transaction_hash", "reason"]
+    assert_same_rows(warehouse.quarantine.read().select(held), by_sql("rejected_logs", awkward).select(held))
+
+
+def test_a_recovered_log_leaves_the_quarantine(small, warehouse):
+    deliver(small.folder, "raw_logs", [mint(5, 0)])
+    daily.ingest_then_decode(small, warehouse)
+    assert stored(warehouse)[0][2:] == [2, 2]
+    deliver(small.folder, "raw_blocks", [("5", "900", "north")])
+    assert [row.block_timestamp for row in maintenance.recover_late_logs(small, warehouse).collect()] == [900]
+    assert stored(warehouse)[0][2:] == [3, 1]
+
+
 def test_tables_are_created_even_if_nothing_lands(spark, empty, warehouse):
     daily.ingest_then_decode(Inputs(spark, empty), warehouse)
     tables = [warehouse.logs, warehouse.blocks, warehouse.quarantine, warehouse.cursors]
@@ -250,6 +310,34 @@ def test_a_batch_is_merged_once_however_often_it_is_delivered(spark, awkward, wa
     assert_same_rows(warehouse.lp_positions.read(), by_sql("lp_positions", awkward))
 
 
+def test_merges_and_rebuilds_in_any_order_count_each_event_once(spark, warehouse):
+    def events(table, *numbered):
+        place = {"chain_name": "north", "pool_address": "0xa", "log_index": "0", "amount": "100"}
+        numbers = ("block_number", "transaction_hash", "timestamp")
+        return frame(spark, [{**place, "owner": who, **dict.fromkeys(numbers, str(n))} for n, who in numbered], table)
+
+    def raw(mints, burns, window=("0", "1")):
+        known = frame(spark, [("1", "1", *window)], "raw_campaigns")
+        return marts.RawTables(events(MINT.table, *mints), events(BURN.table, *burns), events("lp_swap_events"), known)
+
+    def merge_gives(batch, everything):
+        ledger, known = (everything.staged()[name] for name in ("stage_lp_events", "stage_campaigns"))
+        marts.merge_lp_positions(warehouse, batch.staged()["stage_lp_events"], known)
+        assert_same_rows(warehouse.lp_positions.read(), lp_positions(ledger, known))
+
+    x, y, z, x_leaves, y_leaves = (1, "x"), (2, "y"), (5, "z"), (3, "x"), (4, "y")
+    marts.build_warehouse(warehouse, raw([y], []))
+    merge_gives(raw([x], []), raw([x, y], []))
+    merge_gives(raw([x], [x_leaves]), raw([x, y], [x_leaves]))
+    marts.build_warehouse(warehouse, raw([x, y], [x_leaves, y_leaves]))
+    merge_gives(raw([y, z], []), raw([x, y, z], [x_leaves, y_leaves], window=("2", "4")))
+    assert tuples(warehouse.lp_positions.read().select("owner", "status", "lp_cohort")) == [
+        ("x", 1, "pre_campaign"),
+        ("y", 1, "during_campaign"),
+        ("z", 0, "post_campaign"),
+    ]
+
+
 @pytest.fixture(scope="module")
 def built(spark, awkward, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("built")))
@@ -264,10 +352,29 @@ def test_a_second_build_replaces_the_marts_and_serves_sql(spark, built, awkward)
     assert_same_rows(spark.sql("SELECT * FROM staging_stage_swaps"), by_sql("stage_swaps", awkward))
 
 
-def test_a_mart_without_position_totals_cannot_be_merged_into(spark, built, awkward):
+def test_a_mart_without_position_totals_cannot_be_merged_into(spark, warehouse, awkward):
     inputs = Inputs(spark, awkward)
+    warehouse.lp_positions.replace(inputs.lazy_lps())
+    with pytest.raises(FileNotFoundError):
+        marts.merge_lp_positions(warehouse, inputs.events(), inputs.campaigns())
+    with stopping_at("counted_events"), pytest.raises(Stop):
+        marts.build_warehouse(warehouse, inputs.raw_tables())
     with pytest.raises(FileNotFoundError):
-        marts.merge_lp_positions(built, inputs.events(), inputs.campaigns())
+        marts.merge_lp_positions(warehouse, inputs.events(), inputs.campaigns())
+
+
+def test_another_engine_reads_what_was_published_last(spark, built, awkward, tmp_path):
+    models = marts.publish_views(built)
+    publish.publish_warehouse(spark, {name: rows.limit(1) for name, rows in models.items()}, str(tmp_path))
+    catalogue, expected = publish.publish_warehouse(spark, models, str(tmp_path)), []
+    with stopping_at("marts"), pytest.raises(Stop):
+        publish.publish_warehouse(spark, {name: rows.limit(0) for name, rows in models.items()}, str(tmp_path))
+    for name in models:
+        layer, rows = "staging" if name.startswith("stage_") else "marts", by_sql(name, awkward)
+        assert tuples(pa.table(duckdb.sql(f"FROM '{tmp_path}/{layer}/{name}/*.parquet'"))) == tuples(models[name])
+        for column, kind in models[name].dtypes:
+            expected.append((layer, name, column, kind, len(rows), rows[column].null_count))
+    assert_same_rows(catalogue, expected)
 
 
 def test_checks_tell_their_caller_whether_all_passed(spark, built, awkward):
@@ -286,6 +393,14 @@ def test_checks_catch_planted_defects(built):
         ("not_null", "lp_cohort", 2),
         ("unique", "owner", 1),
     ]
+    failures = marts.store_failures(built, {"lp_positions": spoiled})
+    owner = failures.where("check_name = 'not_null'").first().owner
+    assert tuples(failures.select("column_name", "owner", "failing_value", "n_rows")) == [
+        ("lp_cohort", owner, None, 1),
+        ("lp_cohort", owner, None, 1),
+        ("owner", owner, owner, 2),
+        ("status", None, "2", 2),
+    ]
 
 
 def test_the_report_stores_every_table_of_the_dashboard(built, awkward):

@@ -3,11 +3,25 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from poolstay.jobs.history import import_tables
+from poolstay.domain import LOG
+from poolstay.events import MINT, STAGED_EVENTS
+from poolstay.jobs.history import import_tables, take_over
+from poolstay.jobs.marts import build_warehouse
 from poolstay.sources.exports import Exports
 from poolstay.streaming import campaigns, events, logs
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, by_sql, deliver, large_groups_from, log, stopping_at, tuples, write_exports
+from tests.support import (
+    address,
+    assert_same_rows,
+    by_sql,
+    deliver,
+    frame,
+    large_groups_from,
+    log,
+    stopping_at,
+    tuples,
+    write_exports,
+)
 
 LEDGER = ("lp_mint_events", "lp_burn_events")
 # Each stream, the tables it follows, and the last table that it writes in a batch.
@@ -16,7 +30,7 @@ STREAMS = [
     (logs.stream_block_time_join, ("raw_logs", "raw_blocks"), "timed_logs"),
     (logs.stream_position_balances, ("raw_logs",), "position_balances"),
     (campaigns.stream_campaign_inserts, ("campaign_payloads",), "campaigns"),
-    (events.stream_lp_positions, LEDGER, "lp_positions"),
+    (events.stream_lp_positions, LEDGER, "streamed_lp_positions"),
     (events.stream_hourly_swaps, ("lp_swap_events",), "hourly_swaps"),
     (events.stream_wallet_sessions, LEDGER, "session_visits"),
 ]
@@ -72,3 +86,45 @@ def test_a_late_action_joins_two_sessions(spark, tmp_path, warehouse):
     assert sessions() == [(0, 1000, 2, 0, 2), (2800, 2800, 1, 0, 1), (9000, 9000, 1, 0, 1)]
     deliver(exports.folder, "lp_burn_events", [action(2799, "0xc")])
     assert sessions() == [(0, 2800, 3, 1, 3), (9000, 9000, 1, 0, 1)]
+
+
+def test_the_stream_decodes_what_another_job_has_landed_and_repeats_nothing(spark, sample, warehouse):
+    exports = Exports(spark, sample)
+    take_over(exports, warehouse)
+    imported = [key for layout in STAGED_EVENTS for key in tuples(exports.read(layout.table).select(*LOG))]
+    decodable = set(tuples(by_sql("stream_ingest_decode", sample).select(LOG)))
+    stored = logs.stream_ingest_decode(exports, warehouse).select(*LOG)
+    assert_same_rows(stored, [*imported, *decodable - set(imported)])
+
+
+def test_a_log_whose_block_comes_a_run_later_is_decoded_and_counted(spark, tmp_path, warehouse):
+    mints = [log("Mint", block, 0, [7, -60, 60], [7, 100, 2, 3]) for block in (1, 2)]
+    exports = Exports(spark, write_exports(tmp_path / "exports", raw_logs=mints, tracked_pools=[("north", address(1))]))
+    seen = []
+    for block in ("1", "2"):
+        deliver(exports.folder, "raw_blocks", [(block, "500", "north")])
+        decoded = logs.stream_ingest_decode(exports, warehouse)
+        (position,) = logs.stream_position_balances(exports, warehouse).collect()
+        seen.append((decoded.count(), warehouse.quarantine.read().count(), position.net_liquidity))
+    assert seen == [(1, 1, "100"), (2, 0, "200")]
+
+
+def test_a_new_campaign_relabels_untouched_pools_and_the_built_mart_is_left_alone(spark, tmp_path, warehouse):
+    def mint(second):
+        return {"chain_name": "north", "pool_address": "0xa", "owner": "0x7", "timestamp": str(second), "amount": "1"}
+
+    tables = {"lp_mint_events": [mint(50)], "raw_campaigns": [("1", "1", "0", "10")]}
+    exports = Exports(spark, write_exports(tmp_path / "exports", **tables))
+    warehouse.events(MINT).append(frame(spark, [mint(50), mint(90)], MINT.table))
+    build_warehouse(warehouse)
+    assert events.stream_lp_positions(exports, warehouse).first().lp_cohort == "post_campaign"
+    deliver(exports.folder, "raw_campaigns", [("2", "1", "40", "60")])
+    assert events.stream_lp_positions(exports, warehouse).first().lp_cohort == "during_campaign"
+    assert warehouse.lp_positions.read().first().exit_timestamp == 90
+
+
+def test_the_smallest_response_wins_though_its_file_is_the_newer(spark, tmp_path, warehouse):
+    folder = write_exports(tmp_path / "exports", campaign_payloads=[(2, "1", None, '[{"id": 9, "amount": 20}]')])
+    deliver(folder, "campaign_payloads", [(1, "1", None, '[{"id": 9, "amount": 10}]')])
+    inserted = campaigns.stream_campaign_inserts(Exports(spark, folder, files_per_batch=1), warehouse)
+    assert tuples(inserted.select("campaign_id", "amount", "response_id")) == [("9", "10", 1)]

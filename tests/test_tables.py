@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing writes, replays and upserts."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -7,11 +8,9 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
-from pyspark.sql import functions as F
 
-from poolstay.domain import BLOCK
 from poolstay.session import checkpoint, measured, shared_folder
-from poolstay.sources.pruning import near
+from poolstay.sources.pruning import BLOCKS_PER_BUCKET, by_block, by_key
 from poolstay.sources.sinks import write_jdbc, write_text
 from poolstay.sources.tables import KeyedTable, Table
 from poolstay.sources.warehouse import MARTS, STAGING, Warehouse
@@ -74,28 +73,37 @@ def test_insert_missing_never_matches_null_keys(table, rows):
     assert tuples(table.insert_missing(rows((1, "b"), (2, "b"), (None, "n")), ["id"])) == [(2, "b"), (None, "n")]
 
 
-def test_search_opens_only_the_writes_that_match(table, rows):
-    for number in range(3):
-        table.append(rows((number, "x")), f"day-{number}")
-    found = table.search(lambda stored: stored.where("id = 1"))
-    assert tuples(found) == [(1, "x")]
-    assert all(Path(file).parent.name.endswith("day-1") for file in found.inputFiles())
+def scan_metrics(rows):
+    """The files opened and the rows read by the one scan of a DataFrame that has been collected."""
+    metrics = rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return [metrics.apply(name).value() for name in ("numFiles", "numOutputRows")]
 
 
-def test_sorted_files_let_a_batch_skip_the_rows_far_from_it(spark, tmp_path):
-    blocks = spark.range(600_000).selectExpr("string(id % 3) AS chain_name", "id AS block_height")
+def test_a_small_batch_with_a_very_late_row_reads_only_its_own_buckets(spark, tmp_path):
+    blocks = spark.range(0, 12 * BLOCKS_PER_BUCKET, 64).selectExpr("string(id % 3) AS chain_name", "id AS block_height")
+    history = Table(spark, str(tmp_path), "chain_name string, block_height bigint", by_block())
+    history.append(blocks)
+    batch = [("0", 192), ("2", 12 * BLOCKS_PER_BUCKET - 256), ("2", 12 * BLOCKS_PER_BUCKET - 64)]
+    nearby = history.read(by_block().reach(frame(spark, batch, history.schema)))
+    assert sorted(nearby.collect()) == batch
+    # Of 36 files with 1.5 million rows, two are opened for one page of 20,000 rows each.
+    files, rows = scan_metrics(nearby)
+    assert (files, len(history.read().inputFiles())) == (2, 36) and rows <= 2 * 20_000
 
-    def rows_scanned(name, sort_by):
-        history = Table(spark, str(tmp_path / name), "chain_name string, block_height bigint", sort_by)
-        history.append(blocks.coalesce(1).sortWithinPartitions(F.xxhash64("block_height")))
-        nearby = history.read().transform(near(blocks.where("id IN (30000, 30003, 500002)")))
-        assert sorted(nearby.collect()) == [("0", 30_000), ("0", 30_003), ("1", 500_002)]
-        scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
 
-    # A Parquet page holds 20,000 rows. Two pages match, and two more may straddle a change of chain.
-    assert rows_scanned("sorted", BLOCK) <= 4 * 20_000
-    assert rows_scanned("unsorted", ()) == 600_000
+def test_a_keyed_table_opens_only_the_buckets_of_the_keys_asked_for(spark, tmp_path, rows):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, by_key("id"), key=["id"])
+    keyed.replace(rows(*((number, "old") for number in range(200))))
+    keyed.upsert(rows((7, "new")), delete=rows((8, None)))
+    found = keyed.matching(rows((7, ""), (8, "")).select("id"))
+    assert tuples(found) == [(7, "new")]
+    assert len({Path(file).parent.name for file in found.inputFiles()}) <= 2 < len(keyed.read().inputFiles())
+
+
+def test_rows_stored_before_a_table_had_buckets_are_still_found(table, rows):
+    table.append(rows((1, "a")))
+    bucketed, batch = replace(table, bucketing=by_key("id")), rows((1, "b"), (2, "b"))
+    assert tuples(bucketed.insert_missing(batch, ["id"], bucketed.bucketing.reach(batch))) == [(2, "b")]
 
 
 def test_last_upsert_wins_through_deletes_and_folding(keyed, rows):
