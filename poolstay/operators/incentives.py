@@ -62,7 +62,7 @@ def mercenary_exits(lps: DataFrame, periods: DataFrame) -> DataFrame:
     def left_within(days: int) -> str:
         return f"status = 1 AND exit_timestamp > period_end AND exit_timestamp - {days * DAY} <= period_end"
 
-    counts = _count_entrants(
+    counts = count_entrants(
         lps,
         periods,
         n_at_end="status = 0 OR exit_timestamp > period_end",
@@ -76,7 +76,7 @@ def mercenary_exits(lps: DataFrame, periods: DataFrame) -> DataFrame:
 def cost_per_retained_lp(lps: DataFrame, periods: DataFrame, days: int = 30) -> DataFrame:
     """Each rewarded pool's spend per provider attracted and per provider retained."""
     totals = {name: f"sum({name})" for name in ("n_campaigns", "budget_usd", "n_entrants", "n_retained")}
-    pools = _count_entrants(lps, periods, n_retained=retained(days)).groupBy(*POOL).agg(*named(**totals))
+    pools = count_entrants(lps, periods, n_retained=retained(days)).groupBy(*POOL).agg(*named(**totals))
     return pools.selectExpr(
         "*",
         "try_divide(budget_usd, n_entrants) AS usd_per_entrant",
@@ -139,7 +139,7 @@ def retention_diff_in_diff(lps: DataFrame, periods: DataFrame, days: int = 30) -
     return moved.select(*rates.columns, *named(effect=f"if({is_baseline}, NULL, {zero_below('shift', 1e-12)})"))
 
 
-def _count_entrants(lps: DataFrame, periods: DataFrame, **conditions: str) -> DataFrame:
+def count_entrants(lps: DataFrame, periods: DataFrame, **conditions: str) -> DataFrame:
     """Every period with the number of LPs who entered in it, and how many of them meet each condition."""
     counts = {"n_entrants": "count(*)", **{name: f"count_if({condition})" for name, condition in conditions.items()}}
     entrants = point_join(lps, "first_mint_timestamp", periods, PERIOD_SPAN, POOL)

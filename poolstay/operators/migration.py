@@ -1,19 +1,24 @@
-"""Where providers go after leaving a pool."""
+"""Where providers come from when they enter a pool, and where they go after leaving it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from poolstay.domain import POOL, WEEK
 from poolstay.functions import named
 from poolstay.operators.graphs import page_rank
+from poolstay.operators.incentives import PERIOD, PERIOD_SPAN, count_entrants
+from poolstay.operators.intervals import point_join
 from poolstay.operators.joins import stack
-from poolstay.operators.scans import Frame, Scan, min_of, per_group
+from poolstay.operators.ledger import FOREVER
+from poolstay.operators.scans import Frame, Scan, max_of, min_of, per_group, running
 from poolstay.session import checkpoint
 
 
-def pool_migration_flows(lps: DataFrame, within_seconds: int = WEEK) -> DataFrame:
-    """Count moves between pools: an exit followed by the same wallet's next entry elsewhere, soon enough.
+def exit_destinations(lps: DataFrame, within_seconds: int = WEEK, carried: Sequence[str] = ()) -> DataFrame:
+    """Each exit's ``pool`` and, if it came soon enough, the wallet's ``next`` entry elsewhere and the ``gap`` to it.
 
     Each wallet's entries and exits are read backwards in one sequence, so an exit sees the nearest
     entry without being paired with all of them. The entry after that one is carried along too,
@@ -23,7 +28,7 @@ def pool_migration_flows(lps: DataFrame, within_seconds: int = WEEK) -> DataFram
     def destinations(rows: DataFrame, scan: Scan) -> DataFrame:
         entry = "struct(first_mint_timestamp AS entered, pool)"
         sequence = rows.selectExpr(
-            "owner", "pool", f"stack(2, first_mint_timestamp, {entry}, exited, NULL) AS (event_time, entry)"
+            "owner", "pool", *carried, f"stack(2, first_mint_timestamp, {entry}, exited, NULL) AS (event_time, entry)"
         )
         scanned = scan(
             sequence.where("event_time IS NOT NULL"),
@@ -33,14 +38,20 @@ def pool_migration_flows(lps: DataFrame, within_seconds: int = WEEK) -> DataFram
             {"nearest": min_of("if(entry IS NULL, NULL, struct(entry, following))")},
         )
         elsewhere = "if(nearest.entry.pool = pool, nearest.following, nearest.entry)"
-        return scanned.where("entry IS NULL").select("pool", "event_time", *named(next=elsewhere))
+        return scanned.where("entry IS NULL").select("pool", "event_time", *carried, *named(next=elsewhere))
 
-    stays = lps.select(
-        "owner", "first_mint_timestamp", *named(pool=_pool(*POOL), exited="if(status = 1, exit_timestamp, NULL)")
-    )
+    ends = named(pool=_pool(*POOL), exited="if(status = 1, exit_timestamp, NULL)")
+    stays = lps.select("owner", "first_mint_timestamp", *carried, *ends)
     moves = per_group(stays, ["owner"], destinations).select("*", *named(gap="next.entered - event_time"))
+    soon = {name: f"if(gap <= {within_seconds}, {name}, NULL)" for name in ("next", "gap")}
+    return moves.select("pool", *carried, *named(**soon))
+
+
+def pool_migration_flows(lps: DataFrame, within_seconds: int = WEEK) -> DataFrame:
+    """Count moves between pools: an exit followed by the same wallet's next entry elsewhere, soon enough."""
     return (
-        moves.where(f"gap <= {within_seconds}")
+        exit_destinations(lps, within_seconds)
+        .where("gap IS NOT NULL")
         .groupBy(
             *named(
                 from_chain="pool.chain_name",
@@ -69,5 +80,41 @@ def pool_migration_rank(lps: DataFrame) -> DataFrame:
     return stack(parts).groupBy("node.chain_name", "node.pool_address").agg(*named(**totals))
 
 
+def exit_causes(lps: DataFrame, periods: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each exit's duration and ``cause``: ``to_rewards`` or ``to_other`` by the pool entered next, else ``gone``."""
+    carried = [*by, "duration_seconds"]
+    exits = exit_destinations(lps, carried=carried).select(*carried, "next.entered", "next.pool.*")
+    moves = point_join(exits.where("entered IS NOT NULL"), "entered", periods, PERIOD_SPAN, POOL, "left")
+    moved = moves.select(*carried, *named(cause="if(period_start IS NULL, 'to_other', 'to_rewards')"))
+    return moved.unionByName(exits.where("entered IS NULL").select(*carried, *named(cause="'gone'")))
+
+
+def entrant_origins(lps: DataFrame, periods: DataFrame, within_seconds: int = WEEK) -> DataFrame:
+    """Split each period's entrants by what they had done in other pools before.
+
+    They are *new* without such a past; else *moved* if they had just left a pool, *expanded* if they
+    were still in one, and *returned* otherwise. Each wallet's stays are read in one sequence, in which
+    a stay counts from the second after its entry, so none is paired with the others.
+    """
+    marks = f"""stack(3,
+        first_mint_timestamp + 1, if(status = 0, {FOREVER}, exit_timestamp), NULL, NULL,
+        greatest(first_mint_timestamp + 1, exit_timestamp), NULL, if(status = 1, exit_timestamp, NULL), NULL,
+        first_mint_timestamp, NULL, NULL, {_pool(*POOL)}) AS (at, stays_until, left_at, entering)"""
+    sequence = lps.where("first_mint_timestamp IS NOT NULL").selectExpr("owner", marks)
+    sequence = sequence.select("*", *named(is_entry="entering IS NOT NULL"))
+    past = {"in_until": max_of("stays_until"), "last_left": max_of("left_at")}
+    origin = f"""CASE
+        WHEN in_until IS NULL THEN 'new'
+        WHEN at - last_left <= {within_seconds} THEN 'moved'
+        WHEN in_until > at THEN 'expanded'
+        ELSE 'returned'
+    END"""
+    entries = running(sequence, ["owner"], ["at", "is_entry"], past).where("is_entry")
+    classes = {f"n_{name}": f"origin = '{name}'" for name in ("new", "moved", "expanded", "returned")}
+    entrants = entries.select("entering.*", *named(first_mint_timestamp="at", origin=origin))
+    counts = count_entrants(entrants, periods, **classes).select(*PERIOD, "period_end", "n_entrants", *classes)
+    return counts.select("*", *named(moved_share="try_divide(n_moved, n_entrants)"))
+
+
 def _pool(chain: str, address: str) -> str:
     return f"struct({chain} AS chain_name, {address} AS pool_address)"

@@ -44,6 +44,17 @@ def stage_lp_events(mints: DataFrame, burns: DataFrame) -> DataFrame:
     return stage_mints(mints).unionByName(stage_burns(burns)).select("*", *named(position_key=POSITION_KEY))
 
 
+def stage_collects(collects: DataFrame) -> DataFrame:
+    """Type the payouts of positions like the ledger's entries."""
+    return collects.selectExpr(
+        *_TYPED_PLACE,
+        "lower(owner) AS owner",
+        "lower(recipient) AS recipient",
+        *(f"{as_long(column)} AS {column}" for column in ("tick_lower", "tick_upper")),
+        *(f"{as_wide(column)} AS {column}_raw" for column in ("amount0", "amount1")),
+    )
+
+
 def stage_swaps(swaps: DataFrame) -> DataFrame:
     """Type swaps, keeping every digit of their amounts, price and liquidity."""
     return swaps.selectExpr(

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from poolstay.plans import (
+    dollars,
     incentives,
     loads,
     logs,
@@ -24,7 +25,21 @@ from poolstay.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (logs, loads, staging, positions, marts, survival, incentives, market, wallets, models, quality, streams)
+_TOPICS = (
+    logs,
+    loads,
+    staging,
+    positions,
+    marts,
+    survival,
+    incentives,
+    market,
+    dollars,
+    wallets,
+    models,
+    quality,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

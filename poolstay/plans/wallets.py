@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from poolstay.operators import migration, wallets
 from poolstay.operators.staging import stage_mints
 from poolstay.plans.inputs import Inputs
+from poolstay.survival import curves
 
 
 def pool_migration_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,18 @@ def pool_migration_rank(spark: SparkSession, folder: str) -> DataFrame:
     return migration.pool_migration_rank(Inputs(spark, folder).lps())
 
 
+def competing_exit_risks(spark: SparkSession, folder: str) -> DataFrame:
+    """How each cohort's chance of leaving splits into chasing rewards elsewhere, moving on and going away."""
+    (lps, periods), cohort = Inputs(spark, folder).lps_and_periods(), ["lp_cohort"]
+    exits = migration.exit_causes(lps, periods, cohort)
+    return curves.cumulative_incidence(curves.kaplan_meier(lps, cohort), exits, cohort)
+
+
+def entrant_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each incentive period won new providers or drew them away from other pools."""
+    return migration.entrant_origins(*Inputs(spark, folder).lps_and_periods())
+
+
 def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Wallets grouped by who adds liquidity for whom."""
     return wallets.wallet_clusters(stage_mints(Inputs(spark, folder).read("lp_mint_events")))

@@ -73,6 +73,22 @@ def kaplan_meier(
     )
 
 
+def cumulative_incidence(curves: DataFrame, exits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The chance of having left for each ``cause`` by each duration at which someone did (Aalen and Johansen, 1978).
+
+    ``exits`` has one row per exit of the subjects of ``curves``. A group's survival and the latest
+    incidences of its causes add up to one.
+    """
+    point = [*by, "duration_seconds"]
+    counts = exits.groupBy(*point, "cause").agg(*named(exits="count(*)"))
+    steps = checkpoint(lookup(counts, curves.select(*point, "at_risk", "survival_before"), point))
+    # In fixed point, as for survival, the sums do not depend on how rows are sliced and never fall.
+    risen = {"_risen": sum_of(f"bigint(rint(survival_before * exits / at_risk * {_LOG_UNIT}))")}
+    return running(steps, [*by, "cause"], ["duration_seconds"], risen).select(
+        *by, "cause", "duration_seconds", "at_risk", "exits", *named(incidence=f"_risen / {_LOG_UNIT}")
+    )
+
+
 def crossing_times(
     curves: DataFrame, by: Sequence[str], levels: Mapping[str, float], duration: str = "duration_seconds"
 ) -> DataFrame:

@@ -5,10 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from poolstay.domain import LP
+from poolstay.events import SWAP
+from poolstay.operators.cursors import Pool
+from poolstay.operators.decoding import decode_events, screen_logs
+from poolstay.operators.logs import normalise_logs
+from poolstay.operators.market import pool_tvl_daily
+from poolstay.operators.retention import campaign_retention
 from poolstay.plans.catalog import all_queries
+from poolstay.plans.inputs import Inputs
 from poolstay.plans.plain_sql import has_plain_sql
-from tests.awkward import START, awkward_tables
-from tests.support import assert_same_rows, by_sql, large_groups_from, physical_plan, write_exports
+from tests.awkward import POOLS, START, awkward_tables
+from tests.support import assert_same_rows, by_sql, large_groups_from, physical_plan, settings, write_exports
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if has_plain_sql(name)]
@@ -50,12 +58,16 @@ def test_estimates_of_empty_exports(spark, empty, name):
     rows = QUERIES[name](spark, empty).collect()
     if name.startswith("cox_"):
         assert [(row.n_exits, row.hazard_ratio, row.std_error) for row in rows] == [(0, None, None)] * 2
+    elif name == "publish_warehouse":
+        assert {(row.n_rows, row.n_nulls) for row in rows} == {(0, 0)}
     else:
         assert rows == []
 
 
 @pytest.mark.parametrize(
-    "name", ["stage_campaigns", "own_campaign_cohorts", "mercenary_exits", "campaign_event_study", "reward_shares"]
+    "name",
+    ["stage_campaigns", "own_campaign_cohorts", "mercenary_exits", "campaign_event_study", "reward_shares"]
+    + ["incentive_tvl_lift", "entrant_origins"],
 )
 def test_campaigns_at_the_ends_of_time(spark, tmp_path, name):
     tables, last = awkward_tables(seed=3), 2**63 - 1
@@ -77,3 +89,30 @@ def test_lifetimes_read_only_the_columns_they_need_and_sort_no_events(spark, sam
 
 def test_stays_of_ordinary_providers_take_one_shuffle(spark, sample):
     assert len(re.findall(r"\) Exchange", physical_plan(QUERIES["lp_spells"](spark, sample)))) == 1
+
+
+def test_logs_and_blocks_are_each_shuffled_once(spark, sample):
+    inputs = Inputs(spark, sample)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        screened = screen_logs(normalise_logs(inputs.logs()), inputs.blocks())
+        for rows in (QUERIES["attach_block_time"](spark, sample), QUERIES["decode_swaps"](spark, sample), screened):
+            assert len(re.findall(r"\) Exchange", physical_plan(rows))) == 2
+
+
+def test_decoding_one_pool_pushes_its_chain_to_both_scans(spark, awkward):
+    inputs, (chain, address) = Inputs(spark, awkward), POOLS[0]
+    swaps = decode_events(inputs.logs(), inputs.blocks(), SWAP, Pool(chain, address), range(20, 90))
+    assert physical_plan(swaps).count(f"EqualTo(chain_name,{chain})") == 2
+    wanted = f"chain_name = '{chain}' AND pool_address = '{address}' AND int(block_number) BETWEEN 20 AND 89"
+    assert_same_rows(swaps, QUERIES["decode_swaps"](spark, awkward).where(wanted))
+
+
+def test_the_plans_behind_the_stored_marts_join_on_keys(spark, sample):
+    inputs = Inputs(spark, sample)
+    for rows in (campaign_retention(inputs.lazy_lps()), pool_tvl_daily(inputs.events(), inputs.swaps())):
+        assert "lp_mint_events" in physical_plan(rows)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
+
+
+def test_cohorts_are_assigned_to_exactly_the_providers_of_the_mart(spark, awkward):
+    assert_same_rows(QUERIES["assign_cohorts"](spark, awkward).select(*LP), by_sql("lp_positions", awkward).select(LP))
