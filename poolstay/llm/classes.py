@@ -10,7 +10,7 @@ from poolstay.operators.joins import lookup
 
 
 def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to ``nodes`` as ``component_id`` the smallest ``first_id`` that its ``node`` reaches over ``links (a, b)``."""
+    """Add ``component_id``: the smallest ``first_id`` that each row's ``node`` reaches over ``links (a, b)``."""
     labelled = lookup(nodes, connected_components(links), ["node"], "left")
     labelled = labelled.select(*nodes.columns, *named(component="coalesce(component, node)"))
     smallest = labelled.groupBy("component").agg(*named(component_id="min(first_id)"))

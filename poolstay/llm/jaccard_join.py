@@ -108,7 +108,8 @@ def _screened_sets(texts: DataFrame, shingle_words: int, least: Fraction, store:
     owners = sampled.groupBy("token").agg(*named(doc_id="min(doc_id)", last="max(doc_id)")).where("doc_id = last")
     tallies = stack([owners.select("doc_id", *named(is_token="true")), texts.select("doc_id")])
     # Rows that share an id may share their "private" tokens with each other, so they all pass.
-    private = store(tallies.groupBy("doc_id").agg(*named(private="if(count_if(is_token IS NULL) > 1, 0, count(is_token))")))
+    n_private = "if(count_if(is_token IS NULL) > 1, 0, count(is_token))"
+    private = store(tallies.groupBy("doc_id").agg(*named(private=n_private)))
     counted = texts.join(private, "doc_id", "left").fillna({"private": 0})
     return map_batches(counted, screen, "doc_id long, n_shingles long, digest binary, tokens array<long>")
 
@@ -152,7 +153,8 @@ def _qualifying_groups(prefixes: DataFrame, members: DataFrame, least: Fraction,
     The matrix holds the union of the tokens with which a match of a group's member with a larger
     set can begin. From the first common token on, the overlap is at most what is left on either side.
     """
-    entries = prefixes.join(members.select("node", "group"), "node").selectExpr("*", "posexplode(prefix) AS (at, token)")
+    grouped = prefixes.join(members.select("node", "group"), "node")
+    entries = grouped.selectExpr("*", "posexplode(prefix) AS (at, token)")
     entries = entries.select("node", "group", "size", "token", *named(rest="size - private - at"))
     matrix = (
         entries.where(f"rest >= {_times_sql(2 * least / (1 + least), 'size')}")

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 
 from poolstay.functions import named
 from poolstay.llm.batches import Columns, from_lists, map_batches
-from poolstay.llm.html_lines import read_lines
+from poolstay.llm.html_lines import Line, read_lines
 from poolstay.llm.storage import stored
 from poolstay.llm.urls import host_of, path_and_query
 from poolstay.operators.joins import lookup
 from poolstay.operators.scans import Frame, max_of, scan_sliced
 
+_LINE = "struct<hash long, standing byte, size int>"
 # A line's standing: one point for lying in an element for prose, and one for lying in an article.
 _LOOSE, _DOUBTFUL, _ARTICLE_PROSE = range(3)
 
@@ -42,7 +43,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     given = pages.select(
         *named(page_id="cast(page_id AS bigint)", url="cast(url AS string)", html="make_valid_utf8(coalesce(html, ''))")
     )
-    schema = "page_id long, url string, text string, digest binary, lines array<struct<hash long, standing byte, size int>>"
+    schema = f"page_id long, url string, text string, digest binary, lines array<{_LINE}>"
     parsed = stored(map_batches(given, _parse, schema).select("*", *named(host=host_of("url"))))
     template = stored(_template_lines(parsed))
 
@@ -95,7 +96,8 @@ def _template_lines(parsed: DataFrame) -> DataFrame:
     paired = scan_sliced(outlines, ["host"], ["path", "digest"], {"before": before}).where("before IS NOT NULL")
     paired = paired.select("host", *named(digests="array(before.digest, digest)", lines="array(before.lines, lines)"))
     votes = map_batches(paired, _align, "host string, digest binary, loose array<int>, doubtful array<int>")
-    gathered = votes.groupBy("host", "digest").agg(*named(loose="collect_list(loose)", doubtful="collect_list(doubtful)"))
+    lists = named(loose="collect_list(loose)", doubtful="collect_list(doubtful)")
+    gathered = votes.groupBy("host", "digest").agg(*lists)
     template = "array_union(flatten(loose), array_intersect(doubtful[0], element_at(doubtful, -1)))"
     return gathered.select("host", "digest", *named(template=template)).where("size(template) > 0")
 
@@ -103,14 +105,15 @@ def _template_lines(parsed: DataFrame) -> DataFrame:
 def _parse(batch: pa.RecordBatch) -> Columns:
     pages = [read_lines(html) for html in batch["html"].to_pylist()]
     texts = ["\n".join([line.text for line in lines]) for lines in pages]
-    outlines = [
-        [(xxhash.xxh3_64_intdigest(text.encode()) >> 1, in_prose + in_article, len(text)) for text, in_prose, in_article in lines]
-        for lines in pages
-    ]
+    outlines = [[_outline(line) for line in lines] for lines in pages]
     digests = [xxhash.xxh3_128_digest(np.array(outline, np.int64).tobytes()) for outline in outlines]
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "digest": digests, "lines": outlines}
 
 
+def _outline(line: Line) -> tuple[int, int, int]:
+    return xxhash.xxh3_64_intdigest(line.text.encode()) >> 1, line.in_prose + line.in_article, len(line.text)
+
+
 def _align(batch: pa.RecordBatch) -> Columns:
     """The lines that each page of a pair shares with the other, by their standing."""
     bounds, lines = from_lists(batch["lines"].flatten())
@@ -119,7 +122,8 @@ def _align(batch: pa.RecordBatch) -> Columns:
     for first in range(0, len(hashes), 2):
         both = (first, first + 1)
         aligned = np.array(common_subsequence(hashes[first].tolist(), hashes[first + 1].tolist())).T
-        if len(aligned) and not any(_holds_article(at, standings[page], sizes[page]) for page, at in zip(both, aligned)):
+        are_copies = any(_holds_article(shared, standings[page], sizes[page]) for page, shared in zip(both, aligned))
+        if len(aligned) and not are_copies:
             for page, shared in zip(both, aligned):
                 voters.append(page)
                 loose.append(shared[standings[page][shared] == _LOOSE].tolist())

@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolstay.session import scratch_path
+from poolstay.session import locate, scratch_path
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -27,8 +27,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     try:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:

@@ -39,7 +39,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         *named(winner="max(struct(strength, expiry IS NULL, expiry, action))")
     )
     followed = scan_sliced(winners, _RULE, ["valid_from DESC"], {"next": min_of("valid_from", Frame.BEFORE)})
-    ended = followed.select("list_name", "pattern", "winner.action", "valid_from", *named(valid_to="least(next, winner.expiry)"))
+    valid_to = named(valid_to="least(next, winner.expiry)")
+    ended = followed.select("list_name", "pattern", "winner.action", "valid_from", *valid_to)
     return ended.where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
 
 

@@ -24,7 +24,8 @@ def all_pairs(texts, ids, size=5, percent=75):
 def test_odd_rows_case_and_the_exact_threshold(spark):
     texts, ids = odd_rows()
     more = ["ONE", "É", "é", "a b", "A\nB", "a b c", "nobody's text", edited(texts[9], 0, 100)]
-    more += [" ".join(f"{family}{at}" for at in range(n + 4)) for family, n in (("p", 75), ("p", 100), ("q", 74), ("q", 100))]
+    for family, n_shingles in (("p", 75), ("p", 100), ("q", 74), ("q", 100)):
+        more.append(" ".join(f"{family}{at}" for at in range(n_shingles + 4)))
     twins = [prose(7, 200), edited(prose(7, 200), 0, 1)]
     texts, ids = [*texts, *more, *twins], [*ids, *range(-20, -20 + len(more)), 50, 50]
     same_rows(similar_documents(documents(spark, texts, ids)), all_pairs(texts, ids))

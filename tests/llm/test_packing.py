@@ -58,7 +58,8 @@ def test_planning_on_the_histogram_equals_packing_piece_by_piece(lengths):
 
 def test_odd_rows_keep_every_token(spark, byte_tokenizer):
     texts, ids = odd_rows()
-    placed = pack_pieces(cut_documents(documents(spark, texts, ids), 64, 2).selectExpr("*", "0 AS lane", "0 AS offset"), 64)
+    pieces = cut_documents(documents(spark, texts, ids), 64, 2)
+    placed = pack_pieces(pieces.selectExpr("*", "0 AS lane", "0 AS offset"), 64)
     rows = placed.collect()
     expected = [(i, *piece) for i, text in zip(ids, texts) for piece in pieces_of(byte_tokenizer, text, 64)]
     assert Counter(row[:5] for row in rows) == Counter(expected)

@@ -29,7 +29,8 @@ def test_one_of_each_class_stays_and_then_loses_what_others_share(spark, corpus)
     passage, own, other = prose(0, 60), prose(1, 200), prose(2, 200)
     texts = [f"{own} {passage}", f"{own} {passage}", f"{edited(own, 0, 2)} {passage}", f"{passage}\n{other}"]
     docs = documents(spark, texts, [7, 5, 6, 8]).selectExpr("*", "cast(length(text) AS bigint) AS n_chars")
-    cleaned = corpus_pipeline.repeated_passages(spark, stored(corpus_pipeline.near_duplicates(spark, docs, corpus)), corpus)
+    distinct = stored(corpus_pipeline.near_duplicates(spark, docs, corpus))
+    cleaned = corpus_pipeline.repeated_passages(spark, distinct, corpus)
     same_rows(cleaned.select("doc_id", "text", "n_chars"), [(5, f"{own} ", len(own) + 1), (8, other, len(other))])
 
 

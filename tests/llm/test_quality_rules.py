@@ -42,7 +42,8 @@ def test_base_counts_of_odd_rows(spark, references):
 
 def test_distances_are_jensen_shannon_to_the_nearest_language(spark):
     classes = (0.7, 0.04, 0.01, 0.2, 0.04, 0.01)
-    known = [LanguageReference("de", classes, {"der": 0.3}), LanguageReference("en", classes, {"the": 0.3, "it's": 0.1})]
+    shares = {"de": {"der": 0.3}, "en": {"the": 0.3, "it's": 0.1}}
+    known = [LanguageReference(lang, classes, words) for lang, words in shares.items()]
     row = judge_documents(documents(spark, ["the Cat,\nthe é #7"], lang="de"), known, Limits(min_words=1)).first()
     assert row.nearest_lang == "en"
     assert row.word_distance == pytest.approx(distance([0.4, 0, 0.6], [0.3, 0.1, 0.6]))
@@ -67,7 +68,8 @@ def test_a_mass_of_copies_does_not_move_a_reference(spark, references):
 def test_without_references_the_base_rules_decide(spark):
     assert language_references(documents(spark, [])) == []
     assert judge_documents(documents(spark, []), []).count() == 0
-    assert [row.kept for row in judge_documents(documents(spark, ["short", prose(1, 60)]), []).collect()] == [False, True]
+    judged = judge_documents(documents(spark, ["short", prose(1, 60)]), [])
+    assert [row.kept for row in judged.collect()] == [False, True]
 
 
 def test_the_query_stays_in_the_jvm_and_agrees_with_the_labels(spark, corpus, corpus_texts):

@@ -40,7 +40,7 @@ def test_a_graph_full_of_branches_and_cycles(spark, window, alphabet):
 
 def test_a_passage_in_most_documents_and_spans_at_the_length_limit(spark):
     passage, just_enough, too_short = prose(0, 80), prose(1, 35), prose(2, 34)
-    texts = [f"{prose(100 + seed, seed % 7)} {edited(passage, seed, seed % 3)} {prose(-seed, 3)}" for seed in range(150)]
+    texts = [f"{prose(100 + n, n % 7)} {edited(passage, n, n % 3)} {prose(-n, 3)}" for n in range(150)]
     texts += [f"{side} {span} {side}" for span in (just_enough, too_short) for side in "pq"]
     check(spark, texts, range(len(texts)), 35)
 

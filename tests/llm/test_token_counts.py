@@ -8,7 +8,8 @@ from poolstay.llm.token_counts import count_tokens, longest_prefix, tokens_in_pr
 from poolstay.llm.vocabulary import BYTE_BPE, WORD_BPE, read_tokenizer
 from tests.llm.support import documents, odd_rows, plan_of, same_rows
 
-FRAGMENTS = ["'", "'s", "'re", "'ll", "l", " ", "\n", "\n\n", "\xa0", "the", "ing", "12", "<|endoftext|>", "a" * 40, "=" * 70]
+FRAGMENTS = ["'", "'s", "'re", "'ll", "l", " ", "\n", "\n\n", "\xa0", "the", "ing", "12", "<|endoftext|>"]
+FRAGMENTS += ["a" * 40, "=" * 70]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=8).map("".join)
 
 
@@ -52,7 +53,8 @@ def test_the_query_counts_the_corpus_without_a_shuffle(spark, corpus, corpus_tex
     counted = queries.token_counts(spark, corpus)
     assert "Exchange" not in plan_of(counted)
     counts = map(len, byte_tokenizer.encode_batch(list(corpus_texts.values()), add_special_tokens=False))
-    same_rows(counted.select("doc_id", "n_tokens", "over_limit"), [(i, n, n > 512) for i, n in zip(corpus_texts, counts)])
+    expected = [(doc_id, count, count > 512) for doc_id, count in zip(corpus_texts, counts)]
+    same_rows(counted.select("doc_id", "n_tokens", "over_limit"), expected)
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -11,7 +11,8 @@ CAPTURE = {"number": pa.int64(), "url": TEXT, "fetched_at": TIME}
 
 
 def frame(spark, layout, rows):
-    return with_clashes(spark, **{name: pa.array([row[at] for row in rows], layout[name]) for at, name in enumerate(layout)})
+    columns = {name: pa.array([row[at] for row in rows], layout[name]) for at, name in enumerate(layout)}
+    return with_clashes(spark, **columns)
 
 
 def judged(spark, captures, entries):
@@ -29,7 +30,8 @@ def replayed(url, time, entries):
     matches = []
     for (name, pattern), action in rules.items():
         domain, _, prefix = pattern.partition("/")
-        if action != "remove" and f".{host}".endswith(f".{domain}") and (not prefix or f"{path}/".startswith(f"{prefix}/")):
+        covers = f".{host}".endswith(f".{domain}") and (not prefix or f"{path}/".startswith(f"{prefix}/"))
+        if covers and action != "remove":
             matches.append((-len(domain), -len(prefix), action != "block", name, pattern))
     *_, allowed, name, pattern = min(matches, default=(True, None, None))
     return not allowed, len(matches), name, pattern
@@ -40,7 +42,7 @@ def test_entries_become_intervals(spark):
     history += [("remove", 40, None), ("purge", 50, None), (None, 50, None), ("remove", None, None)]
     entries = [("list", "HTTP://Example.COM./a/", *entry) for entry in history] + [("list", None, "block", 1, None)]
     intervals = validity_intervals(frame(spark, ENTRY, entries))
-    expected = [("example.com/a", *interval) for interval in (("block", 10, 20), ("allow", 30, 35), ("block", 40, None))]
+    expected = [("example.com/a", *span) for span in (("block", 10, 20), ("allow", 30, 35), ("block", 40, None))]
     same_rows(intervals.selectExpr("pattern", "action", "unix_seconds(valid_from)", "unix_seconds(valid_to)"), expected)
 
 
