@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML elements, by the part they play in a page.
@@ -30,6 +31,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_MAIN_ROLE = re.compile(r"""\srole\s*+=\s*+["']?main\b""", re.IGNORECASE)
 _LAYOUT_HINT = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
 
@@ -48,41 +50,52 @@ _IN_FURNITURE, _IN_PROSE, _IN_MAIN, _IN_ARTICLE, _IN_LINK, _IN_HEADLINE, _IN_BYL
 def read_lines(html: str) -> list[Line]:
     """The blocks of a page in order, without those that the markup itself sets apart from the article.
 
-    Those are menus, forms and the like, hidden elements, and what lies outside ``article`` or else
-    ``main``, a headline excepted. A page that has neither loses the blocks that are mostly links.
+    Those are menus, forms and the like, hidden elements, and what lies outside the main region, a
+    headline excepted. The region is the ``article`` elements, or else ``main``, or else the smallest
+    element that holds a headline and most of the text. Outside an article, blocks of links go too.
     """
-    blocks = _blocks(html)
-    for region in (_IN_ARTICLE, _IN_MAIN):
-        if inside := [place for _, place in blocks if place & region]:
-            wanted = region if any(place & _IN_HEADLINE for place in inside) else region | _IN_HEADLINE
-            blocks = [(text, place) for text, place in blocks if place & wanted]
-            break
+    blocks, headed = _blocks(html)
+    if region := next((kind for kind in (_IN_ARTICLE, _IN_MAIN) if any(place & kind for _, place in blocks)), 0):
+        if not any(place & region and place & _IN_HEADLINE for _, place in blocks):
+            region |= _IN_HEADLINE
+        blocks = [(text, place) for text, place in blocks if place & region]
     else:
-        blocks = [(text, place) for text, place in blocks if place & _IN_HEADLINE or not place & _IN_LINK]
-    return [Line(text, bool(place & _IN_PROSE), bool(place & _IN_ARTICLE)) for text, place in blocks]
-
-
-def _blocks(html: str) -> list[tuple[str, int]]:
+        before = [0, *accumulate(0 if place & _IN_LINK else len(text) for text, place in blocks)]
+        spans = (span for span in headed if 3 * (before[span.stop] - before[span.start]) > 2 * before[-1])
+        blocks = blocks[next(spans, slice(None))]
+    return [
+        Line(text, bool(place & _IN_PROSE), bool(place & _IN_ARTICLE))
+        for text, place in blocks
+        if place & (_IN_ARTICLE | _IN_HEADLINE) or not place & _IN_LINK
+    ]
+
+
+def _blocks(html: str) -> tuple[list[tuple[str, int]], list[slice]]:
+    """Each block with its place, and the blocks of the elements that hold a headline and more, innermost first."""
     blocks: list[tuple[str, int]] = []
     pieces: list[tuple[str, int]] = []
-    stack, n_open = [("", 0)], Counter[str]()
+    stack, n_open, headlines, headed = [("", 0, 0)], Counter[str](), [-1], []
 
     def end_block() -> None:
         if text := " ".join("".join([piece for piece, _ in pieces]).split()):
             linked = sum([len(piece) for piece, place in pieces if place & _IN_LINK])
+            if pieces[0][1] & _IN_HEADLINE:
+                headlines.append(len(blocks))
             blocks.append((text, pieces[0][1] & ~_IN_LINK | (_IN_LINK if 3 * linked > 2 * len(text) else 0)))
         pieces.clear()
 
     def close(tag: str) -> None:
         closed = None
         while closed != tag:
-            closed, _ = stack.pop()
+            closed, _, first = stack.pop()
             n_open[closed] -= 1
+            if first <= headlines[-1] < len(blocks) - 1:
+                headed.append(slice(first, len(blocks)))
 
     parts = [*_MARKUP.split(html), None, None, None, None]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         place = stack[-1][1]
-        if text and not place & (_IN_FURNITURE | _IN_BYLINE):
+        if (text if pieces else text.strip()) and not place & (_IN_FURNITURE | _IN_BYLINE):
             pieces.append((unescape(text), place))
         if not tag:
             continue
@@ -90,7 +103,7 @@ def _blocks(html: str) -> list[tuple[str, int]]:
         if pieces and tag in _BLOCKS:
             end_block()
         if tag in _VOID:
-            if tag == "br":
+            if pieces and tag == "br":
                 pieces.append((" ", place))
         elif closing:
             if n_open[tag]:
@@ -100,14 +113,14 @@ def _blocks(html: str) -> list[tuple[str, int]]:
                 close("p")
             if tag == stack[-1][0] and tag in ("a", "dd", "dt", "li", "td", "th"):
                 close(tag)
-            stack.append((tag, _place(tag, attributes, stack[-1][1])))
+            stack.append((tag, _place(tag, attributes, stack[-1][1]), len(blocks)))
             n_open[tag] += 1
     end_block()
-    return blocks
+    return blocks, headed
 
 
 def _place(tag: str, attributes: str, outer: int) -> int:
-    if tag == "main":
+    if tag == "main" or attributes and _MAIN_ROLE.search(attributes):
         return outer & _IN_ARTICLE | _IN_MAIN
     if outer & _IN_FURNITURE or tag in ("html", "body"):
         return outer

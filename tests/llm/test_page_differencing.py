@@ -53,9 +53,11 @@ def test_the_alignment_is_a_longest_common_subsequence(first, second):
         ("<header><h1>site</h1></header>out<article><header><h1>head</h1>by me</header>in</article>", ["head", "in"]),
         ("<h1>head</h1><div>out</div><main><p>in <svg/>it<svg><text>no</text></svg></main>", ["head", "in it"]),
         ("<div><a href=/>Home</a> | <a href=/b>Back</a></div><p>See <a href=/c>this</a> page", ["See this page"]),
+        ("<div>tip</div><div><h1>head</h1><p>a longer story</div><div><p>nice!</div>", ["head", "a longer story"]),
+        ("<div><h1>head</h1><p>lead</div><div><p>a longer story</div>", ["head", "lead", "a longer story"]),
         ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
     ],
-    ids=["blocks", "unshown", "furniture", "comments", "headers", "main", "links", "malformed"],
+    ids=["blocks", "unshown", "furniture", "comments", "headers", "main", "links", "region", "no region", "malformed"],
 )
 def test_reading_lines(page, lines):
     assert [line.text for line in read_lines(page)] == lines
