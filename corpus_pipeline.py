@@ -35,9 +35,10 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop documents that score below 0.7. A null text scores as an empty one, and repeated rows score alike.
 
     The model learns from the folder's own documents, since the rules have taken most bad examples
-    out of ``docs``. A folder without usable labels gives a model that passes nothing.
+    out of ``docs``. If the folder has no usable label, nothing is learned and nothing is dropped.
     """
-    return keep_predicted(docs, queries.quality_model(spark, sf_dir), queries.MIN_QUALITY)
+    model = queries.quality_model(spark, sf_dir)
+    return keep_predicted(docs, model, queries.MIN_QUALITY) if model.weights.any() else docs
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
