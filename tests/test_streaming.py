@@ -11,6 +11,7 @@ from poolstay.sources.exports import Exports
 from poolstay.streaming import campaigns, events, logs
 from tests.awkward import awkward_tables
 from tests.support import (
+    Stop,
     address,
     assert_same_rows,
     by_sql,
@@ -24,7 +25,7 @@ from tests.support import (
 )
 
 LEDGER = ("lp_mint_events", "lp_burn_events")
-# Each stream, the tables it follows, and the last table that it writes in a batch.
+# Each stream, the tables it follows, and a table that it writes late in a batch or run.
 STREAMS = [
     (logs.stream_ingest_decode, ("raw_logs",), "lp_burn_events"),
     (logs.stream_block_time_join, ("raw_logs", "raw_blocks"), "timed_logs"),
@@ -56,7 +57,7 @@ def test_batches_and_restarts_do_not_change_the_result(spark, tmp_path, warehous
     for name in followed:
         deliver(folder, name, third(name, 1))
         deliver(folder, name, third(name, 2))
-    with stopping_at(last_written) as abandoned, pytest.raises(StreamingQueryException):
+    with stopping_at(last_written) as abandoned, pytest.raises((StreamingQueryException, Stop)):
         stream(exports, warehouse)
     assert abandoned
     with large_groups_from(spark, 60):
