@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from poolstay.functions import named
 from poolstay.operators.joins import lookup
@@ -28,6 +29,8 @@ Selection = Callable[[DataFrame], DataFrame]
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 _INCREMENT = "increment"
+# The number of the write that a row came from, which its folder's name starts with.
+_WRITE_NUMBER = rf"int(regexp_extract(_metadata.file_path, r'.*/(\d+)-(?:{_SNAPSHOT}|{_INCREMENT})-', 1))"
 
 
 @dataclass(frozen=True, order=True)
@@ -98,7 +101,7 @@ class Table:
         return [write.path for write in self._writes() if write not in live]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows if self.schema is None else rows.to(self._load([]).schema)
+        return rows if self.schema is None else rows.to(StructType.fromDDL(self.schema))
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         if not re.fullmatch(r"[\w-]*", tag, re.ASCII):
@@ -143,21 +146,26 @@ class Table:
         return writes[start:]
 
     def _load(self, writes: Sequence[_Write], near: Reach | None = None, schema: str | None = None) -> DataFrame:
-        schema, paths = schema or self.schema, [write.path for write in writes]
-        if schema is None and not paths:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        reader = self.spark.read.option("recursiveFileLookup", True)
+        return self._load_numbered(writes, near, schema or self.schema).drop("_write")
+
+    def _load_numbered(self, writes: Sequence[_Write], near: Reach | None, schema: str | None) -> DataFrame:
+        """The rows of some writes, each with the number of its ``_write``."""
+        paths = [write.path for write in writes]
         if near and paths:
             # Files that lie outside any bucket come from a version of the table that had none.
             names, live = ",".join(["part-*", *(f"bucket={bucket}" for bucket in near.buckets)]), set(paths)
             found = ((f"{self.path}/{folder}", name) for folder, name in self._find(f"{{{names}}}"))
             paths = [f"{folder}/{name}" for folder, name in found if folder in live]
-            rows = reader.schema(f"{schema}, _position bigint").parquet(*paths)
-            rows = rows.where(f"_position IS NULL OR {near.covers('_position')}").select(*rows.columns[:-1])
-        else:
-            rows = (reader.schema(schema) if schema else reader).parquet(*paths)
-        # The filter tells the optimizer that there are no rows, so it drops joins with them.
-        return rows if paths else rows.where("false")
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"no table has been written at {self.path}")
+            # The optimizer can tell that there are no rows, so it drops joins with them.
+            return self.spark.sql(f"SELECT row.*, 0 AS _write FROM (SELECT NULL::struct<{schema}> AS row) LIMIT 0")
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        if schema:
+            reader = reader.schema(f"{schema}, _position bigint" if near else schema)
+        rows = reader.parquet(*paths).selectExpr("*", f"{_WRITE_NUMBER} AS _write")
+        return rows.where(f"_position IS NULL OR {near.covers('_position')}").drop("_position") if near else rows
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -201,9 +209,7 @@ class KeyedTable(Table):
         increments = [write for write in live if write.kind == _INCREMENT]
         if not increments:
             return snapshot
-        number = rf"int(regexp_extract(_metadata.file_path, r'.*/(\d+)-{_INCREMENT}-', 1))"
-        changes = self._load(increments, near, f"{self.schema}, _deleted boolean")
-        changes = select(changes.select("*", *named(_write=number)))
+        changes = select(self._load_numbered(increments, near, f"{self.schema}, _deleted boolean"))
         if len(increments) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _write DESC)"
             changes = changes.select("*", *named(_age=age)).where("_age = 1")

@@ -38,7 +38,7 @@ def stream_ingest_decode(exports: Exports, warehouse: Warehouse) -> DataFrame:
     ``event_name`` and null for the fields a type lacks.
     """
     blocks = _exported_blocks(exports, warehouse, "ingest_decode")
-    if timed := _timed_at_last(warehouse.quarantine, blocks):
+    if (timed := _timed_at_last(warehouse.quarantine, blocks)) is not None:
         route_decoded(warehouse, timed, check_history=True)
 
     def process(batch: DataFrame, _tag: str) -> None:
@@ -122,7 +122,7 @@ def stream_position_balances(exports: Exports, warehouse: Warehouse) -> DataFram
         count(screened, tag)
 
     add_to_balances()
-    if timed := _timed_at_last(waiting, blocks):
+    if (timed := _timed_at_last(waiting, blocks)) is not None:
         count(timed, f"late-{uuid.uuid4().hex}")
         waiting.upsert(timed.where("false"), delete=timed)
     logs = tag_logs(exports.stream("raw_logs")).where(f"topic0 IN ({literals(MINT.signature, BURN.signature)})")

@@ -1,5 +1,6 @@
 """Batch jobs: what they store, and that reruns and restarts store nothing twice."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -20,6 +21,7 @@ from poolstay.plans import marts as mart_queries
 from poolstay.plans.inputs import Inputs
 from poolstay.sources.pruning import BLOCKS_PER_BUCKET
 from poolstay.sources.warehouse import ANALYSIS, Warehouse
+from tests.awkward import awkward_tables
 from tests.support import (
     Stop,
     address,
@@ -251,9 +253,7 @@ def by_pool(name, folder):
     return {(row["chain_name"], row["pool_address"]): row for row in by_sql(name, folder).to_pylist()}
 
 
-@pytest.mark.parametrize("exports", ["sample", "awkward"])
-def test_full_refresh_equals_the_retention_of_the_grown_tables(spark, request, tmp_path, exports):
-    folder = request.getfixturevalue(exports)
+def retention_after_refresh(folder, target):
     ranges = by_pool("fetch_ranges", folder)
 
     def is_new(row, old):
@@ -262,8 +262,23 @@ def test_full_refresh_equals_the_retention_of_the_grown_tables(spark, request, t
         is_stored = any(all(other[column] == row[column] for column in key) for other in old)
         return due and due["decoded"] < int(row["block_number"]) <= due["new_cursor"] and not is_stored
 
-    grown = grow(folder, tmp_path, is_new, by_sql("campaign_increment", folder).to_pylist())
-    assert_same_rows(loads.full_refresh(spark, folder), by_sql("campaign_retention", grown))
+    return by_sql("campaign_retention", grow(folder, target, is_new, by_sql("campaign_increment", folder).to_pylist()))
+
+
+@pytest.mark.parametrize("exports", ["sample", "awkward"])
+def test_full_refresh_equals_the_retention_of_the_grown_tables(spark, request, tmp_path, exports):
+    folder = request.getfixturevalue(exports)
+    assert_same_rows(loads.full_refresh(spark, folder), retention_after_refresh(folder, tmp_path))
+
+
+def test_refreshing_the_busiest_pool_equals_a_refresh_that_tracks_only_it(spark, awkward, tmp_path):
+    tables = awkward_tables(seed=1)
+    logs = {(row["chain_name"], row["address"].lower(), row["transaction_hash"]) for row in tables["raw_logs"]}
+    ((pool, _),) = Counter(sorted(row[:2] for row in logs)).most_common(1)
+    listed = [row for row in tables["tracked_pools"] if (row["chain_name"], row["pool_address"].lower()) == pool]
+    tables["tracked_pools"] = [(*pool, min(filter(None, (row["opportunity_url"] for row in listed))))]
+    expected = retention_after_refresh(write_exports(tmp_path / "one", **tables), tmp_path / "grown")
+    assert_same_rows(loads.pool_refresh(spark, awkward), [(*row, row[:2] == pool) for row in tuples(expected)])
 
 
 def test_full_refresh_skips_events_that_history_holds_and_survives_a_restart(small, warehouse):
