@@ -31,6 +31,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _MAIN_ROLE = re.compile(r"""\srole\s*+=\s*+["']?main\b""", re.IGNORECASE)
 _LAYOUT_HINT = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
@@ -96,7 +98,7 @@ def _blocks(html: str) -> tuple[list[tuple[str, int]], list[slice]]:
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         place = stack[-1][1]
         if (text if pieces else text.strip()) and not place & (_IN_FURNITURE | _IN_BYLINE):
-            pieces.append((unescape(text), place))
+            pieces.append((unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)) if "&" in text else text, place))
         if not tag:
             continue
         tag = tag.lower()

@@ -55,7 +55,7 @@ def test_the_alignment_is_a_longest_common_subsequence(first, second):
         ("<div><a href=/>Home</a> | <a href=/b>Back</a></div><p>See <a href=/c>this</a> page", ["See this page"]),
         ("<div>tip</div><div><h1>head</h1><p>a longer story</div><div><p>nice!</div>", ["head", "a longer story"]),
         ("<div><h1>head</h1><p>lead</div><div><p>a longer story</div>", ["head", "lead", "a longer story"]),
-        ("<div>" * 20_000 + "deep" + "<a b='" * 20_000, ["deep"]),
+        ("<div>" * 20_000 + f"deep&#{'9' * 5000};" + "<a b='" * 20_000, ["deep\ufffd"]),
     ],
     ids=["blocks", "unshown", "furniture", "comments", "headers", "main", "links", "region", "no region", "malformed"],
 )
