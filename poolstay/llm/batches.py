@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 from poolstay.functions import named
 
 Columns = Mapping[str, Any]
+Work = Callable[[pa.RecordBatch], Columns]
 
 # A null text is empty, and bytes that are not UTF-8 become U+FFFD.
 TEXT_SQL = "make_valid_utf8(coalesce(text, ''))"
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 def texts_of(docs: DataFrame, **more: str) -> DataFrame:
@@ -43,7 +44,7 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
-def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     """Turn each small batch of ``rows`` into the columns of ``schema``, which ``work`` returns by name."""
     use_small_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
@@ -52,6 +53,7 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], sche
         for batch in batches:
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(work(batch), layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -17,7 +17,7 @@ from poolstay.llm.quality_classifier import QualityModel, score_documents, train
 from poolstay.llm.quality_rules import judge_documents, language_references
 from poolstay.llm.substring_dedup import remove_repeats
 from poolstay.llm.token_counts import count_tokens
-from poolstay.llm.word_codec import decode_documents, encode_documents
+from poolstay.llm.word_codec import round_trip
 
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 1024
@@ -78,7 +78,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents")))
+    decoded = round_trip(read_table(spark, folder, "documents"))
     digests = named(
         n_tokens="cast(size(ids) AS bigint)",
         ids_sha256="sha2(concat_ws(' ', cast(ids AS array<string>)), 256)",

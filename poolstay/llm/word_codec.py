@@ -7,6 +7,7 @@ ids of its words in order.
 from __future__ import annotations
 
 import json
+import os
 from functools import cached_property, partial
 
 import numpy as np
@@ -14,12 +15,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from poolstay.functions import named
 from poolstay.llm.batches import (
     Columns,
+    Work,
     bounds_of,
     broadcast,
     from_lists,
@@ -34,6 +36,8 @@ from poolstay.llm.vocabulary import WORD_BPE, read_tokenizer
 from poolstay.llm.words import WORDS_SQL, Words, split_words
 from poolstay.operators.joins import lookup
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _RARE = -1
 _WORDS_PER_CALL = 4096
 # Words are ranked in steps of a quarter octave of their count; long ones rank lowest, whatever their count.
@@ -45,6 +49,7 @@ def word_table(docs: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame:
     encoder = _load(tokenizer)
 
     def encode(batch: pa.RecordBatch) -> Columns:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         ids = []
         for start in range(0, batch.num_rows, _WORDS_PER_CALL):
             words = batch["word"].slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
@@ -67,6 +72,29 @@ def encode_documents(docs: DataFrame, tokenizer: str = WORD_BPE, broadcast_words
     Every row gives one row, also if it is repeated or its id is null; no rows give none. A null or
     blank text has no ids, and a long one is encoded whole. No special tokens are added.
     """
+    return map_batches(*_words_with_ids(docs, tokenizer, broadcast_words), _ENCODED)
+
+
+def decode_documents(encoded: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame:
+    """Join ``ids`` to the vocabulary's pieces and string them together: rows ``(doc_id, ids, text)``.
+
+    The piece table is as large as the vocabulary, so it is broadcast and no id is shuffled. As in
+    the ``tokenizers`` library without a decoder, a space separates the pieces, special tokens stay,
+    and ids that are null or not in the vocabulary are left out. A null or empty list gives empty text.
+    """
+    lists = encoded.select(*named(doc_id="cast(doc_id AS bigint)", ids="cast(ids AS array<int>)"))
+    return map_batches(lists, partial(_join_pieces, _piece_table(encoded.sparkSession, tokenizer)), _DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer: str = WORD_BPE, broadcast_words: int = 1 << 20) -> DataFrame:
+    """Decode what :func:`encode_documents` gives, in the same Python worker, which halves the workers' memory."""
+    pieces = _piece_table(docs.sparkSession, tokenizer)
+    rows, join_ids = _words_with_ids(docs, tokenizer, broadcast_words)
+    return map_batches(rows, lambda batch: _join_pieces(pieces, join_ids(batch)), _DECODED)
+
+
+def _words_with_ids(docs: DataFrame, tokenizer: str, broadcast_words: int) -> tuple[DataFrame, Work]:
+    """Each document's words beside the ids of its rare ones, and the function that strings all ids together."""
     spark, texts = docs.sparkSession, keyed_texts(docs)
     with temporary_tables(spark) as store:
         table = store(word_table(docs, tokenizer).select("word", "ids", *named(level=_LEVEL)))
@@ -82,32 +110,16 @@ def encode_documents(docs: DataFrame, tokenizer: str = WORD_BPE, broadcast_words
     # As numbers of frequent words, the documents take much less room in the shuffle than as text.
     numbered = map_batches(texts, partial(_number_words, frequent), "doc_id long, key long, numbers array<int>")
     joined = lookup(numbered, rare, ["key", "doc_id"], "left").drop("key")
-    return map_batches(joined, partial(_join_ids, frequent), "doc_id long, ids array<int>")
-
+    return joined, partial(_join_ids, frequent)
 
-def decode_documents(encoded: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame:
-    """Join ``ids`` to the vocabulary's pieces and string them together: rows ``(doc_id, ids, text)``.
 
-    The piece table is as large as the vocabulary, so it is broadcast and no id is shuffled. As in
-    the ``tokenizers`` library without a decoder, a space separates the pieces, special tokens stay,
-    and ids that are null or not in the vocabulary are left out. A null or empty list gives empty text.
-    """
+def _piece_table(spark: SparkSession, tokenizer: str) -> Broadcast:
+    """The piece of each id, followed by a null for all ids beyond."""
     definition = read_tokenizer(tokenizer)
     if json.loads(definition)["decoder"] is not None:
         raise ValueError("the tokenizer must have no decoder of its own")
     piece_of = {number: piece for piece, number in Tokenizer.from_str(definition).get_vocab().items()}
-    size = max(piece_of) + 1
-    pieces = broadcast(encoded.sparkSession, pa.array(map(piece_of.get, range(size + 1)), pa.string()))
-
-    def decode(batch: pa.RecordBatch) -> Columns:
-        bounds, ids = from_lists(batch["ids"])
-        found = pieces.value.take(np.minimum(ids.fill_null(size).to_numpy().view(np.uint32), size))
-        if found.null_count:
-            bounds, found = bounds_of(found.is_valid().to_numpy(zero_copy_only=False))[bounds], found.drop_null()
-        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pc.binary_join(to_lists(bounds, found), " ")}
-
-    lists = encoded.select(*named(doc_id="cast(doc_id AS bigint)", ids="cast(ids AS array<int>)"))
-    return map_batches(lists, decode, "doc_id long, ids array<int>, text string")
+    return broadcast(spark, pa.array(map(piece_of.get, range(max(piece_of) + 2)), pa.string()))
 
 
 def _load(tokenizer: str) -> Tokenizer:
@@ -183,3 +195,12 @@ def _join_ids(frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
     starts[rare], ends[rare] = len(table.ids) + rare_bounds[:-1], len(table.ids) + rare_bounds[1:]
     ids = np.concatenate([table.ids, rare_ids.to_numpy()])[ranges(starts, ends - starts)]
     return {"doc_id": batch["doc_id"], "ids": to_lists(bounds_of(ends - starts)[word_bounds], ids)}
+
+
+def _join_pieces(pieces: Broadcast, batch: Columns) -> Columns:
+    bounds, ids = from_lists(batch["ids"])
+    beyond = len(pieces.value) - 1
+    found = pieces.value.take(np.minimum(ids.fill_null(beyond).to_numpy().view(np.uint32), beyond))
+    if found.null_count:
+        bounds, found = bounds_of(found.is_valid().to_numpy(zero_copy_only=False))[bounds], found.drop_null()
+    return {"doc_id": batch["doc_id"], "ids": batch["ids"], "text": pc.binary_join(to_lists(bounds, found), " ")}
