@@ -12,8 +12,8 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "  It's   we'll\n\nthey're 'r '' I'M  ",
-    "no break line\x1cfile\x85next\0nul",
-    "é ́x İstanbul ΟΔΟΣ 日本語のテキスト 😀😀 ٣٤",
+    "no\u00a0break\u2028line\x1cfile\x85next\0nul",
+    "e\u0301 \u0301x İstanbul ΟΔΟΣ 日本語のテキスト 😀😀 ٣٤",
     "a<|endoftext|>b <|endoftext|><|startoftext|> <|ENDOFTEXT|>",
     "ab" * 5_000,
     " ".join(f"w{number}" for number in range(30_000)),

@@ -36,7 +36,7 @@ def test_a_gram_hash_depends_on_exactly_its_own_words():
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     broken = spark.sql("SELECT 1 AS doc_id, cast(X'61FF62' AS string) AS text")  # corrupted for the test
-    assert texts_of(broken).first().text == "a�b"
+    assert texts_of(broken).first().text == "a\ufffdb"
 
 
 def test_temporary_tables_go_and_stored_ones_stay(spark):
