@@ -5,7 +5,7 @@ set is compared with a group's members only if its overlap with the group as a w
 a match (Li, Yu and Koudas, "LES3", 2021). Here every member is linked to its group's leader, so a
 group is already one class: a million near copies cost a million comparisons, not their square.
 
-A *token* is the 64-bit hash of a shingle, and a *node* is a distinct set of tokens.
+A *token* is the 64-bit hash of a shingle, and a *node* is the set of tokens of a distinct text.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
 from poolstay.functions import named
@@ -27,6 +26,7 @@ from poolstay.llm.words import gram_hashes, split_words
 from poolstay.operators.joins import lookup, stack
 
 _BLOCK_TOKENS = 1 << 16
+_DIGEST = "substr(unhex(sha2(text, 256)), 1, 16)"
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -44,27 +44,24 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
+    texts = texts_of(docs)
     with temporary_tables(docs.sparkSession) as store:
-        rows = store(_screened_sets(texts_of(docs), shingle_words, least, store))
-        distinct = rows.where("digest IS NOT NULL").groupBy("digest", *named(size="n_shingles"))
-        distinct = distinct.agg(*named(first_id="min(doc_id)", tokens="any_value(tokens)"))
-        sets = store(distinct.select("*", *named(node="monotonically_increasing_id()")))
+        nodes = store(_screened_sets(texts, shingle_words, least, store))
+        sets = nodes.where("tokens IS NOT NULL").drop("digest")
         prefixes = store(_prefixes(sets, least))
         members = store(_groups(sets, prefixes, least))
         candidates = store(_qualifying_groups(prefixes, members, least, store))
         leaders = members.select(*named(node="group")).distinct()
-        links = stack(
-            [
-                _open_groups(candidates, members, least, store),
-                members.join(leaders, "node").select(*named(a="node", b="group")),
-            ]
-        )
-        nodes = sets.select("digest", "first_id", "node").join(members.select("node", "group"), "node", "left")
-        nodes = store(nodes.select("digest", "first_id", *named(node="coalesce(group, node)")))
-        classes = smallest_reachable(nodes, store(links)).select("digest", "component_id")
-        linked = lookup(rows.where("digest IS NOT NULL").drop("tokens"), classes, ["digest"]).drop("digest")
-        alone = rows.where("digest IS NULL").select("doc_id", "n_shingles", *named(component_id="doc_id"))
-        return stored(linked.unionByName(alone))
+        led_elsewhere = members.join(leaders, "node").select(*named(a="node", b="group"))
+        links = store(_open_groups(candidates, members, least, store).unionByName(led_elsewhere))
+
+        grouped = nodes.join(members.select("node", "group"), "node", "left")
+        grouped = grouped.select("digest", "size", *named(node="coalesce(group, node)"))
+        copies = texts.select(*named(first_id="doc_id", digest=_DIGEST))
+        rows = store(lookup(copies, grouped, ["digest"]).drop("digest"))
+        component = "if(size = 0 OR first_id IS NULL, first_id, component_id)"
+        classes = smallest_reachable(rows, links)
+        return stored(classes.select(*named(doc_id="first_id", n_shingles="size", component_id=component)))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -81,11 +78,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 def _screened_sets(texts: DataFrame, shingle_words: int, least: Fraction, store: Store) -> DataFrame:
-    """Every document's set size, and its tokens unless it is shown to resemble no other document.
+    """Every node with its text's ``digest`` and its ``size``, and its ``tokens`` unless it resembles no other.
 
     Two sets that match share at least ``least + part - 1`` of either one within the ``part`` of
-    each that has the smallest hashes. Most documents fail this, having sent only that part of their
-    tokens through one partial aggregation. A token that only one id has is *private* to it.
+    each that has the smallest hashes. Most texts fail this, having sent only that part of their
+    tokens through one partial aggregation. A token that only one text has is *private* to it.
     """
     part = min((1 - least) * Fraction(4, 3), 1)
     needed = least + part - 1
@@ -93,25 +90,27 @@ def _screened_sets(texts: DataFrame, shingle_words: int, least: Fraction, store:
     def sample(batch: pa.RecordBatch) -> Columns:
         bounds, tokens = _token_sets(batch["text"], shingle_words)
         taken = _times(part, np.diff(bounds))
-        return {"doc_id": np.repeat(batch["doc_id"].to_numpy(), taken), "token": tokens[ranges(bounds[:-1], taken)]}
+        return {"owner": np.repeat(batch["owner"].to_numpy(), taken), "token": tokens[ranges(bounds[:-1], taken)]}
 
     def screen(batch: pa.RecordBatch) -> Columns:
         bounds, tokens = _token_sets(batch["text"], shingle_words)
         sizes = np.diff(bounds)
         passed = (_times(part, sizes) - batch["private"].to_numpy() >= _times(needed, sizes)) & (sizes > 0)
-        passed &= batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+        passed &= batch["has_id"].to_numpy(zero_copy_only=False)
         sets = [tokens[start:end] if keep else None for keep, (start, end) in zip(passed, pairwise(bounds.tolist()))]
-        digests = [None if own is None else xxhash.xxh3_128_digest(own) for own in sets]
-        return {"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "tokens": sets}
-
-    sampled = map_batches(texts.where("doc_id IS NOT NULL"), sample, "doc_id long, token long")
-    owners = sampled.groupBy("token").agg(*named(doc_id="min(doc_id)", last="max(doc_id)")).where("doc_id = last")
-    tallies = stack([owners.select("doc_id", *named(is_token="true")), texts.select("doc_id")])
-    # Rows that share an id may share their "private" tokens with each other, so they all pass.
-    n_private = "if(count_if(is_token IS NULL) > 1, 0, count(is_token))"
-    private = store(tallies.groupBy("doc_id").agg(*named(private=n_private)))
-    counted = texts.join(private, "doc_id", "left").fillna({"private": 0})
-    return map_batches(counted, screen, "doc_id long, n_shingles long, digest binary, tokens array<long>")
+        return {"digest": batch["digest"], "size": sizes, "tokens": sets}
+
+    owned = texts.select("text", *named(owner="xxhash64(text)", has_id="doc_id IS NOT NULL"))
+    owners = map_batches(owned, sample, "owner long, token long").groupBy("token")
+    sole = owners.agg(*named(owner="min(owner)", last="max(owner)")).where("owner = last")
+    private = store(sole.groupBy("owner").agg(*named(private="count(*)")))
+    # One aggregation both merges the copies of a text and hands it its count. Texts whose hashes collide all pass.
+    merged = named(texts="collect_set(text)", private="coalesce(max(private), 0)", has_id="bool_or(has_id)")
+    distinct = stack([owned, private]).groupBy("owner").agg(*merged)
+    distinct = distinct.select("has_id", *named(private="if(size(texts) > 1, 0, private)", text="explode(texts)"))
+    schema = "digest binary, size long, tokens array<long>"
+    screened = map_batches(distinct.select("*", *named(digest=_DIGEST)), screen, schema)
+    return screened.select("*", *named(node="monotonically_increasing_id()"))
 
 
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
