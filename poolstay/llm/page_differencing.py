@@ -122,7 +122,7 @@ def _align(batch: pa.RecordBatch) -> Columns:
     for first in range(0, len(hashes), 2):
         both = (first, first + 1)
         aligned = np.array(common_subsequence(hashes[first].tolist(), hashes[first + 1].tolist())).T
-        are_copies = any(_holds_article(shared, standings[page], sizes[page]) for page, shared in zip(both, aligned))
+        are_copies = all(_holds_article(shared, standings[page], sizes[page]) for page, shared in zip(both, aligned))
         if len(aligned) and not are_copies:
             for page, shared in zip(both, aligned):
                 voters.append(page)

@@ -68,6 +68,7 @@ def test_neighbours_reveal_a_template_that_the_markup_hides(spark):
     articles[11] = articles[12] = articles[10]
     articles[21] = [edited(articles[20][0], 0, 1), *articles[20][1:]]
     articles[31][2] = articles[30][2]
+    articles[35] = ["Brief."]
     rows = [(at, f"https://News.example.com/{at:03}", unlabelled(article)) for at, article in enumerate(articles)]
     rows.append((99, "https://other.example.com/001", unlabelled(["alone"])))
     expected = [(at, "\n".join(article)) for at, article in enumerate(articles)]
