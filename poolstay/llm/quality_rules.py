@@ -18,6 +18,7 @@ from poolstay.llm.storage import temporary_tables
 from poolstay.llm.words import WORDS_SQL
 from poolstay.operators.joins import lookup
 
+_LANG = "coalesce(cast(lang AS string), '')"
 _FOLDS = 15
 _LONGEST_COMMON_WORD = 5
 # What is left of a text without spaces and small or caseless letters: short, so cheap to search again.
@@ -78,7 +79,7 @@ def language_references(
     into one fold, so no number of them moves a reference. A null ``lang`` is a language named by the
     empty string; one with fewer than ``min_documents`` gets no reference, and no rows give none.
     """
-    texts = docs.select(*named(lang="coalesce(cast(lang AS string), '')", text=TEXT_SQL)).where("length(text) >= 200")
+    texts = docs.select(*named(lang=_LANG, text=TEXT_SQL)).where("length(text) >= 200")
     fold = f"pmod(xxhash64(text), {_FOLDS})"
     classified = _computed_once(_with_classes(texts), "lang", "text", "marks", "symbols", "classes", fold=fold)
     prose = classified.where("50 * symbols < length(text) AND 4 * length(marks) < length(text)")
@@ -113,8 +114,9 @@ def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], li
       a run of three that the text holds more than once).
     * ``base_failed``: too few words, or too many repeated ones.
     * ``nearest_lang`` with its ``char_distance`` and ``word_distance``, from 0 to 1. The nearest
-      reference counts, not the declared language, so a wrong or missing ``lang`` rejects nothing.
-    * ``kept``: the base rules hold and the distances are within the :class:`Limits`.
+      reference counts, not the declared language, so a wrong ``lang`` rejects nothing.
+    * ``kept``: the base rules hold and the distances are within the :class:`Limits`. If the declared
+      language has no reference, its common words are unknown and only the characters count.
 
     Every row gives one row, also if it is repeated or its id is null; no rows give none. A null or
     empty text has counts of 0 and fails, and a long one is measured whole. Distances are null for a
@@ -133,9 +135,10 @@ def keep_documents(docs: DataFrame, references: Sequence[LanguageReference], lim
 
 def _judge(docs: DataFrame, carried: str, references: Sequence[LanguageReference], limits: Limits) -> DataFrame:
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    rows = _with_classes(docs.select(*named(carried=carried, text=TEXT_SQL)))
-    rows = _with_counts(_computed_once(rows, "carried", "text", "marks", "classes", words=WORDS_SQL))
-    rows = _computed_once(_with_uses(rows, vocabulary), "carried", "classes", "uses", *_COUNTS)
+    known = " OR ".join(f"{_LANG} = {literal(reference.lang)}" for reference in references) or "false"
+    rows = _with_classes(docs.select(*named(carried=carried, is_known=known, text=TEXT_SQL)))
+    rows = _with_counts(_computed_once(rows, "carried", "is_known", "text", "marks", "classes", words=WORDS_SQL))
+    rows = _computed_once(_with_uses(rows, vocabulary), "carried", "is_known", "classes", "uses", *_COUNTS)
     too_short = f"n_words < {max(limits.min_words, 1)}"
     nearest = f"if({too_short}, NULL, {_nearest(references, vocabulary, limits)})"
     failed = f"{too_short} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
@@ -210,7 +213,7 @@ def _nearest(references: Sequence[LanguageReference], vocabulary: Sequence[str],
     )
     excess = (
         f"gap.chars / ({limits.max_char_distance**2!r}D + {limits.char_noise!r}D / n_words) + "
-        f"gap.words / ({limits.max_word_distance**2!r}D + {limits.word_noise!r}D / n_words)"
+        f"int(is_known) * gap.words / ({limits.max_word_distance**2!r}D + {limits.word_noise!r}D / n_words)"
     )
     return (
         f"array_min(transform({compared}, gap -> struct({excess} AS excess, gap.lang AS nearest_lang, "

@@ -28,7 +28,7 @@ def distance(first, second):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return language_references(documents(spark, [prose(seed, 300) for seed in range(90)], lang=None))
+    return language_references(documents(spark, [prose(seed, 300) for seed in range(90)]))
 
 
 def test_base_counts_of_odd_rows(spark, references):
@@ -58,9 +58,16 @@ def test_prose_stays_and_junk_that_passes_the_base_rules_goes(spark, references)
     assert [(row.base_failed, row.kept) for row in rows.collect()] == [(False, False)] * 3 + [(False, True)] * 200
 
 
+def test_a_language_without_a_reference_is_judged_by_its_characters_alone(spark, references):
+    foreign = " ".join(word for word in prose(1, 3000).split() if len(word) > 4)
+    for lang, kept in (("en", [False, False]), ("xx", [True, False]), (None, [True, False])):
+        judged = judge_documents(documents(spark, [foreign, foreign.upper()], lang=lang), references)
+        assert [row.kept for row in judged.collect()] == kept
+
+
 def test_a_mass_of_copies_does_not_move_a_reference(spark, references):
     texts = [prose(seed, 300) for seed in range(90)] + ["spam eggs ham " * 40] * 500
-    (flooded,), (plain,) = language_references(documents(spark, texts)), references
+    (flooded,), (plain,) = language_references(documents(spark, texts, lang=None)), references
     assert "spam" not in flooded.word_shares
     assert flooded.word_shares["the"] == pytest.approx(plain.word_shares["the"], rel=0.1)
 
