@@ -81,7 +81,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     known = labels.select(*named(doc_id="cast(doc_id AS bigint)", label="try_cast(label AS double)"))
     agreed = known.where("label IN (0, 1)").groupBy("doc_id").agg(*named(label="avg(label)")).where("label IN (0, 1)")
     drawn = agreed.join(texts_of(docs), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
-    state = np.zeros((2, (1 << training.bits) + 1))
+    state = np.zeros((2, (1 << training.bits) + 1), np.float32)
     with temporary_tables(spark) as store:
         chosen = store(drawn.limit(training.max_examples))
         shards = max(1, -(-chosen.count() // training.examples_per_shard))
@@ -93,9 +93,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
         for _ in range(training.passes):
             learn = partial(_learn_shard, training, broadcast(spark, state))
             states = by_shard.groupBy("shard").applyInArrow(lambda rows: learn(rows), "shard long, state binary")
-            if learned := [np.frombuffer(row.state) for row in sorted(states.collect())]:
-                state = np.mean(learned, axis=0).reshape(state.shape)
-    return QualityModel(_weights(*state, training), training)
+            for (mean,) in states.groupBy().applyInArrow(lambda rows: _mean_state(rows), "state binary").collect():
+                state = np.frombuffer(mean, np.float32).reshape(state.shape)
+    return QualityModel(_weights(*state.astype(np.float64), training), training)
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -167,7 +167,7 @@ def _sparse_vectors(training: Training, batch: pa.RecordBatch) -> Columns:
 
 def _learn_shard(training: Training, start: Broadcast, examples: pa.Table) -> pa.Table:
     """Update a copy of the state with one shard's examples; a small shard is gone through several times."""
-    state = start.value.copy()
+    state = start.value.astype(np.float64)
     pulls, squares = state
     bounds, all_slots = from_lists(examples["slots"].combine_chunks())
     all_slots, all_values = all_slots.to_numpy(), examples["values"].combine_chunks().flatten().to_numpy()
@@ -181,7 +181,13 @@ def _learn_shard(training: Training, start: Broadcast, examples: pa.Table) -> pa
         after = before + gradient**2
         pulls[slots] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
         squares[slots] = after
-    return pa.table({"shard": examples["shard"][:1], "state": [state.tobytes()]})
+    return pa.table({"shard": examples["shard"][:1], "state": [state.astype(np.float32).tobytes()]})
+
+
+def _mean_state(states: pa.Table) -> pa.Table:
+    """Average the few shards' states in a fixed order, so that only one state leaves the executors."""
+    learned = [np.frombuffer(state, np.float32) for state in states.sort_by("shard")["state"].to_pylist()]
+    return pa.table({"state": [np.mean(learned, axis=0).tobytes()]})
 
 
 def _weights(pulls: np.ndarray, squares: np.ndarray, training: Training) -> np.ndarray:
