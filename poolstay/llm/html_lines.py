@@ -35,6 +35,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _MAIN_ROLE = re.compile(r"""\srole\s*+=\s*+["']?main\b""", re.IGNORECASE)
 _LAYOUT_HINT = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+# Publishing systems list an article's topics among its classes.
+_TOPIC = re.compile(r"\b(?:category|tag|topic)[-_]\S*")
 
 
 class Line(NamedTuple):
@@ -46,7 +48,9 @@ class Line(NamedTuple):
 
 
 # What an element inherits from those around it.
-_IN_FURNITURE, _IN_PROSE, _IN_MAIN, _IN_ARTICLE, _IN_LINK, _IN_HEADLINE, _IN_BYLINE = (1 << bit for bit in range(7))
+_IN_PROSE, _IN_MAIN, _IN_ARTICLE, _IN_LINK, _IN_HEADLINE = (1 << bit for bit in range(5))
+_IN_FURNITURE, _IN_BYLINE, _IN_FORM = (1 << bit for bit in range(5, 8))
+_SET_APART = _IN_FURNITURE | _IN_BYLINE | _IN_FORM
 
 
 def read_lines(html: str) -> list[Line]:
@@ -97,7 +101,7 @@ def _blocks(html: str) -> tuple[list[tuple[str, int]], list[slice]]:
     parts = [*_MARKUP.split(html), None, None, None, None]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         place = stack[-1][1]
-        if (text if pieces else text.strip()) and not place & (_IN_FURNITURE | _IN_BYLINE):
+        if (text if pieces else text.strip()) and not place & _SET_APART:
             pieces.append((unescape(_ENDLESS_NUMBER.sub(r"&#\1", text)) if "&" in text else text, place))
         if not tag:
             continue
@@ -126,9 +130,11 @@ def _place(tag: str, attributes: str, outer: int) -> int:
         return outer & _IN_ARTICLE | _IN_MAIN
     if outer & _IN_FURNITURE or tag in ("html", "body"):
         return outer
-    names = _furniture_names(attributes) if attributes else set()
+    names = _furniture_names(tag, attributes) if attributes else set()
     if tag in _FURNITURE:
         names.add(tag)
+    if names == {"form"}:
+        return outer | _IN_FORM
     if names:
         # The header of an article holds its headline beside the byline.
         return outer | (_IN_BYLINE if names == {"header"} and outer & (_IN_ARTICLE | _IN_MAIN) else _IN_FURNITURE)
@@ -136,13 +142,18 @@ def _place(tag: str, attributes: str, outer: int) -> int:
         return outer & ~_IN_BYLINE | _IN_PROSE | (_IN_HEADLINE if tag == "h1" else 0)
     if tag in _PROSE:
         return outer | _IN_PROSE
-    return outer | (_IN_ARTICLE if tag == "article" else _IN_LINK if tag == "a" else 0)
+    if tag == "article":
+        # Some frameworks wrap the whole page in one form, which then does not hide the article.
+        return outer if outer & _IN_ARTICLE else outer & ~_IN_FORM | _IN_ARTICLE
+    return outer | (_IN_LINK if tag == "a" else 0)
 
 
-def _furniture_names(attributes: str) -> set[str]:
+def _furniture_names(tag: str, attributes: str) -> set[str]:
     found = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     style = found.get("style", "").replace(" ", "")
     if "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in style:
         return {"hidden"}
     labels = _LAYOUT_HINT.sub("", " ".join(found.get(name, "") for name in ("class", "id", "role")))
+    if tag == "article":
+        labels = _TOPIC.sub("", labels)
     return set(re.findall("[a-z]+", labels)) & _FURNITURE_NAMES

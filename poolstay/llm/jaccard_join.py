@@ -41,10 +41,31 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float
     counts whole. A null or blank text has none and links with nothing, and neither does a row whose
     id is null. Repeated rows are copies of each other.
     """
+    return _classes(docs, shingle_words, threshold)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Keep, with all its columns, the document with the smallest id in each class of :func:`similar_documents`.
+
+    Of rows equal in id and text one stays. Other rows that share an id are each judged in their own class.
+
+    The texts are shuffled once, by id and text together and after repeats have been merged, so neither
+    a mass of null ids nor a mass of equal rows meets in one task.
+    """
+    key = {"key": "xxhash64(text)"}
+    classes = _classes(docs, shingle_words, threshold, **key)
+    firsts = classes.where("doc_id = component_id").select("doc_id", "key").distinct()
+    rows = texts_of(docs, **key, document="struct(*)").drop("text").dropDuplicates(["doc_id", "key"])
+    marked = rows.join(firsts.select("*", *named(first="true")), ["doc_id", "key"], "left")
+    return marked.where("first OR doc_id IS NULL").select("document.*")
+
+
+def _classes(docs: DataFrame, shingle_words: int, threshold: float, **carried: str) -> DataFrame:
+    """The rows of :func:`similar_documents`, followed by the ``carried`` expressions of each document."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
-    texts = texts_of(docs)
+    texts = texts_of(docs, **carried)
     with temporary_tables(docs.sparkSession) as store:
         nodes = store(_screened_sets(texts, shingle_words, least, store))
         sets = nodes.where("tokens IS NOT NULL").drop("digest")
@@ -57,24 +78,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float
 
         grouped = nodes.join(members.select("node", "group"), "node", "left")
         grouped = grouped.select("digest", "size", *named(node="coalesce(group, node)"))
-        copies = texts.select(*named(first_id="doc_id", digest=_DIGEST))
+        copies = texts.select(*named(first_id="doc_id", digest=_DIGEST), *carried)
         rows = store(lookup(copies, grouped, ["digest"]).drop("digest"))
         component = "if(size = 0 OR first_id IS NULL, first_id, component_id)"
         classes = smallest_reachable(rows, links)
-        return stored(classes.select(*named(doc_id="first_id", n_shingles="size", component_id=component)))
-
-
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id in each class of :func:`similar_documents`.
-
-    Of rows equal in id and text one stays. Other rows that share an id stay or go together.
-    """
-    classes = similar_documents(docs, shingle_words, threshold)
-    firsts = classes.where("doc_id <=> component_id").select("doc_id").distinct()
-    rows = docs.select(*named(doc_id="cast(doc_id AS bigint)", key="xxhash64(text)", document="struct(*)"))
-    kept = rows.repartition("doc_id").dropDuplicates(["doc_id", "key"])
-    marked = kept.join(firsts.select("doc_id", *named(first="true")), "doc_id", "left")
-    return marked.where("first OR doc_id IS NULL").select("document.*")
+        return stored(classes.select(*named(doc_id="first_id", n_shingles="size", component_id=component), *carried))
 
 
 def _screened_sets(texts: DataFrame, shingle_words: int, least: Fraction, store: Store) -> DataFrame:

@@ -18,7 +18,6 @@ from poolstay.llm.storage import temporary_tables
 from poolstay.llm.words import WORDS_SQL
 from poolstay.operators.joins import lookup
 
-_LANG = "coalesce(cast(lang AS string), '')"
 _FOLDS = 15
 _LONGEST_COMMON_WORD = 5
 # What is left of a text without spaces and small or caseless letters: short, so cheap to search again.
@@ -76,10 +75,10 @@ def language_references(
 
     Prose is any text of 200 characters or more that consists mostly of small letters and has hardly
     any symbols. Each share is the median of its means over folds of the texts. Copies of a text fall
-    into one fold, so no number of them moves a reference. A null ``lang`` is a language named by the
-    empty string; one with fewer than ``min_documents`` gets no reference, and no rows give none.
+    into one fold, so no number of them moves a reference. A null or missing ``lang`` is a language named
+    by the empty string; one with fewer than ``min_documents`` gets no reference, and no rows give none.
     """
-    texts = docs.select(*named(lang=_LANG, text=TEXT_SQL)).where("length(text) >= 200")
+    texts = docs.select(*named(lang=_lang_of(docs), text=TEXT_SQL)).where("length(text) >= 200")
     fold = f"pmod(xxhash64(text), {_FOLDS})"
     classified = _computed_once(_with_classes(texts), "lang", "text", "marks", "symbols", "classes", fold=fold)
     prose = classified.where("50 * symbols < length(text) AND 4 * length(marks) < length(text)")
@@ -135,7 +134,7 @@ def keep_documents(docs: DataFrame, references: Sequence[LanguageReference], lim
 
 def _judge(docs: DataFrame, carried: str, references: Sequence[LanguageReference], limits: Limits) -> DataFrame:
     vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    known = " OR ".join(f"{_LANG} = {literal(reference.lang)}" for reference in references) or "false"
+    known = " OR ".join(f"{_lang_of(docs)} = {literal(reference.lang)}" for reference in references) or "false"
     rows = _with_classes(docs.select(*named(carried=carried, is_known=known, text=TEXT_SQL)))
     rows = _with_counts(_computed_once(rows, "carried", "is_known", "text", "marks", "classes", words=WORDS_SQL))
     rows = _computed_once(_with_uses(rows, vocabulary), "carried", "is_known", "classes", "uses", *_COUNTS)
@@ -146,6 +145,10 @@ def _judge(docs: DataFrame, carried: str, references: Sequence[LanguageReference
     return rows.select("*", "nearest.*", *named(kept="NOT base_failed AND coalesce(nearest.excess <= 1, true)"))
 
 
+def _lang_of(docs: DataFrame) -> str:
+    return "coalesce(cast(lang AS string), '')" if "lang" in map(str.lower, docs.columns) else "''"
+
+
 def _computed_once(rows: DataFrame, *columns: str, **expressions: str) -> DataFrame:
     """Select through a generator, which keeps the optimizer from copying costly expressions into their users."""
     fields = [*columns, *(f"{expression} AS {name}" for name, expression in expressions.items())]

@@ -1,11 +1,13 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from poolstay.llm import jaccard_join, queries
-from poolstay.llm.jaccard_join import similar_documents
+from poolstay.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tests.llm.support import documents, edited, odd_rows, prose, same_rows, smallest_linked, words_of
+from tests.support import settings
 
 
 def all_pairs(texts, ids, size=5, percent=75):
@@ -50,6 +52,17 @@ def test_random_sets_crowded_around_the_threshold(spark, percent):
     same_rows(found, all_pairs(texts, range(300), 1, percent))
 
 
+def test_dropping_spreads_null_ids_and_judges_each_text_of_a_shared_id(spark):
+    unnamed = [(None, f"text {number}") for number in range(400)]
+    kept = [(1, prose(0, 100)), (2, prose(1, 100)), (3, "a repeated row"), *unnamed]
+    ids, texts = zip(*kept, (2, edited(prose(0, 100), 0, 1)), *[(3, "a repeated row")] * 400)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        distinct = drop_near_duplicates(documents(spark, texts, ids))
+        rows = distinct.selectExpr("doc_id", "text", "spark_partition_id() AS task").collect()
+    assert Counter(row[:2] for row in rows) == Counter(kept)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_no_documents_give_no_rows(spark):
     assert similar_documents(documents(spark, [])).count() == 0
 

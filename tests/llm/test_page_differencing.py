@@ -63,6 +63,20 @@ def test_reading_lines(page, lines):
     assert [line.text for line in read_lines(page)] == lines
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form id=page><p>Search<article><h1>head</h1><p>story<form><p>Vote</form></article><p>Log in</form>",
+        "<article><h1>head</h1><p>story</p><form><article>Preview</article></form></article>",
+        "<article><h1>head</h1><p>story</article><form class=reply><article>Preview</article></form>",
+        "<article class='post category-social tag-ads'><h1>head</h1><p>story<p class=tag-menu>More</article>",
+    ],
+    ids=["page in a form", "form in the article", "reply form", "topics"],
+)
+def test_an_article_is_not_taken_for_the_furniture_that_it_resembles(page):
+    assert [line.text for line in read_lines(page)] == ["head", "story"]
+
+
 def test_neighbours_reveal_a_template_that_the_markup_hides(spark):
     articles = [[prose(10 * page + line, 30) for line in range(5)] for page in range(40)]
     articles[11] = articles[12] = articles[10]

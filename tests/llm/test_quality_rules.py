@@ -72,6 +72,13 @@ def test_a_mass_of_copies_does_not_move_a_reference(spark, references):
     assert flooded.word_shares["the"] == pytest.approx(plain.word_shares["the"], rel=0.1)
 
 
+def test_a_table_without_languages_is_one_language(spark, references):
+    docs = documents(spark, [prose(seed, 300) for seed in range(90)]).drop("lang")
+    (unnamed,), (english,) = language_references(docs), references
+    assert unnamed.lang == "" and unnamed.word_shares == pytest.approx(english.word_shares, abs=2e-6)
+    assert judge_documents(docs, [unnamed]).where("kept").count() == 90
+
+
 def test_without_references_the_base_rules_decide(spark):
     assert language_references(documents(spark, [])) == []
     assert judge_documents(documents(spark, []), []).count() == 0
