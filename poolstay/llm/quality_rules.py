@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +22,9 @@ from poolstay.operators.joins import lookup
 _FOLDS = 15
 _LONGEST_COMMON_WORD = 5
 # What is left of a text without spaces and small or caseless letters: short, so cheap to search again.
-_MARKS = r"regexp_replace(text, r'[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+', '')"
+# Listed characters are one table lookup in Java, so the bulk goes before any Unicode property is read.
+_WITHOUT_PLAIN_LETTERS = f"regexp_replace(text, '[ {ascii_lowercase}]+', '')"
+_MARKS = rf"regexp_replace({_WITHOUT_PLAIN_LETTERS}, r'[\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+', '')"
 _MARK_CLASSES = {
     "capitals": r"\p{Lu}\p{Lt}",
     "digits": r"\p{N}",
@@ -34,6 +37,8 @@ _OTHER_CLASSES = {
     "symbols": "length(marks) - capitals - digits - breaks - punctuation",
 }
 _CLASSES = ("letters", "capitals", "digits", "blanks", "punctuation", "symbols")
+# No word holds a space, so under these names a text's own measures can be summed along with its words.
+_MEASURES = {name: f" {name}" for name in ("documents", *_CLASSES)}
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -71,7 +76,7 @@ class Limits:
 def language_references(
     docs: DataFrame, common_words: int = 16, min_documents: int = 5, max_languages: int = 64
 ) -> list[LanguageReference]:
-    """Learn the references of the ``max_languages`` largest values of ``lang`` from all their prose.
+    """Learn the references of the ``max_languages`` largest values of ``lang`` from all their prose, in one scan.
 
     Prose is any text of 200 characters or more that consists mostly of small letters and has hardly
     any symbols. Each share is the median of its means over folds of the texts. Copies of a text fall
@@ -83,9 +88,11 @@ def language_references(
     classified = _computed_once(_with_classes(texts), "lang", "text", "marks", "symbols", "classes", fold=fold)
     prose = classified.where("50 * symbols < length(text) AND 4 * length(marks) < length(text)")
     with temporary_tables(docs.sparkSession) as store:
-        means = {name: f"avg(classes[{at}])" for at, name in enumerate(_CLASSES)}
-        folds = store(prose.groupBy("lang", "fold").agg(*named(documents="count(*)", **means)))
-        medians = f"array({', '.join(f'round(median({name}), 6)' for name in _CLASSES)})"
+        sums = store(_summed_shares(prose))
+        is_measure = f"word IN ({literals(*_MEASURES.values())})"
+        totals = {name: f"max(if(word = {literal(word)}, total, NULL))" for name, word in _MEASURES.items()}
+        folds = store(sums.where(is_measure).groupBy("lang", "fold").agg(*named(**totals)))
+        medians = f"array({', '.join(f'round(median({name} / documents), 6)' for name in _CLASSES)})"
         languages = (
             folds.groupBy("lang")
             .agg(*named(size="sum(documents)", n_folds="cast(count(*) AS int)", class_shares=medians))
@@ -94,7 +101,7 @@ def language_references(
             .limit(max_languages)
         )
         languages = store(languages)
-        shares = _word_shares(prose, folds.select("lang", "fold", "documents"), languages.select("lang", "n_folds"))
+        shares = _word_shares(sums.where(f"NOT {is_measure}"), folds, languages)
         ranked = shares.select("*", *named(place="row_number() OVER (PARTITION BY lang ORDER BY share DESC, word)"))
         common = sorted(ranked.where(f"place <= {common_words}").collect())
         return [
@@ -234,13 +241,18 @@ def _array(values: Iterable[float], kind: str) -> str:
     return f"cast(array({', '.join(f'{value!r}D' for value in values)}) AS array<{kind}>)"
 
 
-def _word_shares(prose: DataFrame, folds: DataFrame, languages: DataFrame) -> DataFrame:
+def _summed_shares(prose: DataFrame) -> DataFrame:
+    """Rows ``(lang, fold, word, total)``: each short word's share, and each measure, summed over a fold's texts."""
+    split = prose.select("lang", "fold", *named(measures="array_prepend(classes, 1D)", words=WORDS_SQL))
+    weighted = _computed_once(split, *split.columns, weight="1 / greatest(size(words), 1)")
+    listed = f"posexplode(concat(array({literals(*_MEASURES.values())}), words)) AS (at, word)"
+    uses = weighted.selectExpr("lang", "fold", "measures", "weight", listed)
+    counted = uses.where(f"at < {len(_MEASURES)} OR length(word) <= {_LONGEST_COMMON_WORD}")
+    return counted.groupBy("lang", "fold", "word").agg(*named(total="sum(coalesce(get(measures, at), weight))"))
+
+
+def _word_shares(sums: DataFrame, folds: DataFrame, languages: DataFrame) -> DataFrame:
     """Rows ``(lang, word, share)`` for the short words that more than half of a language's folds use."""
-    split = prose.select("lang", "fold", *named(words=WORDS_SQL))
-    weighted = _computed_once(split, "lang", "fold", "words", weight="1 / greatest(size(words), 1)")
-    uses = weighted.select("lang", "fold", "weight", *named(word="explode(words)"))
-    short = uses.where(f"length(word) <= {_LONGEST_COMMON_WORD}")
-    sums = short.groupBy("lang", "fold", "word").agg(*named(total="sum(weight)"))
     means = lookup(sums, folds, ["lang", "fold"]).groupBy("lang", "word")
     means = means.agg(*named(means="sort_array(collect_list(total / documents), false)"))
     median = "round(get(means, int(n_folds / 2)), 6)"
