@@ -3,8 +3,8 @@
 They read the view ``documents`` and have no regard for scale.
 """
 
-REPEATS_REMOVED_SQL = r"""WITH
-split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS parts FROM documents),
+REPEATS_REMOVED_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS parts FROM documents),
 words AS (SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS place FROM split),
 runs AS (
     SELECT *, count(*) OVER ahead AS size, string_agg(word, ' ') OVER ahead AS run
