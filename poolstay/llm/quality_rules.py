@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from poolstay.functions import literal, literals, named
 from poolstay.llm.batches import TEXT_SQL
-from poolstay.llm.storage import temporary_tables
+from poolstay.llm.storage import stored, temporary_tables
 from poolstay.llm.words import WORDS_SQL
-from poolstay.operators.joins import lookup
+from poolstay.operators.joins import lookup, with_summary
 
 _FOLDS = 15
 _LONGEST_COMMON_WORD = 5
@@ -56,6 +56,20 @@ class LanguageReference:
         return [*self.word_shares.values(), max(0.0, 1 - sum(self.word_shares.values()))]
 
 
+@dataclass(frozen=True)
+class ReferenceTable:
+    """More references than fit into a query's text: those of the ``largest`` languages, and a table of all ``others``.
+
+    Its rows hold ``lang``, the shares of the ``classes``, the ``common`` words and their histogram ``words``.
+    """
+
+    largest: Sequence[LanguageReference]
+    others: DataFrame
+
+
+References = Sequence[LanguageReference] | ReferenceTable
+
+
 @dataclass(frozen=True)
 class Limits:
     """When a text is rejected.
@@ -74,14 +88,17 @@ class Limits:
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 5, max_languages: int = 64
-) -> list[LanguageReference]:
-    """Learn the references of the ``max_languages`` largest values of ``lang`` from all their prose, in one scan.
+    docs: DataFrame, common_words: int = 16, min_documents: int = 5, max_inlined: int = 64
+) -> References:
+    """Learn the reference of every value of ``lang`` from all its prose, in one scan.
 
     Prose is any text of 200 characters or more that consists mostly of small letters and has hardly
     any symbols. Each share is the median of its means over folds of the texts. Copies of a text fall
     into one fold, so no number of them moves a reference. A null or missing ``lang`` is a language named
     by the empty string; one with fewer than ``min_documents`` gets no reference, and no rows give none.
+
+    Up to ``max_inlined`` references come as a list, and more as a :class:`ReferenceTable` in the shared
+    folder. Which texts are kept does not depend on that number.
     """
     texts = docs.select(*named(lang=_lang_of(docs), text=TEXT_SQL)).where("length(text) >= 200")
     fold = f"pmod(xxhash64(text), {_FOLDS})"
@@ -97,21 +114,19 @@ def language_references(
             folds.groupBy("lang")
             .agg(*named(size="sum(documents)", n_folds="cast(count(*) AS int)", class_shares=medians))
             .where(f"size >= {min_documents}")
-            .orderBy(["size", "lang"], ascending=[False, True])
-            .limit(max_languages)
         )
         languages = store(languages)
         shares = _word_shares(sums.where(f"NOT {is_measure}"), folds, languages)
         ranked = shares.select("*", *named(place="row_number() OVER (PARTITION BY lang ORDER BY share DESC, word)"))
-        common = sorted(ranked.where(f"place <= {common_words}").collect())
-        return [
-            LanguageReference(lang, tuple(classes), {row.word: row.share for row in common if row.lang == lang})
-            for lang, classes in sorted(languages.select("lang", "class_shares").collect())
-        ]
+        common = ranked.where(f"place <= {common_words}").groupBy("lang")
+        common = common.agg(*named(found="sort_array(collect_list(struct(word, share)))"))
+        learned = lookup(languages, common, ["lang"], "left")
+        learned = learned.select("lang", "size", "class_shares", *named(word_shares="coalesce(found, array())"))
+        return _as_references(store(learned), max_inlined)
 
 
-def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()) -> DataFrame:
-    """Measure and judge each text, in one pass and without a shuffle.
+def judge_documents(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
+    """Measure and judge each text, in one pass. A list of references takes no shuffle, and a table one join.
 
     Returns ``doc_id`` and:
 
@@ -120,7 +135,8 @@ def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], li
       a run of three that the text holds more than once).
     * ``base_failed``: too few words, or too many repeated ones.
     * ``nearest_lang`` with its ``char_distance`` and ``word_distance``, from 0 to 1. The nearest
-      reference counts, not the declared language, so a wrong ``lang`` rejects nothing.
+      reference counts, not the declared language, so a wrong ``lang`` rejects nothing. The search of a
+      :class:`ReferenceTable` ends with its largest languages and the declared one if one is near enough.
     * ``kept``: the base rules hold and the distances are within the :class:`Limits`. If the declared
       language has no reference, its common words are unknown and only the characters count.
 
@@ -134,19 +150,37 @@ def judge_documents(docs: DataFrame, references: Sequence[LanguageReference], li
     return judged.select(*named(doc_id="carried"), *_COUNTS, *verdict)
 
 
-def keep_documents(docs: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()) -> DataFrame:
+def keep_documents(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, unchanged and with all their columns."""
     return _judge(docs, "struct(*)", references, limits).where("kept").select("carried.*")
 
 
-def _judge(docs: DataFrame, carried: str, references: Sequence[LanguageReference], limits: Limits) -> DataFrame:
-    vocabulary = sorted({word for reference in references for word in reference.word_shares})
-    known = " OR ".join(f"{_lang_of(docs)} = {literal(reference.lang)}" for reference in references) or "false"
-    rows = _with_classes(docs.select(*named(carried=carried, is_known=known, text=TEXT_SQL)))
-    rows = _with_counts(_computed_once(rows, "carried", "is_known", "text", "marks", "classes", words=WORDS_SQL))
-    rows = _computed_once(_with_uses(rows, vocabulary), "carried", "is_known", "classes", "uses", *_COUNTS)
+def _as_references(learned: DataFrame, max_inlined: int) -> References:
+    first = learned.orderBy(["size", "lang"], ascending=[False, True]).drop("size").take(max_inlined + 1)
+    largest = [
+        LanguageReference(lang, tuple(classes), dict(words)) for lang, classes, words in sorted(first[:max_inlined])
+    ]
+    if len(first) <= max_inlined:
+        return largest
+    rest = "greatest(0D, 1 - aggregate(word_shares.share, 0D, (sum, share) -> sum + share))"
+    columns = named(classes="class_shares", common="word_shares.word", words=f"array_append(word_shares.share, {rest})")
+    others = learned.where(~learned.lang.isin([reference.lang for reference in largest]))
+    return ReferenceTable(largest, stored(others.select("lang", *columns)))
+
+
+def _judge(docs: DataFrame, carried: str, references: References, limits: Limits) -> DataFrame:
+    has_table = isinstance(references, ReferenceTable)
+    inlined = references.largest if has_table else references
+    vocabulary = sorted({word for reference in inlined for word in reference.word_shares})
+    known = f"lang IN ({literals(*(reference.lang for reference in inlined))})" if inlined else "false"
+    rows = _with_classes(docs.select(*named(carried=carried, lang=_lang_of(docs), text=TEXT_SQL)))
+    rows = _with_counts(_computed_once(rows, "carried", "lang", "text", "marks", "classes", words=WORDS_SQL))
+    needed = ("classes", "uses", "lang", "words") if has_table else ("classes", "uses")
+    rows = _computed_once(_with_uses(rows, vocabulary), "carried", *needed, *_COUNTS, is_known=known)
     too_short = f"n_words < {max(limits.min_words, 1)}"
-    nearest = f"if({too_short}, NULL, {_nearest(references, vocabulary, limits)})"
+    nearest = f"if({too_short}, NULL, {_nearest_inlined(inlined, vocabulary, limits)})"
+    if has_table:
+        rows, nearest = _search_table(rows, references.others, nearest, too_short, limits)
     failed = f"{too_short} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
     rows = _computed_once(rows, "carried", *_COUNTS, nearest=nearest, base_failed=failed)
     return rows.select("*", "nearest.*", *named(kept="NOT base_failed AND coalesce(nearest.excess <= 1, true)"))
@@ -204,21 +238,49 @@ def _with_uses(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return rows
 
 
-def _nearest(references: Sequence[LanguageReference], vocabulary: Sequence[str], limits: Limits) -> str:
-    """SQL for the reference against which a text uses up least of its allowances."""
+def _search_table(
+    rows: DataFrame, others: DataFrame, nearest_inlined: str, too_short: str, limits: Limits
+) -> tuple[DataFrame, str]:
+    """Extend the search to a table of references, and give the rows with the SQL for their nearest one.
+
+    Each text is joined to its own language's row. Only one that is still too far from every reference
+    is compared with the whole table, since its ``lang`` may be wrong.
+    """
+    uses = "size(words) - size(array_remove(words, word))"
+    rows = lookup(rows, others.select("lang", *named(declared="struct(*)")), ["lang"], "left")
+    rows = rows.withColumn("is_known", rows.is_known | rows.declared.isNotNull())
+    declared = f"if({too_short} OR declared IS NULL, NULL, {_nearest('array(declared)', uses, limits)})"
+    likely = f"least({nearest_inlined}, {declared})"
+    rows = _computed_once(rows, "carried", "is_known", "classes", "words", *_COUNTS, likely=likely)
+    rows = with_summary(rows, others.agg(*named(others="collect_list(struct(*))")))
+    rows = rows.select("*", *named(remaining="if(likely.excess > 1, others, NULL)"))
+    return rows, f"least(likely, {_nearest('remaining', uses, limits)})"
+
+
+def _nearest_inlined(references: Sequence[LanguageReference], vocabulary: Sequence[str], limits: Limits) -> str:
+    """Like :func:`_nearest`, with the references written out and each word given as its slot in ``uses``."""
     if not references:
         return "cast(NULL AS struct<excess double, nearest_lang string, char_distance double, word_distance double>)"
     slot = {word: at for at, word in enumerate(vocabulary)}
     known = ", ".join(
         f"struct({literal(reference.lang)} AS lang, {_array(reference.class_shares, 'double')} AS classes, "
-        f"{_array(map(slot.get, reference.word_shares), 'int')} AS slots, "
+        f"{_array(map(slot.get, reference.word_shares), 'int')} AS common, "
         f"{_array(reference.word_histogram, 'double')} AS words)"
         for reference in references
     )
-    other_words = "n_words - aggregate(own.slots, 0, (total, slot) -> total + uses[slot])"
-    shares = f"array_append(transform(own.slots, slot -> uses[slot] / n_words), ({other_words}) / n_words)"
+    return _nearest(f"array({known})", "uses[word]", limits)
+
+
+def _nearest(references: str, uses: str, limits: Limits) -> str:
+    """SQL for the reference against which a text uses up least of its allowances. ``uses`` counts a common ``word``."""
+    counted = (
+        f"transform({references}, own -> struct(own.lang AS lang, own.classes AS classes, own.words AS words, "
+        f"transform(own.common, word -> {uses}) AS uses))"
+    )
+    other_words = "n_words - aggregate(own.uses, 0, (total, used) -> total + used)"
+    shares = f"array_append(transform(own.uses, used -> used / n_words), ({other_words}) / n_words)"
     compared = (
-        f"transform(array({known}), own -> struct(own.lang AS lang, "
+        f"transform({counted}, own -> struct(own.lang AS lang, "
         f"{_divergence('classes', 'own.classes')} AS chars, {_divergence(shares, 'own.words')} AS words))"
     )
     excess = (

@@ -1,11 +1,13 @@
 import math
+import random
 from collections import Counter
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
 
 from poolstay.llm import queries
-from poolstay.llm.quality_rules import LanguageReference, Limits, judge_documents, language_references
+from poolstay.llm.quality_rules import LanguageReference, Limits, judge_documents, keep_documents, language_references
 from tests.llm.support import documents, odd_rows, plan_of, prose, same_rows, words_of
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -26,6 +28,16 @@ def distance(first, second):
     return math.sqrt(sum(terms) / 2)
 
 
+def in_language(number, text):
+    """The text in a made-up language, which swaps the letters in a way of its own."""
+    letters = "".join(random.Random(number).sample(ascii_lowercase, 26))
+    return text.translate(str.maketrans(ascii_lowercase + ascii_lowercase.upper(), letters + letters.upper()))
+
+
+def labelled(spark, rows):
+    return spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "doc_id long, lang string, text string")
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     return language_references(documents(spark, [prose(seed, 300) for seed in range(90)]))
@@ -65,6 +77,24 @@ def test_a_language_without_a_reference_is_judged_by_its_characters_alone(spark,
         assert [row.kept for row in judged.collect()] == kept
 
 
+def test_each_of_seventy_languages_is_judged_by_its_common_words(spark):
+    langs = [f"l{number:02d}" for number in range(70)]
+    texts = [(lang, in_language(n, prose(seed, 300))) for n, lang in enumerate(langs) for seed in range(7)]
+    corpus = labelled(spark, texts)
+    # The word list is made up by taking the common words out of invented prose.
+    good, word_list = prose(500, 400), " ".join(word for word in prose(501, 1000).split() if len(word) > 5)
+    rows = [(lang, in_language(n, text)) for text in (good, word_list) for n, lang in enumerate(langs)]
+    mislabelled = [(lang, in_language(69, good)) for lang in ("l00", "l68")]
+    docs = labelled(spark, [*rows, *mislabelled, ("unknown", word_list), ("l69", None)])
+    judged = sorted(judge_documents(docs, learned := language_references(corpus)).collect())
+    assert [row.kept for row in judged] == [True] * 70 + [False] * 70 + [True, True, True, False]
+    assert [row.nearest_lang for row in judged[:70] + judged[140:142]] == [*langs, "l69", "l69"]
+    same_rows(keep_documents(docs, learned), [tuple(row) for row in docs.collect() if judged[row.doc_id].kept])
+    all_inlined = sorted(judge_documents(docs, language_references(corpus, max_inlined=70)).collect())
+    assert [row.kept for row in judged] == [row.kept for row in all_inlined]
+    assert [row.asDict() for row in judged[:142]] == [pytest.approx(row.asDict()) for row in all_inlined[:142]]
+
+
 def test_a_mass_of_copies_does_not_move_a_reference(spark, references):
     texts = [prose(seed, 300) for seed in range(90)] + ["spam eggs ham " * 40] * 500
     (flooded,), (plain,) = language_references(documents(spark, texts, lang=None)), references
