@@ -17,10 +17,11 @@ from poolstay.functions import literal, literals, named
 from poolstay.llm.batches import TEXT_SQL
 from poolstay.llm.storage import stored, temporary_tables
 from poolstay.llm.words import WORDS_SQL
-from poolstay.operators.joins import lookup, with_summary
+from poolstay.operators.joins import lookup, stack, with_summary
 
 _FOLDS = 15
-_LONGEST_COMMON_WORD = 5
+# The folds are summed in turns, so that only one turn's shuffle of words lies on disk at a time.
+_TURNS = 2
 # What is left of a text without spaces and small or caseless letters: short, so cheap to search again.
 # Listed characters are one table lookup in Java, so the bulk goes before any Unicode property is read.
 _WITHOUT_PLAIN_LETTERS = f"regexp_replace(text, '[ {ascii_lowercase}]+', '')"
@@ -90,7 +91,7 @@ class Limits:
 def language_references(
     docs: DataFrame, common_words: int = 16, min_documents: int = 5, max_inlined: int = 64
 ) -> References:
-    """Learn the reference of every value of ``lang`` from all its prose, in one scan.
+    """Learn the reference of every value of ``lang`` from all words of all its prose.
 
     Prose is any text of 200 characters or more that consists mostly of small letters and has hardly
     any symbols. Each share is the median of its means over folds of the texts. Copies of a text fall
@@ -100,12 +101,8 @@ def language_references(
     Up to ``max_inlined`` references come as a list, and more as a :class:`ReferenceTable` in the shared
     folder. Which texts are kept does not depend on that number.
     """
-    texts = docs.select(*named(lang=_lang_of(docs), text=TEXT_SQL)).where("length(text) >= 200")
-    fold = f"pmod(xxhash64(text), {_FOLDS})"
-    classified = _computed_once(_with_classes(texts), "lang", "text", "marks", "symbols", "classes", fold=fold)
-    prose = classified.where("50 * symbols < length(text) AND 4 * length(marks) < length(text)")
     with temporary_tables(docs.sparkSession) as store:
-        sums = store(_summed_shares(prose))
+        sums = stack(store(_summed_shares(_prose(docs, turn))) for turn in range(_TURNS))
         is_measure = f"word IN ({literals(*_MEASURES.values())})"
         totals = {name: f"max(if(word = {literal(word)}, total, NULL))" for name, word in _MEASURES.items()}
         folds = store(sums.where(is_measure).groupBy("lang", "fold").agg(*named(**totals)))
@@ -303,19 +300,27 @@ def _array(values: Iterable[float], kind: str) -> str:
     return f"cast(array({', '.join(f'{value!r}D' for value in values)}) AS array<{kind}>)"
 
 
+def _prose(docs: DataFrame, turn: int) -> DataFrame:
+    """The prose in the folds of one turn, with its ``lang``, ``fold`` and ``classes``."""
+    fold = f"pmod(xxhash64(text), {_FOLDS})"
+    texts = _computed_once(docs, lang=_lang_of(docs), text=TEXT_SQL)
+    texts = texts.where(f"{fold} % {_TURNS} = {turn} AND length(text) >= 200")
+    classified = _computed_once(_with_classes(texts), "lang", "text", "marks", "symbols", "classes", fold=fold)
+    return classified.where("50 * symbols < length(text) AND 4 * length(marks) < length(text)")
+
+
 def _summed_shares(prose: DataFrame) -> DataFrame:
-    """Rows ``(lang, fold, word, total)``: each short word's share, and each measure, summed over a fold's texts."""
+    """Rows ``(lang, fold, word, total)``: each word's share, and each measure, summed over a fold's texts."""
     split = prose.select("lang", "fold", *named(measures="array_prepend(classes, 1D)", words=WORDS_SQL))
     weighted = _computed_once(split, *split.columns, weight="1 / greatest(size(words), 1)")
     listed = f"posexplode(concat(array({literals(*_MEASURES.values())}), words)) AS (at, word)"
     uses = weighted.selectExpr("lang", "fold", "measures", "weight", listed)
-    counted = uses.where(f"at < {len(_MEASURES)} OR length(word) <= {_LONGEST_COMMON_WORD}")
-    return counted.groupBy("lang", "fold", "word").agg(*named(total="sum(coalesce(get(measures, at), weight))"))
+    return uses.groupBy("lang", "fold", "word").agg(*named(total="sum(coalesce(get(measures, at), weight))"))
 
 
 def _word_shares(sums: DataFrame, folds: DataFrame, languages: DataFrame) -> DataFrame:
-    """Rows ``(lang, word, share)`` for the short words that more than half of a language's folds use."""
-    means = lookup(sums, folds, ["lang", "fold"]).groupBy("lang", "word")
-    means = means.agg(*named(means="sort_array(collect_list(total / documents), false)"))
-    median = "round(get(means, int(n_folds / 2)), 6)"
-    return lookup(means, languages, ["lang"]).select("lang", "word", *named(share=median)).where("share > 0")
+    """Rows ``(lang, word, share)`` for the words that more than half of a language's folds use."""
+    means = lookup(sums, folds, ["lang", "fold"]).select("lang", "word", *named(mean="total / documents"))
+    ranked = means.select("*", *named(place="row_number() OVER (PARTITION BY word, lang ORDER BY mean DESC)"))
+    medians = lookup(ranked, languages, ["lang"]).where("place = int(n_folds / 2) + 1")
+    return medians.select("lang", "word", *named(share="round(mean, 6)")).where("share > 0")

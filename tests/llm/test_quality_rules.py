@@ -95,6 +95,13 @@ def test_each_of_seventy_languages_is_judged_by_its_common_words(spark):
     assert [row.asDict() for row in judged[:142]] == [pytest.approx(row.asDict()) for row in all_inlined[:142]]
 
 
+def test_the_common_words_may_have_any_length(spark):
+    common = {"because": 30, "long" * 25: 20, "the": 10, "of": 5}
+    texts = [" ".join([*Counter(common).elements(), *[f"own{letter}"] * 35]) for letter in ascii_lowercase]
+    (reference,) = language_references(documents(spark, texts), common_words=3)
+    assert reference.word_shares == pytest.approx({"because": 0.3, "long" * 25: 0.2, "the": 0.1})
+
+
 def test_a_mass_of_copies_does_not_move_a_reference(spark, references):
     texts = [prose(seed, 300) for seed in range(90)] + ["spam eggs ham " * 40] * 500
     (flooded,), (plain,) = language_references(documents(spark, texts, lang=None)), references
