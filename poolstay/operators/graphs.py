@@ -42,8 +42,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     A node without outgoing edges hands its score evenly to all. Up to a common factor the scores
     solve ``x = 1 + damping * received(x)``, which needs no global sum and so lets several steps run
     in one plan. Iteration ends when a step moves no score by more than ``tolerance`` of itself.
+
+    All joins are shuffled, because a broadcast would take links or scores through the driver at every step.
     """
-    totals = edges.groupBy("source").agg(*named(outgoing="sum(weight)"))
+    totals = edges.groupBy("source").agg(*named(outgoing="sum(weight)")).hint("shuffle_hash")
     share = f"{damping}D * weight / outgoing"
     flows = lookup(edges, totals, ["source"]).select("source", "target", *named(share=share))
     # A link from each node to itself keeps it in every step and carries its previous score along.
@@ -69,7 +71,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
 
 def _pass_scores(links: DataFrame, scores: DataFrame) -> DataFrame:
-    sent = lookup(links, scores.select("source", "score"), ["source"]).drop("source")
+    sent = lookup(links, scores.select("source", "score").hint("shuffle_hash"), ["source"]).drop("source")
     return sent.groupBy(*named(source="target")).agg(
         *named(score="1 + sum(share * score)", previous="max(if(lost IS NULL, NULL, score))", lost="max(lost)")
     )

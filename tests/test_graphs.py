@@ -1,13 +1,15 @@
 """Graph operators against direct solutions."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from poolstay.operators.graphs import connected_components, page_rank
 from poolstay.plans.wallets import pool_migration_rank
-from tests.support import assert_same_rows, by_sql, frame, tuples
+from poolstay.session import checkpoint
+from tests.support import assert_same_rows, by_sql, frame, physical_plan, tuples
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
@@ -36,6 +38,15 @@ def test_page_rank_with_closed_cycles_dead_ends_and_loners(spark):
     assert_same_rows(scores, zip(nodes, solve_page_rank(nodes, edges)), tolerance=1e-8)
 
 
+def test_no_step_of_page_rank_is_broadcast(spark):
+    nodes, edges = [0, 1, 2], [(0, 1, 1), (1, 2, 1)]
+    graph = frame(spark, zip(nodes), "node int"), frame(spark, edges, "source int, target int, weight int")
+    with patch("poolstay.operators.graphs.checkpoint", wraps=checkpoint) as stored:
+        assert_same_rows(page_rank(*graph), zip(nodes, solve_page_rank(nodes, edges)), tolerance=1e-8)
+    plans = "".join(physical_plan(call.args[0]) for call in stored.call_args_list)
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("exports", ["sample", "awkward"])
 def test_pool_rank_solves_the_migration_graph(spark, request, exports):
     folder = request.getfixturevalue(exports)
