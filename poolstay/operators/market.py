@@ -8,18 +8,17 @@ from poolstay.domain import CHAIN_ORDER, DAY, HOUR, POOL, POSITION
 from poolstay.functions import named, sort_key, wide
 from poolstay.functions.dates import day_number
 from poolstay.functions.prices import MAX_TICK, position_value, spot_price, sqrt_price_at
-from poolstay.operators.intervals import STRETCH_SECONDS, overlap_join
 from poolstay.operators.joins import as_of, lookup, stack
 from poolstay.operators.ledger import FOREVER, timed_deltas
 from poolstay.operators.scans import Scan, per_group, sum_of
-from poolstay.operators.series import along, fill_gaps
+from poolstay.operators.series import along, days_back, pack_days
 from poolstay.operators.staging import POSITION_KEY
 from poolstay.session import checkpoint, measured
 
 POOL_HOUR = (*POOL, "hour_start")
 
 _RANGE = (*POOL, "tick_lower", "tick_upper")
-_LANES = 16
+_EVENTS_PER_LANE = 4096
 _HAS_PRICE = "double(sqrt_price_x96) > 0"
 _PRICE = spot_price("sqrt_price_x96")
 _HAS_PLACE = " AND ".join(f"{column} IS NOT NULL" for column in CHAIN_ORDER)
@@ -82,40 +81,50 @@ def lp_events_priced(events: DataFrame, swaps: DataFrame) -> DataFrame:
     )
 
 
-def pool_tvl_daily(events: DataFrame, swaps: DataFrame) -> DataFrame:
+def pool_tvl_daily(events: DataFrame, swaps: DataFrame, events_per_lane: int = _EVENTS_PER_LANE) -> DataFrame:
     """Value locked per pool and day: the open positions at the latest closing price.
 
     Value is linear in liquidity, so the open positions of a tick range are first added up, exactly,
-    and each range is valued once a day. A range meets its pool's closes a stretch at a time, as one
-    array, and its days go straight into a partial sum. Because that work comes after the join, where
-    Spark does not see it, a pool's ranges are spread over several lanes.
+    and each range is valued once a day. A range meets its pool's closes as one array, which the
+    calendar bounds, and its days go straight into a partial sum. Because that work comes after the
+    join, where Spark does not see it, a busy pool is spread over one lane per ``events_per_lane``.
     """
-    closes = _daily_trades(swaps).groupBy(*POOL, "day").agg(*named(close_price="max(turn).price"))
-    closes = checkpoint(fill_gaps(closes, POOL, "day").select("*", *named(midnight=f"bigint(day) * {DAY}")))
-    stretches = closes.groupBy(*POOL, *named(stretch=f"midnight div {STRETCH_SECONDS}")).agg(
-        *named(first="min(midnight)", last="max(midnight)", closes="collect_list(struct(midnight, close_price))")
+    closes = _daily_trades(swaps).groupBy(*POOL, "day").agg(*named(price="max(turn).price"))
+    closes = measured(pack_days(closes, POOL, "price", "closes")).select(
+        "*", *named(first_day="element_at(closes, -1).day", last_day="closes[0].day")
     )
     valid = f"-{MAX_TICK} <= tick_lower AND tick_lower < tick_upper AND tick_upper <= {MAX_TICK}"
-    held = _range_holdings(timed_deltas(events, resolution=DAY).where(valid)).select(
+    deltas = timed_deltas(events, resolution=DAY).where(valid).dropna(subset=POOL)
+    sizes = events.groupBy(*POOL).agg(*named(lanes=f"ceil(count(*) / {events_per_lane})"))
+    busy, lanes = measured(sizes.where("lanes > 1")), "coalesce(lanes, 1)"
+    held = lookup(_range_holdings(deltas), busy, POOL, "left").select(
+        *_RANGE,
+        "n_open",
+        "liquidity",
+        *named(from_day=f"held_from div {DAY}", to_day=f"(held_to - pmod(held_to, {DAY})) div {DAY}"),
+        *named(lane=f"pmod(xxhash64(tick_lower, tick_upper, held_from), {lanes})"),
+    )
+    # An empty holding without bounds gives every day a row, whether or not a position is open.
+    nothing = closes.select(*POOL, *named(n_open="0L", lane="0L"))
+    series = lookup(closes, busy, POOL, "left").select(
+        *POOL,
+        "first_day",
+        "last_day",
+        *named(prices=f"{days_back('closes', 'last_day')}.price", lane=f"explode(sequence(0, {lanes} - 1))"),
+    )
+    spans = lookup(stack([held, nothing]), series.hint("merge"), [*POOL, "lane"]).select(
         "*",
+        *named(oldest="greatest(from_day, first_day)", newest="least(to_day, last_day)"),
         *named(sqrt_lower=sqrt_price_at("tick_lower"), sqrt_upper=sqrt_price_at("tick_upper")),
-        *named(lane=f"pmod(hash(tick_lower, tick_upper), {_LANES})"),
     )
-    stretches = stretches.select("*", *named(lane=f"explode(sequence(0, {_LANES - 1}))"))
-    value = position_value("liquidity", "sqrt_lower", "sqrt_upper", "close_price")
-    locked = (
-        overlap_join(held, ("held_from", "held_to"), stretches, ("first", "last"), [*POOL, "lane"])
-        .selectExpr("*", "inline(closes)")
-        .where("midnight >= held_from AND midnight <= held_to")
-        .groupBy(*POOL, "midnight")
-        .agg(*named(n_open_positions="sum(n_open)", tvl_token1=f"sum({value})"))
-    )
-    return closes.join(locked, [*POOL, "midnight"], "left").selectExpr(
-        *POOL,
-        "date_from_unix_date(day) AS event_date",
-        "close_price",
-        "coalesce(n_open_positions, 0) AS n_open_positions",
-        "coalesce(tvl_token1, 0) AS tvl_token1",
+    own_prices = "slice(prices, int(last_day - newest + 1), int(newest - oldest + 1))"
+    value = position_value("liquidity", "sqrt_lower", "sqrt_upper", "price")
+    totals = named(close_price="max(price)", n_open_positions="sum(n_open)", tvl_token1=f"coalesce(sum({value}), 0)")
+    return (
+        spans.where("oldest <= newest")
+        .selectExpr("*", f"posexplode({own_prices}) AS (back, price)")
+        .groupBy(*POOL, *named(event_date="date_from_unix_date(int(newest - back))"))
+        .agg(*totals)
     )
 
 

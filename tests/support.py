@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -103,6 +104,14 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> float:
+    """Collect the rows and tell how many rows all shuffles of their plan carried, to three digits each."""
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", physical_plan(rows))
+    assert counts
+    return sum(map(float, counts))
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

@@ -9,7 +9,16 @@ from poolstay.operators.market import pool_tvl_daily
 from poolstay.operators.staging import stage_lp_events, stage_swaps
 from poolstay.operators.time_in_range import position_time_in_range
 from poolstay.plans.inputs import Inputs
-from tests.support import assert_same_rows, by_sql, frame, large_groups_from, physical_plan, tuples
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    frame,
+    large_groups_from,
+    physical_plan,
+    settings,
+    shuffled_rows,
+    tuples,
+)
 
 POOL = {"chain_name": "north", "pool_address": "0xa1"}
 
@@ -41,6 +50,22 @@ def test_a_departed_whale_leaves_no_residue_in_the_value_locked(spark):
     assert_same_rows(days.select("n_open_positions", "tvl_token1"), [(2, 2**127 * unit), (1, unit), (1, unit)])
 
 
+def test_the_value_locked_shuffles_each_day_of_a_pool_once(spark):
+    mints = [{**POOL, "timestamp": "0", "amount": "1", "tick_lower": "0", "tick_upper": str(n)} for n in range(1, 41)]
+    at_par = [{**POOL, "timestamp": str(day * DAY), "sqrt_price_x96": str(2**96)} for day in (0, 2999)]
+    events = stage_lp_events(frame(spark, mints, "lp_mint_events"), frame(spark, [], "lp_burn_events"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        days = pool_tvl_daily(events, stage_swaps(frame(spark, at_par, "lp_swap_events")))
+        assert shuffled_rows(days) < 3000 + 10 * len(mints)
+        assert [day.n_open_positions for day in days.collect()] == [40] * 3000
+
+
+def test_the_value_locked_does_not_depend_on_the_number_of_lanes(spark, awkward):
+    inputs = Inputs(spark, awkward)
+    days = pool_tvl_daily(inputs.events(), inputs.swaps(), events_per_lane=3)
+    assert_same_rows(days, by_sql("pool_tvl_daily", awkward))
+
+
 def test_one_unit_in_39_digits_decides_a_rank_and_ranks_are_cut_before_the_shuffle(spark):
     top = top_lps_per_pool(open_positions(ledger(spark, [("a", 0, 2**128 - 2), ("b", 0, 2**128 - 1), ("c", 0, 9)])), 2)
     assert "Partial" in physical_plan(top) and "WindowGroupLimit" in physical_plan(top)
