@@ -1,12 +1,15 @@
 """Batch jobs: what they store, and that reruns and restarts store nothing twice."""
 
+import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from poolstay.domain import POOL
 from poolstay.events import BURN, MINT, STAGED_EVENTS, STORED_EVENTS
@@ -30,6 +33,7 @@ from tests.support import (
     deliver,
     frame,
     log,
+    physical_plan,
     stopping_at,
     tuples,
     write_exports,
@@ -281,6 +285,19 @@ def test_refreshing_the_busiest_pool_equals_a_refresh_that_tracks_only_it(spark,
     assert_same_rows(loads.pool_refresh(spark, awkward), [(*row, row[:2] == pool) for row in tuples(expected)])
 
 
+def test_logs_and_events_are_stored_compactly_and_without_a_shuffle_of_their_payloads(small, warehouse):
+    deliver(small.folder, "lp_mint_events", [{"chain_name": "north", "pool_address": address(1), "block_number": "1"}])
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        history.take_over(small, warehouse)
+        daily.daily_run(small, warehouse, check_history=True)
+    writes = [(Path(path), writer._df) for writer, path in (call.args for call in write.call_args_list)]
+    wide = [(path, rows) for path, rows in writes if path.parent.name in ("logs", MINT.table)]
+    assert (len(wide), warehouse.logs.read().count(), warehouse.events(MINT).read().count()) == (3, 4, 3)
+    for path, rows in wide:
+        assert not re.search(r"\) Exchange\nInput .*(data|amount0)#", physical_plan(rows))
+        assert {file.suffixes[-2] for file in path.rglob("*.parquet")} == {".zstd"}
+
+
 def test_full_refresh_skips_events_that_history_holds_and_survives_a_restart(small, warehouse):
     place = {key: mint(9, 0)[key] for key in ("chain_name", "transaction_hash")}
     known = {**place, "log_index": "0x0", "block_number": "nan", "pool_address": address(1)}
