@@ -13,9 +13,10 @@ from poolstay.functions.dates import day_number
 from poolstay.operators.incentives import PERIOD
 from poolstay.operators.intervals import point_join
 from poolstay.operators.joins import lookup, stack, with_summary
-from poolstay.operators.series import fill_gaps
+from poolstay.operators.series import days_back, pack_days
 from poolstay.operators.staging import POSITION_KEY
-from poolstay.session import measured
+
+UNIT_PRICES = (*POOL, "event_date", "unit0_usd", "unit1_usd")
 
 _TOKEN = ("chain_name", "token")
 _SIDES = (0, 1)
@@ -27,26 +28,28 @@ def pool_prices_usd(pool_tokens: DataFrame, quotes: DataFrame) -> DataFrame:
 
     A day's price is the latest positive, finite quote up to its end, the larger of two at one second.
     A pool's days run from its first quoted one to the last day on which anything was quoted.
+
+    Pools are joined to one array of closes per token, which the calendar bounds. The rows of the
+    single days are made only after the last shuffle.
     """
     usable = quotes.where("quote_timestamp IS NOT NULL AND price_usd > 0 AND price_usd < double('inf')")
     by_day = usable.groupBy("chain_name", *named(token="lower(token_address)", day=day_number("quote_timestamp")))
     closes = by_day.agg(*named(price="max(struct(quote_timestamp, price_usd)).price_usd"))
     last_day = usable.agg(*named(last_day=day_number("max(quote_timestamp)")))
-    closes = with_summary(closes.selectExpr("*", "day AS quoted"), last_day)
-    daily = measured(fill_gaps(closes, _TOKEN, "day", last="last_day"))
+    histories = pack_days(closes, _TOKEN, "price", "closes")
 
     pools = pool_tokens.select(*POOL, "decimals0", "decimals1", *named(token0="lower(token0)", token1="lower(token1)"))
-    spans = daily.groupBy(*_TOKEN).agg(*named(first_day="min(day)", last_day="max(day)"))
-    sides = lookup(pools.select("*", *named(token="explode(array(token0, token1))")), spans, _TOKEN)
-    days = sides.groupBy(*pools.columns).agg(*named(day="explode(sequence(min(first_day), max(last_day)))"))
-    columns = {"event_date": "date_from_unix_date(day)"}
+    sides = pools.selectExpr("*", "posexplode(array(token0, token1)) AS (side, token)")
+    own = {f"closes{side}": f"first(closes) FILTER (WHERE side = {side})" for side in _SIDES}
+    by_pool = lookup(sides, histories.hint("merge"), _TOKEN).repartition(*POOL)
+    quoted = by_pool.groupBy(*pools.columns).agg(*named(**own))
+    both = ", ".join(days_back(closes_of_side, "last_day") for closes_of_side in own)
+    days = with_summary(quoted, last_day).selectExpr("*", f"posexplode(arrays_zip({both})) AS (back, latest)")
+    columns = {"event_date": "date_from_unix_date(last_day - back)"}
     for side in _SIDES:
-        own = named(**{f"{name}{side}": name for name in ("token", "price", "quoted")})
-        priced = daily.select("chain_name", "day", *own)
-        days = lookup(days, priced, ["chain_name", f"token{side}", "day"], "left")
-        columns[f"price{side}_usd"] = f"price{side}"
-        columns[f"age{side}_days"] = f"day - quoted{side}"
-        columns[f"unit{side}_usd"] = f"price{side} / pow(10, decimals{side})"
+        columns[f"price{side}_usd"] = f"latest.`{side}`.price"
+        columns[f"age{side}_days"] = f"last_day - back - latest.`{side}`.day"
+        columns[f"unit{side}_usd"] = f"latest.`{side}`.price / pow(10, decimals{side})"
     return days.select(*POOL, *named(**columns))
 
 
@@ -151,4 +154,5 @@ def _dollars(amount0: str, amount1: str) -> str:
 
 def _priced_at(rows: DataFrame, seconds: str, prices: DataFrame) -> DataFrame:
     dated = rows.select("*", *named(event_date=f"date_from_unix_date({day_number(seconds)})"))
-    return lookup(dated, prices.select(*POOL, "event_date", "unit0_usd", "unit1_usd"), [*POOL, "event_date"], "left")
+    # Daily prices repeat, so a file small enough to be broadcast can hold millions of rows.
+    return lookup(dated, prices.select(*UNIT_PRICES).hint("merge"), [*POOL, "event_date"], "left")
