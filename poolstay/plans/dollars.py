@@ -22,7 +22,7 @@ def position_fee_income(spark: SparkSession, folder: str) -> DataFrame:
 
 def lp_realised_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Whether providing liquidity paid each exited provider better than holding, and whether it took rewards."""
-    inputs, prices = Inputs(spark, folder), measured(pool_prices_usd(spark, folder))
+    inputs, prices = Inputs(spark, folder), measured(pool_prices_usd(spark, folder).select(*dollars.UNIT_PRICES))
     lps, periods = inputs.lps_and_periods()
     rewards = incentives.reward_shares(inputs.events(), periods)
     return dollars.lp_realised_returns(lps, inputs.events(), prices, _fees(inputs, prices), rewards)
