@@ -27,7 +27,6 @@ from poolstay.llm.batches import (
     from_lists,
     keyed_texts,
     map_batches,
-    ranges,
     texts_of,
     to_lists,
 )
@@ -46,14 +45,15 @@ _LEVEL = "if(octet_length(word) <= 32, cast(4 * log2(uses) AS int), -1)"
 
 def word_table(docs: DataFrame, tokenizer: str = WORD_BPE) -> DataFrame:
     """Each distinct ``word`` of the corpus with its number of ``uses`` and its token ``ids``."""
-    encoder = _load(tokenizer)
+    # A worker keeps a broadcast between tasks. Each new copy of a tokenizer would leave megabytes of cache behind.
+    encoder = broadcast(docs.sparkSession, _load(tokenizer))
 
     def encode(batch: pa.RecordBatch) -> Columns:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         ids = []
         for start in range(0, batch.num_rows, _WORDS_PER_CALL):
             words = batch["word"].slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = encoder.encode_batch_fast(words, add_special_tokens=False)
+            encodings = encoder.value.encode_batch_fast(words, add_special_tokens=False)
             ids.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
         return {"word": batch["word"], "uses": batch["uses"], "ids": pa.concat_arrays(ids)}
 
@@ -109,7 +109,8 @@ def _words_with_ids(docs: DataFrame, tokenizer: str, broadcast_words: int) -> tu
         )
     # As numbers of frequent words, the documents take much less room in the shuffle than as text.
     numbered = map_batches(texts, partial(_number_words, frequent), "doc_id long, key long, numbers array<int>")
-    joined = lookup(numbered, rare, ["key", "doc_id"], "left").drop("key")
+    # A broadcast join would put the Python steps around it in one task: two workers, each with all frequent words.
+    joined = lookup(numbered, rare.hint("merge"), ["key", "doc_id"], "left").drop("key")
     return joined, partial(_join_ids, frequent)
 
 
@@ -147,8 +148,7 @@ class _FrequentWords:
     def __init__(self, table: pa.Table):
         table = table.sort_by([("level", "descending")])
         self.words = table["word"].combine_chunks().cast(pa.binary())
-        self.bounds, ids = from_lists(table["ids"].combine_chunks())
-        self.ids = ids.to_numpy()
+        self.ids = table["ids"].combine_chunks()
 
     @cached_property
     def _index(self) -> tuple[pd.Index, np.ndarray]:
@@ -186,15 +186,18 @@ def _number_words(frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
 
 
 def _join_ids(frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
-    table = frequent.value
     word_bounds, numbers = from_lists(batch["numbers"])
-    rare_bounds, rare_ids = from_lists(batch["rare_ids"].flatten())
-    numbers = numbers.to_numpy().astype(np.int64)
-    starts, ends = table.bounds[numbers], table.bounds[numbers + 1]
-    rare = np.flatnonzero(numbers == _RARE)
-    starts[rare], ends[rare] = len(table.ids) + rare_bounds[:-1], len(table.ids) + rare_bounds[1:]
-    ids = np.concatenate([table.ids, rare_ids.to_numpy()])[ranges(starts, ends - starts)]
-    return {"doc_id": batch["doc_id"], "ids": to_lists(bounds_of(ends - starts)[word_bounds], ids)}
+    is_rare = numbers.to_numpy() == _RARE
+    frequent_ids, rare_ids = frequent.value.ids.take(numbers.filter(~is_rare)), batch["rare_ids"].flatten()
+    lengths = _interleave(is_rare, rare_ids.value_lengths(), frequent_ids.value_lengths())
+    ids = _interleave(np.repeat(is_rare, lengths), rare_ids.flatten(), frequent_ids.flatten())
+    return {"doc_id": batch["doc_id"], "ids": to_lists(bounds_of(lengths)[word_bounds], ids)}
+
+
+def _interleave(is_rare: np.ndarray, rare: pa.Array, frequent: pa.Array) -> np.ndarray:
+    values = np.empty(len(is_rare), np.int32)
+    values[is_rare], values[~is_rare] = rare.to_numpy(), frequent.to_numpy()
+    return values
 
 
 def _join_pieces(pieces: Broadcast, batch: Columns) -> Columns:

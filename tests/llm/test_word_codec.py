@@ -1,11 +1,15 @@
+import os
+import secrets
 from hashlib import sha256
+from types import SimpleNamespace
 
 import pytest
 
-from poolstay.llm import queries
+from poolstay.llm import queries, word_codec
 from poolstay.llm.vocabulary import BYTE_BPE
 from poolstay.llm.word_codec import decode_documents, encode_documents, word_table
-from tests.llm.support import documents, odd_rows, prose, same_rows
+from tests.llm.support import documents, odd_rows, plan_of, prose, same_rows
+from tests.support import settings
 
 
 def round_trip(tokenizer, text):
@@ -21,6 +25,33 @@ def test_odd_rows_match_the_library_however_the_join_is_split(spark, word_tokeni
     same_rows(decoded, [(i, *round_trip(word_tokenizer, text)) for i, text in zip(ids, texts)])
 
 
+@pytest.mark.parametrize("broadcast_words", [40, 1 << 20])
+def test_a_task_needs_one_python_worker_however_few_words_are_rare(spark, word_tokenizer, broadcast_words):
+    texts = [prose(1, 500), prose(1, 500), prose(2, 50)]
+    decoded = word_codec.round_trip(documents(spark, texts), broadcast_words=broadcast_words)
+    same_rows(decoded, [(i, *round_trip(word_tokenizer, text)) for i, text in enumerate(texts)])
+    _, between_python_steps, _ = plan_of(decoded).partition("Initial Plan")[0].split("MapInArrow")
+    assert "ShuffleQueryStage" in between_python_steps
+
+
+def test_a_worker_builds_one_tokenizer_for_all_its_tasks(spark, monkeypatch):
+    class Stamper:
+        """A made-up tokenizer whose ids name its process and which copy of it was used."""
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            copy = vars(self).setdefault("copy", secrets.randbits(31))
+            return [SimpleNamespace(ids=[os.getpid(), copy])] * len(words)
+
+    monkeypatch.setattr(word_codec, "_load", lambda tokenizer: Stamper())
+    many_tasks = {
+        "spark.sql.shuffle.partitions": str(8 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        copies = {tuple(row.ids) for row in word_table(documents(spark, [prose(1, 2000)])).collect()}
+    assert len(copies) == len({process for process, _ in copies}) > 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert decode_documents(encode_documents(documents(spark, []))).count() == 0
 
